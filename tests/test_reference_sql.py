@@ -3,7 +3,7 @@ running that statement over the same Parquet tables, on regular and odd data."""
 
 import pytest
 
-from larder.operators import audit, cash, reference_sql
+from larder.operators import audit, cash, mix, reference_sql
 
 CASES = [
     ("fact_duplicate_audit", audit.run_fact_duplicate_audit, ["site_id", "calendar_date"]),
@@ -22,6 +22,13 @@ CASES = [
     ("drawer_measure_profile", cash.run_drawer_measure_profile, ["period_id", "measure"]),
     ("terminals_without_sales", cash.run_terminals_without_sales, ["period_id", "pos_id"]),
     ("drawer_fact_reconciliation", cash.run_drawer_fact_reconciliation, ["period_id", "pos_id"]),
+    ("flatten_recipes", mix.run_flatten_recipes, ["product_id", "raw_item_id"]),
+    ("product_mix_detail", mix.run_product_mix_detail, ["row_type", "code"]),
+    ("product_mix_summary", mix.run_product_mix_summary, ["site_id", "calendar_date"]),
+    ("ingredient_mix_detail", mix.run_ingredient_mix_detail, ["wrin"]),
+    ("ingredient_where_used", mix.run_ingredient_where_used, ["raw_item_id", "product_id"]),
+    ("theoretical_consumption", mix.run_theoretical_consumption, ["site_id", "calendar_date", "item_id"]),
+    ("top_products_by_site", mix.run_top_products_by_site, ["site_id", "rank"]),
 ]
 
 
