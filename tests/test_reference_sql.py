@@ -3,7 +3,7 @@ running that statement over the same Parquet tables, on regular and odd data."""
 
 import pytest
 
-from larder.operators import audit, cash, mix, reference_sql
+from larder.operators import audit, cash, mix, reference_sql, stock
 
 CASES = [
     ("fact_duplicate_audit", audit.run_fact_duplicate_audit, ["site_id", "calendar_date"]),
@@ -29,6 +29,13 @@ CASES = [
     ("ingredient_where_used", mix.run_ingredient_where_used, ["raw_item_id", "product_id"]),
     ("theoretical_consumption", mix.run_theoretical_consumption, ["site_id", "calendar_date", "item_id"]),
     ("top_products_by_site", mix.run_top_products_by_site, ["site_id", "rank"]),
+    ("stock_ledger", stock.run_stock_ledger, ["site_id", "item_id"]),
+    ("stock_total_variance", stock.run_stock_total_variance, ["site_id"]),
+    ("stock_ledger_daily", stock.run_stock_ledger_daily, ["site_id", "item_id", "row_type", "report_date"]),
+    ("stock_item_catalog", stock.run_stock_item_catalog, ["item_id"]),
+    ("stock_count_readiness", stock.run_stock_count_readiness, ["site_id", "business_date"]),
+    ("stock_variance_flags", stock.run_stock_variance_flags, ["balance_id"]),
+    ("stock_roll_forward", stock.run_stock_roll_forward, ["balance_id"]),
 ]
 
 
