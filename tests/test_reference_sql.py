@@ -3,7 +3,7 @@ running that statement over the same Parquet tables, on regular and odd data."""
 
 import pytest
 
-from larder.operators import audit, cash, mix, reference_sql, stock
+from larder.operators import audit, cash, mix, reference_sql, stock, waste
 
 CASES = [
     ("fact_duplicate_audit", audit.run_fact_duplicate_audit, ["site_id", "calendar_date"]),
@@ -36,6 +36,12 @@ CASES = [
     ("stock_count_readiness", stock.run_stock_count_readiness, ["site_id", "business_date"]),
     ("stock_variance_flags", stock.run_stock_variance_flags, ["balance_id"]),
     ("stock_roll_forward", stock.run_stock_roll_forward, ["balance_id"]),
+    ("waste_by_day", waste.run_waste_by_day, ["site_id", "business_date"]),
+    ("waste_by_item", waste.run_waste_by_item, ["stock_period_id", "item_id"]),
+    ("waste_shift_summary", waste.run_waste_shift_summary, ["stock_period_id"]),
+    ("wasteable_item_costs", waste.run_wasteable_item_costs, ["site_id", "item_id", "shift_order"]),
+    ("init_waste_counts", waste.run_init_waste_counts, ["stock_period_id", "item_id", "shift_order"]),
+    ("waste_balance_sync", waste.run_waste_balance_sync, ["balance_id"]),
 ]
 
 
