@@ -207,3 +207,56 @@ def run_fact_slice_census(spark: SparkSession, base: str, scope: Scope = ALL) ->
 def run_data_coverage(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return data_coverage(t.stock_balance, t.product_mix, t.sales_fact)
+
+
+DUPLICATE_KEY_GROUPS_COLUMNS = (
+    "drawer_id long, tender_type_id long, duplicate_count long, keep_id long, all_ids string"
+)
+
+TENDER_RECORD_KEY = ("drawer_id", "tender_type_id")
+
+
+def duplicate_key_groups(drawer_tender: DataFrame) -> DataFrame:
+    """Each (drawer, tender type) held by more than one drawer tender record: how
+    many, the lowest id (the one to keep) and every id ascending, comma-separated.
+
+    Counts are taken first with a partial aggregation; ids are gathered only for the
+    keys that repeat, and a key is one drawer session's tender, so its list is short.
+    """
+    keys = list(TENDER_RECORD_KEY)
+    rows = drawer_tender.filter(F.col("drawer_id").isNotNull() & F.col("tender_type_id").isNotNull())
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    out = rows.join(repeated.select(*keys), keys, "left_semi").groupBy(*keys).agg(
+        F.count("*").alias("duplicate_count"),
+        F.min("drawer_tender_id").alias("keep_id"),
+        F.array_join(F.sort_array(F.collect_list("drawer_tender_id")).cast("array<string>"), ",").alias("all_ids"),
+    )
+    return conform(out, DUPLICATE_KEY_GROUPS_COLUMNS)
+
+
+DEDUP_KEEP_FIRST_COLUMNS = "drawer_tender_id long, drawer_id long, tender_type_id long, keep boolean"
+
+
+def dedup_keep_first(drawer_tender: DataFrame) -> DataFrame:
+    """Mark the lowest drawer_tender_id of each (drawer, tender type) as kept and the
+    rest as not; records missing either key are always kept. Idempotent: applied to
+    its own kept rows it keeps them all.
+
+    The lowest id per key is a partial aggregate joined back on the key, so a key
+    with very many records is combined map-side and split by adaptive skew handling
+    rather than sorted whole in one task.
+    """
+    keys = list(TENDER_RECORD_KEY)
+    firsts = drawer_tender.groupBy(*keys).agg(F.min("drawer_tender_id").alias("_first"))
+    rows = drawer_tender.select("drawer_tender_id", *keys).join(firsts, keys, "left")
+    keep = (F.col("drawer_id").isNull() | F.col("tender_type_id").isNull()
+            | (F.col("drawer_tender_id") == F.col("_first")))
+    return conform(rows.withColumn("keep", keep), DEDUP_KEEP_FIRST_COLUMNS)
+
+
+def run_duplicate_key_groups(spark: SparkSession, base: str) -> DataFrame:
+    return duplicate_key_groups(Tables(spark, base).drawer_tender)
+
+
+def run_dedup_keep_first(spark: SparkSession, base: str) -> DataFrame:
+    return dedup_keep_first(Tables(spark, base).drawer_tender)

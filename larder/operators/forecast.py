@@ -71,3 +71,33 @@ def quarter_hour_projection(fact: DataFrame, sales_forecast: DataFrame, menu_ite
 def run_quarter_hour_projection(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return quarter_hour_projection(t.sales_fact, t.sales_forecast, t.menu_item, t.site)
+
+
+FORECAST_ACCURACY_COLUMNS = (
+    "site_id long, forecast_date date, hours long, forecast decimal(38,4), actual decimal(38,4), "
+    "abs_error decimal(38,4), ape double"
+)
+
+
+def forecast_accuracy(sales_forecast: DataFrame, fact: DataFrame, menu_item: DataFrame, site: DataFrame) -> DataFrame:
+    """Per site and day, stored hourly forecasts (non-null) against actual product
+    sales of the same UTC hour (0 if none): hours, sums, absolute error and the
+    absolute percentage error of the day (NULL when actual is 0)."""
+    rows = product_slice(fact, site, menu_item, ["date_time", "net_amount"])
+    actual = rows.groupBy("site_id", F.date_trunc("hour", "date_time").alias("start_date_time")).agg(
+        F.sum("net_amount").alias("actual"))
+    fc = sales_forecast.filter(F.col("projected_sales_excl_tax").isNotNull()).select(
+        "site_id", "start_date_time", F.col("projected_sales_excl_tax").alias("forecast"))
+    hours = fc.join(actual, ["site_id", "start_date_time"], "left").withColumn(
+        "actual", F.coalesce(F.col("actual"), F.lit(0)))
+    out = hours.groupBy("site_id", F.to_date("start_date_time").alias("forecast_date")).agg(
+        F.count("*").alias("hours"), F.sum("forecast").alias("forecast"), F.sum("actual").alias("actual"),
+        F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("abs_error"))
+    out = out.withColumn("ape", F.when(F.col("actual") != 0,
+                                       F.lit(100.0) * F.col("abs_error").cast("double") / F.col("actual").cast("double")))
+    return conform(out, FORECAST_ACCURACY_COLUMNS)
+
+
+def run_forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return forecast_accuracy(t.sales_forecast, t.sales_fact, t.menu_item, t.site)
