@@ -94,21 +94,29 @@ def latest_price(prices: str | Column, on: str | Column) -> Column:
     )
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for tables a job writes, under the cluster's shared checkpoint folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's checkpoint folder: the one already set, else ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
-    local-mode session without one gets a fresh temporary folder, which it then
-    also uses as its checkpoint folder.
+    Only a local-mode session with neither gets a fresh temporary folder; on a
+    cluster the setting must name a shared folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         base = tempfile.mkdtemp(prefix="larder-")
-        spark.sparkContext.setCheckpointDir(base)
-    path = f"{base.rstrip('/')}/larder/{name}"
+    sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for tables a job writes, under the session's shared checkpoint folder
+    (see :func:`ensure_checkpoint_dir`)."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/larder/{name}"
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path

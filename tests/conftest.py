@@ -157,3 +157,19 @@ def oracle():
 @pytest.fixture(scope="session")
 def same_rows():
     return assert_same_rows
+
+
+def assert_same_multiset(actual_df, expected_pdf):
+    """Spark rows must equal the DuckDB rows as a multiset (for results without a key)."""
+    columns = actual_df.columns
+    date_cols = {f.name for f in actual_df.schema.fields if isinstance(f.dataType, DateType)}
+    a_rows = sorted(_rows(actual_df.toPandas(), columns, date_cols), key=repr)
+    b_rows = sorted(_rows(expected_pdf, columns, date_cols), key=repr)
+    assert len(a_rows) == len(b_rows), f"row count {len(a_rows)} != oracle {len(b_rows)}"
+    bad = [(x, y) for x, y in zip(a_rows, b_rows) if x != y]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+@pytest.fixture(scope="session")
+def same_multiset():
+    return assert_same_multiset
