@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from larder.plans.common import conform
+from larder.functions import slices
+from larder.plans.common import conform, distinct_ids
 from larder.plans.facts import business_date, product_slice
 from larder.sources.tables import Tables
 
@@ -101,3 +102,78 @@ def forecast_accuracy(sales_forecast: DataFrame, fact: DataFrame, menu_item: Dat
 def run_forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return forecast_accuracy(t.sales_forecast, t.sales_fact, t.menu_item, t.site)
+
+
+# ---------------------------------------------------------------- hourly sales model
+
+HOLDOUT_DAYS = 28
+LAG_WEEKS = (1, 2, 3, 4)
+HOURLY_SALES_FORECAST_COLUMNS = (
+    "site_id long, hour_start timestamp_ntz, predicted_sales double, actual_sales decimal(38,4)"
+)
+
+
+def hourly_site_sales(fact: DataFrame) -> DataFrame:
+    """Label table: site rollup net per site and UTC hour, re-sent ids counted once."""
+    rows = distinct_ids(fact.filter(slices.site_rollup()).select("id", "site_id", "date_time", "net_amount"))
+    return rows.groupBy("site_id", F.date_trunc("hour", "date_time").alias("hour_start")).agg(
+        F.sum("net_amount").alias("sales"))
+
+
+def weekly_lags(sales: DataFrame) -> DataFrame:
+    """Each site-hour with the sales of the same hour 1..4 weeks earlier (0 if absent).
+
+    Every label row is emitted once per lag, shifted forward, and one pivoting
+    aggregation lines them up: one shuffle instead of a join per lag.
+    """
+    shifted = [sales.select("site_id", "hour_start", F.col("sales").alias("y"), F.lit(0).alias("lag"))]
+    for w in LAG_WEEKS:
+        shifted.append(sales.select(
+            "site_id", (F.col("hour_start") + F.make_dt_interval(F.lit(7 * w))).alias("hour_start"),
+            F.col("sales").alias("y"), F.lit(w).alias("lag")))
+    stacked = shifted[0]
+    for s in shifted[1:]:
+        stacked = stacked.unionByName(s)
+    aggs = [F.sum(F.when(F.col("lag") == 0, F.col("y"))).alias("sales"),
+            F.count_if(F.col("lag") == 0).alias("_has_label")]
+    aggs += [F.coalesce(F.sum(F.when(F.col("lag") == w, F.col("y"))), F.lit(0)).cast("double").alias(f"lag_{w}w")
+             for w in LAG_WEEKS]
+    return stacked.groupBy("site_id", "hour_start").agg(*aggs).filter(F.col("_has_label") > 0).drop("_has_label")
+
+
+def hourly_sales_forecast_model(fact: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Predict each site's hourly sales over the last ``holdout_days`` calendar days
+    of the data from a model fitted on the hours before them.
+
+    Features: the same hour one to four weeks earlier and the site's mean for that
+    weekday and hour over the training hours. A linear model (Spark ML, fitted
+    distributedly) weighs them; it contains the same-hour-last-week forecast as a
+    special case, and averaging several weeks damps the noise of any single one.
+    Training rows start four weeks into each site's history so every lag is real.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    sales = hourly_site_sales(fact)
+    rows = weekly_lags(sales).withColumn("_day", F.to_date("hour_start"))
+    bounds = rows.groupBy("site_id").agg(F.min("_day").alias("_first"))
+    last_day = rows.agg(F.max("_day").alias("_last"))
+    rows = rows.join(bounds, "site_id").crossJoin(F.broadcast(last_day)).withColumn(
+        "_train", F.col("_day") <= F.date_sub("_last", holdout_days))
+    slot = [F.dayofweek("hour_start").alias("_dow"), F.hour("hour_start").alias("_hour")]
+    profile = rows.filter("_train").groupBy("site_id", *slot).agg(F.avg(F.col("sales").cast("double")).alias("profile"))
+    rows = rows.select("*", *slot).join(profile, ["site_id", "_dow", "_hour"], "left").withColumn(
+        "profile", F.coalesce(F.col("profile"), F.lit(0.0)))
+    features = [f"lag_{w}w" for w in LAG_WEEKS] + ["profile"]
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(
+        rows.withColumn("label", F.col("sales").cast("double")))
+    train = assembled.filter(F.col("_train") & (F.col("_day") >= F.date_add("_first", 7 * max(LAG_WEEKS))))
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, loss="squaredError").fit(train)
+    scored = model.transform(assembled.filter(~F.col("_train")))
+    out = scored.select("site_id", "hour_start", F.coalesce(F.col("prediction"), F.lit(0.0)).alias("predicted_sales"),
+                        F.col("sales").alias("actual_sales"))
+    return conform(out, HOURLY_SALES_FORECAST_COLUMNS)
+
+
+def run_hourly_sales_forecast_model(spark: SparkSession, base: str) -> DataFrame:
+    return hourly_sales_forecast_model(Tables(spark, base).sales_fact)
