@@ -76,7 +76,8 @@ class DailySalesSummary:
         # Dates are bounded by the calendar, so the touched set is broadcast; on a
         # date-partitioned feed it also prunes the partitions read.
         recomputed = summarize(loaded.join(bounded(touched), "calendar_date", "left_semi"))
-        (recomputed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (recomputed.hint("rebalance", "calendar_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("calendar_date").parquet(self.summary_path))
         self.spark.createDataFrame([(upto, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                                    "merged_to timestamp_ntz, recorded_at timestamp_ntz") \

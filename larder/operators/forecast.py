@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from larder.functions import slices
-from larder.plans.common import conform, distinct_ids
+from larder.plans.common import conform, distinct_ids, ensure_checkpoint_dir
 from larder.plans.facts import business_date, product_slice
 from larder.sources.tables import Tables
 
@@ -165,8 +165,12 @@ def hourly_sales_forecast_model(fact: DataFrame, holdout_days: int = HOLDOUT_DAY
     rows = rows.select("*", *slot).join(profile, ["site_id", "_dow", "_hour"], "left").withColumn(
         "profile", F.coalesce(F.col("profile"), F.lit(0.0)))
     features = [f"lag_{w}w" for w in LAG_WEEKS] + ["profile"]
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(
-        rows.withColumn("label", F.col("sales").cast("double")))
+    # Fitting and scoring both read the feature table: checkpoint it (one row per
+    # site-hour, far smaller than the fact) so the fact is scanned once and lineage
+    # stops there.
+    ensure_checkpoint_dir(fact.sparkSession)
+    rows = rows.withColumn("label", F.col("sales").cast("double")).checkpoint(eager=True)
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
     train = assembled.filter(F.col("_train") & (F.col("_day") >= F.date_add("_first", 7 * max(LAG_WEEKS))))
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, loss="squaredError").fit(train)
     scored = model.transform(assembled.filter(~F.col("_train")))

@@ -41,10 +41,17 @@ ALL = Scope()
 def distinct_ids(df: DataFrame, key: str = "id") -> DataFrame:
     """Drop re-sent copies of a row (copies share the id and every value).
 
-    Hash-partitions on the id only, which no business key skews; apply it after
-    the slice filter and column pruning so the shuffle carries few bytes.
+    Since copies are equal in every column, a plain ``distinct`` over the projected
+    columns (which must include ``key``) keeps exactly one row per id. It runs as a
+    hash aggregate keyed by whole rows -- no sort, unlike ``dropDuplicates`` on
+    the id, whose ``first()`` buffers over strings and decimals force a sort
+    aggregate -- and the id in the key spreads rows evenly, whatever the business
+    keys. Apply it after the slice filter and column pruning so the shuffle carries
+    few bytes.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"distinct_ids needs the {key!r} column among {df.columns}")
+    return df.distinct()
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:

@@ -45,6 +45,11 @@ def write_split(df: DataFrame, reason: Column, clean_path: str, quarantine_path:
     flags = [c for c in checked.columns if c.startswith("_")]
     checked = checked.drop(*flags)
     clean = checked.filter(F.col("reason").isNull()).drop("reason")
+    if partition_by:
+        # Rebalance on the partition column: adaptive execution packs small
+        # partition values into one task and splits large ones, so each value is
+        # written as a few files of the advisory size rather than one per task.
+        clean = clean.hint("rebalance", partition_by)
     writer = clean.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
