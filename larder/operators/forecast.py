@@ -157,9 +157,8 @@ def hourly_sales_forecast_model(fact: DataFrame, holdout_days: int = HOLDOUT_DAY
     sales = hourly_site_sales(fact)
     rows = weekly_lags(sales).withColumn("_day", F.to_date("hour_start"))
     bounds = rows.groupBy("site_id").agg(F.min("_day").alias("_first"))
-    last_day = rows.agg(F.max("_day").alias("_last"))
-    rows = rows.join(bounds, "site_id").crossJoin(F.broadcast(last_day)).withColumn(
-        "_train", F.col("_day") <= F.date_sub("_last", holdout_days))
+    last_day = rows.agg(F.max("_day")).scalar()
+    rows = rows.join(bounds, "site_id").withColumn("_train", F.col("_day") <= F.date_sub(last_day, holdout_days))
     slot = [F.dayofweek("hour_start").alias("_dow"), F.hour("hour_start").alias("_hour")]
     profile = rows.filter("_train").groupBy("site_id", *slot).agg(F.avg(F.col("sales").cast("double")).alias("profile"))
     rows = rows.select("*", *slot).join(profile, ["site_id", "_dow", "_hour"], "left").withColumn(

@@ -5,18 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from larder import config
 from larder.functions import slices
-from larder.functions.columns import (
-    growth, hour_label, local_time, percent_of, pod_name, pod_sort, ratio, site_display_name,
-)
-from larder.plans.common import ALL, Scope, bounded, conform, distinct_ids, int_spine
-from larder.plans.yoy import (
-    align_prior_year, check_view, four_levels, read_range, report_bounds, shares_and_growth,
-    view_growth, view_output, view_value,
-)
+from larder.functions.columns import local_time, pod_sort, site_display_name
+from larder.plans.common import ALL, Scope, bounded, conform, distinct_ids
+from larder.plans.yoy import align_prior_year, check_view, four_levels, read_range, report_bounds, shares_and_growth
 from larder.sources.tables import Tables
 
 SALES_BY_POD_COLUMNS = (
@@ -89,7 +83,9 @@ def sales_by_daypart(fact: DataFrame, site: DataFrame, view: str = "D", scope: S
     keys = ["site_id", "calendar_date", "day_part"]
     aligned = align_prior_year(daily, keys, report_bounds(daily, scope))
     parts = _day_part_table(fact.sparkSession)
-    grid = aligned.select("site_id", "calendar_date").distinct().crossJoin(bounded(parts.select("day_part")))
+    all_parts = F.array(*[F.lit(label) for _, _, label, _ in config.DAY_PARTS])
+    grid = aligned.select("site_id", "calendar_date").distinct().select(
+        "site_id", "calendar_date", F.explode(all_parts).alias("day_part"))
     sums = aligned.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("cy_net", "cy_tx", "py_net", "py_tx")])
     filled = grid.join(sums, keys, "left").na.fill(0, ["cy_net", "cy_tx", "py_net", "py_tx"])
     out = shares_and_growth(four_levels(filled, "day_part"), view, "day_part", config.DAY_PART_TOTAL)

@@ -71,17 +71,15 @@ def bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def date_spine(bounds: DataFrame, start: str, end: str, name: str) -> DataFrame:
-    """One row per day between the ``start`` and ``end`` columns of each row of ``bounds``."""
-    return bounds.select(
-        *[c for c in bounds.columns if c not in (start, end)],
-        F.explode(F.sequence(F.col(start), F.col(end), F.expr("INTERVAL 1 DAY"))).alias(name),
-    )
+def date_range_of(df: DataFrame, date_col: str) -> tuple[Column, Column]:
+    """First and last value of ``date_col`` as scalar subqueries: Spark computes each
+    once, as a small aggregate job, and inlines the value -- no join with the data."""
+    return df.agg(F.min(date_col)).scalar(), df.agg(F.max(date_col)).scalar()
 
 
-def int_spine(spark: SparkSession, n: int, name: str) -> DataFrame:
-    """0 .. n-1 as a small literal table."""
-    return spark.range(n).select(F.col("id").cast("int").alias(name))
+def each_day(lo: Column, hi: Column) -> Column:
+    """Explode to one row per day from ``lo`` to ``hi``."""
+    return F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")))
 
 
 def sum_or_zero(c: str | Column) -> Column:
