@@ -32,7 +32,7 @@ def first_failure(checks: list[tuple[Column, str]]) -> Column:
 
 
 def write_split(df: DataFrame, reason: Column, clean_path: str, quarantine_path: str,
-                partition_by: str | None = None) -> tuple[DataFrame, DataFrame]:
+                partition_by: str | None = None, sort_by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Write rows of ``df`` without a reason to ``clean_path`` and the others, with
     their reason, to ``quarantine_path``; return both tables as read back.
 
@@ -50,6 +50,9 @@ def write_split(df: DataFrame, reason: Column, clean_path: str, quarantine_path:
         # partition values into one task and splits large ones, so each value is
         # written as a few files of the advisory size rather than one per task.
         clean = clean.hint("rebalance", partition_by)
+    if sort_by:
+        # Clustered row groups let later scans skip by min/max statistics.
+        clean = clean.sortWithinPartitions(*sort_by)
     writer = clean.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -98,10 +101,17 @@ def check_sales_fact(fact: DataFrame, site: DataFrame, menu_item: DataFrame, ten
 def ingest_sales_fact(fact: DataFrame, site: DataFrame, menu_item: DataFrame, tender_type: DataFrame,
                       out_dir: str) -> DataFrame:
     """Load the raw sales feed into ``out_dir/sales_fact`` (partitioned by
-    calendar_date) and ``out_dir/sales_fact_quarantine``; return the clean table."""
+    calendar_date, rows clustered by site, grain and time) and
+    ``out_dir/sales_fact_quarantine``; return the clean table.
+
+    The clean table holds one row per id: reports reading it can set the session
+    setting ``larder.salesFact.uniqueIds`` to ``true`` and skip their de-duplication
+    shuffle, and date-scoped reports prune its partitions.
+    """
     checked = check_sales_fact(fact, site, menu_item, tender_type)
     clean, _ = write_split(checked, sales_fact_failure(), f"{out_dir}/sales_fact",
-                           f"{out_dir}/sales_fact_quarantine", partition_by="calendar_date")
+                           f"{out_dir}/sales_fact_quarantine", partition_by="calendar_date",
+                           sort_by=("site_id", "date_period_dim_id", "date_time"))
     return clean.select(*SALES_FACT_CLEAN_COLUMNS)
 
 

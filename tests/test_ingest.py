@@ -79,3 +79,23 @@ def test_movement_header_keeps_foreign_sites(spark, odd):
     t = Tables(spark, odd)
     assert header.count() == t.stock_movement.count()
     assert "lines" not in header.columns
+
+
+def test_reports_on_the_clean_table_skip_deduplication(spark, odd):
+    from larder.operators import sales
+    from larder.plans.common import UNIQUE_IDS_CONF
+    out = _out()
+    clean = ingest.run_ingest_sales_fact(spark, odd, out)
+    site = Tables(spark, odd).site
+    slow = sales.sales_by_pod(clean, site)
+    slow_aggs = slow._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [")
+    want = sorted(slow.collect(), key=repr)
+    spark.conf.set(UNIQUE_IDS_CONF, "true")
+    try:
+        fast = sales.sales_by_pod(spark.read.parquet(f"{out}/sales_fact"), site)
+        plan = fast._jdf.queryExecution().optimizedPlan().toString()
+        got = sorted(fast.collect(), key=repr)
+    finally:
+        spark.conf.unset(UNIQUE_IDS_CONF)
+    assert got == want
+    assert plan.count("Aggregate [") < slow_aggs
