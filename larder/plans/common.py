@@ -81,9 +81,10 @@ def bounded(df: DataFrame) -> DataFrame:
 
 
 def date_range_of(df: DataFrame, date_col: str) -> tuple[Column, Column]:
-    """First and last value of ``date_col`` as scalar subqueries: Spark computes each
-    once, as a small aggregate job, and inlines the value -- no join with the data."""
-    return df.agg(F.min(date_col)).scalar(), df.agg(F.max(date_col)).scalar()
+    """First and last value of ``date_col`` from one scalar subquery: Spark computes it
+    once, as a small aggregate job, and inlines the values -- no join with the data."""
+    b = df.agg(F.struct(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))).scalar()
+    return b["lo"], b["hi"]
 
 
 def each_day(lo: Column, hi: Column) -> Column:
