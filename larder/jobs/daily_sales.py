@@ -1,24 +1,26 @@
 """Keep a daily site and pod sales summary current as late and re-sent fact rows arrive.
 
-The summary is a Parquet table partitioned by calendar_date. Each batch is the fact
-rows loaded after the last merged ``loaded_at`` up to the batch end. A batch
-recomputes, from every row loaded so far, the calendar dates it touches and
-overwrites just those partitions (dynamic partition overwrite), so the keys it
-touches get totals over all rows loaded so far and other dates are not rewritten.
-Only after the summary is written does the batch record its end in a progress
-table; a restart resumes after the last recorded end, and a batch that ran but was
-not recorded simply runs again with the same result.
+The summary is kept as committed batch versions under one folder: each batch writes
+a new folder ``batch=<loaded_at upto>_<attempt>`` partitioned by calendar_date,
+holding the calendar dates the batch touches, recomputed from every row loaded so
+far. The current table takes, for each calendar date, the rows of the newest
+committed batch that holds it. A batch's ``loaded_at`` end is in its folder name,
+so the last merged point is read from the committed folders themselves; a batch
+stopped half way leaves an uncommitted folder that is ignored, and running a batch
+again adds a version identical to the one it replaces. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import slices
 from larder.plans.common import bounded, conform, distinct_ids, fresh_dir
+from larder.plans.outputs import committed_children
 from larder.sources.tables import Tables
 
 SUMMARY_KEYS = ["site_id", "calendar_date", "pod"]
@@ -26,6 +28,7 @@ DAILY_SALES_COLUMNS = (
     "site_id long, calendar_date date, pod string, net_amount decimal(38,4), tax_amount decimal(38,4), "
     "transaction_count long, row_count long"
 )
+_STAMP = "%Y%m%dT%H%M%S%f"
 
 
 def summarize(rows: DataFrame) -> DataFrame:
@@ -42,23 +45,23 @@ def summarize(rows: DataFrame) -> DataFrame:
 
 
 class DailySalesSummary:
-    """The summary table at ``table_dir/summary`` and its progress at ``table_dir/progress``."""
+    """The summary kept as committed batch versions under ``table_dir``."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
-        self.summary_path = f"{table_dir.rstrip('/')}/summary"
-        self.progress_path = f"{table_dir.rstrip('/')}/progress"
+        self.table_dir = table_dir.rstrip("/")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    def _batches(self) -> list[str]:
+        return committed_children(self.spark, self.table_dir, "batch=")
+
+    @staticmethod
+    def _upto(name: str) -> dt.datetime:
+        return dt.datetime.strptime(name[len("batch="):].split("_")[0], _STAMP)
 
     def last_merged(self) -> dt.datetime | None:
         """The ``loaded_at`` up to which batches have been merged, or None."""
-        if not self._exists(self.progress_path):
-            return None
-        return self.spark.read.parquet(self.progress_path).agg(F.max("merged_to")).first()[0]
+        batches = self._batches()
+        return max(self._upto(b) for b in batches) if batches else None
 
     def merge_batch(self, feed: DataFrame, upto: dt.datetime, after: dt.datetime | None = None) -> None:
         """Merge the rows with ``after < loaded_at <= upto`` (``after`` defaults to the
@@ -76,15 +79,19 @@ class DailySalesSummary:
         # Dates are bounded by the calendar, so the touched set is broadcast; on a
         # date-partitioned feed it also prunes the partitions read.
         recomputed = summarize(loaded.join(bounded(touched), "calendar_date", "left_semi"))
-        (recomputed.hint("rebalance", "calendar_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("calendar_date").parquet(self.summary_path))
-        self.spark.createDataFrame([(upto, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                                   "merged_to timestamp_ntz, recorded_at timestamp_ntz") \
-            .write.mode("append").parquet(self.progress_path)
+        folder = f"{self.table_dir}/batch={high.strftime(_STAMP)}_{uuid.uuid4().hex[:8]}"
+        (recomputed.hint("rebalance", "calendar_date").write.mode("errorifexists")
+         .partitionBy("calendar_date").parquet(folder))
 
     def table(self) -> DataFrame:
-        return conform(self.spark.read.parquet(self.summary_path), DAILY_SALES_COLUMNS)
+        """The current summary: per calendar date, the rows of its newest batch."""
+        batches = self._batches()
+        if not batches:
+            return self.spark.createDataFrame([], DAILY_SALES_COLUMNS)
+        versions = self.spark.read.option("basePath", self.table_dir).parquet(
+            *[f"{self.table_dir}/{b}" for b in batches]).withColumn("batch", F.col("batch").cast("string"))
+        newest = versions.groupBy("calendar_date").agg(F.max("batch").alias("batch"))
+        return conform(versions.join(newest, ["calendar_date", "batch"], "left_semi"), DAILY_SALES_COLUMNS)
 
 
 def batch_ends(feed: DataFrame, batches: int) -> list[dt.datetime]:

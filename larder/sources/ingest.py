@@ -2,9 +2,10 @@
 
 Every job reads with the declared schemas (``larder.sources.tables``), checks
 references against the catalogues, writes rows that fail a check to a quarantine
-table with a reason instead of dropping them silently, and writes its tables with
-``overwrite`` into a folder the caller names, so a rerun after a stop replaces a
-partial result with the same table. Reference checks are left joins that add a
+table with a reason instead of dropping them silently, and writes its tables into a
+new run folder under the folder the caller names (``larder.plans.outputs``): a
+rerun after a stop writes the same tables into a fresh run folder and never
+touches earlier output. Reference checks are left joins that add a
 flag: fixed-size catalogues are broadcast, tables that grow (sites, periods,
 drawers) are left to adaptive execution.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans.common import bounded, ensure_checkpoint_dir, fresh_dir
+from larder.plans.outputs import new_folder
 from larder.sources.tables import SCHEMAS_DDL, Tables
 
 
@@ -53,11 +55,11 @@ def write_split(df: DataFrame, reason: Column, clean_path: str, quarantine_path:
     if sort_by:
         # Clustered row groups let later scans skip by min/max statistics.
         clean = clean.sortWithinPartitions(*sort_by)
-    writer = clean.write.mode("overwrite")
+    writer = clean.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(clean_path)
-    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    checked.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
 
 
@@ -102,15 +104,17 @@ def ingest_sales_fact(fact: DataFrame, site: DataFrame, menu_item: DataFrame, te
                       out_dir: str) -> DataFrame:
     """Load the raw sales feed into ``out_dir/sales_fact`` (partitioned by
     calendar_date, rows clustered by site, grain and time) and
-    ``out_dir/sales_fact_quarantine``; return the clean table.
+    ``out_dir/sales_fact_quarantine``, inside a new run folder under ``out_dir``;
+    return the clean table.
 
     The clean table holds one row per id: reports reading it can set the session
     setting ``larder.salesFact.uniqueIds`` to ``true`` and skip their de-duplication
     shuffle, and date-scoped reports prune its partitions.
     """
+    run = new_folder(out_dir)
     checked = check_sales_fact(fact, site, menu_item, tender_type)
-    clean, _ = write_split(checked, sales_fact_failure(), f"{out_dir}/sales_fact",
-                           f"{out_dir}/sales_fact_quarantine", partition_by="calendar_date",
+    clean, _ = write_split(checked, sales_fact_failure(), f"{run}/sales_fact",
+                           f"{run}/sales_fact_quarantine", partition_by="calendar_date",
                            sort_by=("site_id", "date_period_dim_id", "date_time"))
     return clean.select(*SALES_FACT_CLEAN_COLUMNS)
 
@@ -129,11 +133,13 @@ PERIOD_TENDER_COLUMNS = ["period_id", "site_id", "bus_date", "tender_type_id", "
 
 def ingest_cash_sessions(op_period: DataFrame, cash_drawer: DataFrame, drawer_tender: DataFrame,
                          tender_type: DataFrame, out_dir: str) -> DataFrame:
-    """Flatten periods, terminals, drawers and drawer tenders into ``out_dir``:
+    """Flatten periods, terminals, drawers and drawer tenders into a new run folder
+    under ``out_dir``:
     period_tender, period_terminal, drawer and drawer_tender, each broken reference
     quarantined with a reason (``*_quarantine``). Drawer tender records that repeat
     every value under a new id are separate records and are kept. Returns the clean
     period tender table."""
+    out_dir = new_folder(out_dir)
     tenders = op_period.select("period_id", "site_id", "bus_date", F.explode("tenders").alias("t")).select(
         "period_id", "site_id", "bus_date", "t.*")
     tt = _flag(tender_type.withColumnRenamed("id", "tender_type_id"), "tender_type_id", "_ok", catalogue=True)
@@ -144,7 +150,7 @@ def ingest_cash_sessions(op_period: DataFrame, cash_drawer: DataFrame, drawer_te
 
     terminals = op_period.select("period_id", "site_id", "bus_date", F.explode("terminals").alias("t")).select(
         "period_id", "site_id", "bus_date", "t.*")
-    terminals.write.mode("overwrite").parquet(f"{out_dir}/period_terminal")
+    terminals.write.mode("errorifexists").parquet(f"{out_dir}/period_terminal")
 
     periods = _flag(op_period, "period_id", "_ok", catalogue=False)
     drawers = cash_drawer.join(periods, "period_id", "left")
@@ -172,12 +178,13 @@ MOVEMENT_LINE_COLUMNS = ["movement_id", "movement_type_id", "movement_date", "li
 
 
 def ingest_stock_movements(movement: DataFrame, stock_item: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``out_dir/movement`` (every movement's top-level columns, other tenants'
-    site ids kept) and ``out_dir/movement_line`` (one row per line, values as sent,
-    ``known_item`` flagging lines whose physical item is no stock item's default).
-    Returns the line table."""
+    """Write ``movement`` (every movement's top-level columns, other tenants' site
+    ids kept) and ``movement_line`` (one row per line, values as sent, ``known_item``
+    flagging lines whose physical item is no stock item's default) into a new run
+    folder under ``out_dir``. Returns the line table."""
+    out_dir = new_folder(out_dir)
     header_cols = [c for c in movement.columns if c != "lines"]
-    movement.select(*header_cols).write.mode("overwrite").parquet(f"{out_dir}/movement")
+    movement.select(*header_cols).write.mode("errorifexists").parquet(f"{out_dir}/movement")
     lines = movement.select("movement_id", "movement_type_id", "movement_date", F.explode("lines").alias("l")).select(
         "movement_id", "movement_type_id", "movement_date", "l.*")
     items = _flag(stock_item.filter(F.col("default_physical_id").isNotNull())
@@ -186,7 +193,7 @@ def ingest_stock_movements(movement: DataFrame, stock_item: DataFrame, out_dir:
     lines = lines.join(items, "physical_item_id", "left").withColumn(
         "known_item", F.coalesce(F.col("known_item"), F.lit(False)))
     path = f"{out_dir}/movement_line"
-    lines.select(*MOVEMENT_LINE_COLUMNS).write.mode("overwrite").parquet(path)
+    lines.select(*MOVEMENT_LINE_COLUMNS).write.mode("errorifexists").parquet(path)
     return movement.sparkSession.read.parquet(path).select(*MOVEMENT_LINE_COLUMNS)
 
 

@@ -20,6 +20,11 @@ def _out():
     return tempfile.mkdtemp(prefix="ingest-")
 
 
+def _runs(out):
+    """The run folders a job wrote under ``out``, oldest first."""
+    return sorted(os.path.join(out, d) for d in os.listdir(out) if d.startswith("run-"))
+
+
 @pytest.mark.parametrize("base", ["sf001", "odd"])
 @pytest.mark.parametrize("name,run,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, oracle, same_rows, request, base, name, run, key):
@@ -37,6 +42,7 @@ def test_cash_sessions_period_tenders(spark, oracle, same_multiset, request, bas
 def test_cash_sessions_quarantine_broken_references(spark, odd):
     out = _out()
     ingest.run_ingest_cash_sessions(spark, odd, out)
+    out = _runs(out)[-1]
     t = Tables(spark, odd)
     drawers = spark.read.parquet(f"{out}/drawer")
     bad_drawers = spark.read.parquet(f"{out}/drawer_quarantine")
@@ -52,13 +58,14 @@ def test_cash_sessions_quarantine_broken_references(spark, odd):
 def test_sales_fact_quarantine_and_rerun(spark, odd):
     out = _out()
     first = ingest.run_ingest_sales_fact(spark, odd, out).orderBy("id").collect()
-    quarantine = spark.read.parquet(f"{out}/sales_fact_quarantine")
+    quarantine = spark.read.parquet(f"{_runs(out)[-1]}/sales_fact_quarantine")
     fact = Tables(spark, odd).sales_fact
     assert len(first) + quarantine.count() == fact.select("id").distinct().count()
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
-    assert os.path.isdir(f"{out}/sales_fact")
+    assert os.path.isdir(f"{_runs(out)[-1]}/sales_fact")
     again = ingest.run_ingest_sales_fact(spark, odd, out).orderBy("id").collect()
     assert again == first
+    assert len(_runs(out)) == 2
 
 
 def test_differing_copies_keep_latest_then_larger_net(spark):
@@ -75,7 +82,7 @@ def test_differing_copies_keep_latest_then_larger_net(spark):
 def test_movement_header_keeps_foreign_sites(spark, odd):
     out = _out()
     ingest.run_ingest_stock_movements(spark, odd, out)
-    header = spark.read.parquet(f"{out}/movement")
+    header = spark.read.parquet(f"{_runs(out)[-1]}/movement")
     t = Tables(spark, odd)
     assert header.count() == t.stock_movement.count()
     assert "lines" not in header.columns
@@ -92,7 +99,7 @@ def test_reports_on_the_clean_table_skip_deduplication(spark, odd):
     want = sorted(slow.collect(), key=repr)
     spark.conf.set(UNIQUE_IDS_CONF, "true")
     try:
-        fast = sales.sales_by_pod(spark.read.parquet(f"{out}/sales_fact"), site)
+        fast = sales.sales_by_pod(spark.read.parquet(f"{_runs(out)[-1]}/sales_fact"), site)
         plan = fast._jdf.queryExecution().optimizedPlan().toString()
         got = sorted(fast.collect(), key=repr)
     finally:

@@ -32,7 +32,7 @@ def test_upsert_is_independent_of_batch_split_and_reruns(spark, odd):
     assert one == five
     summary = daily_sales.DailySalesSummary(spark, table_dir)
     ends = daily_sales.batch_ends(feed, 5)
-    # Rerun the third batch as if its progress record had been lost.
+    # Rerun the third batch as if it had been stopped before it committed.
     summary.merge_batch(feed, ends[2], after=ends[1])
     assert summary.table().orderBy(*KEY).collect() == five
     # A restart resumes after the last merged point and merges nothing new.
@@ -92,6 +92,5 @@ def test_refresh_is_idempotent_and_incremental(spark, odd):
     inc_input = spark.read.parquet(path).withColumn(
         "delivered_qty", F.when(F.col("business_date") >= F.lit(since), F.col("delivered_qty") + 1)
         .otherwise(F.col("delivered_qty")).cast("decimal(18,4)"))
-    stock_refresh.write_refreshed(inc_input.select(*balance.columns), path, since=since)
-    inc = spark.read.parquet(path)
+    inc = stock_refresh.write_refreshed(inc_input.select(*balance.columns), _dir() + "/inc2", since=since)
     assert full.select(*cols).orderBy("balance_id").collect() == inc.select(*cols).orderBy("balance_id").collect()
