@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from larder.functions import slices
-from larder.plans.common import conform, distinct_ids, ensure_checkpoint_dir
+from larder.plans.common import ALL, Scope, conform, distinct_ids, ensure_checkpoint_dir
 from larder.plans.facts import business_date, product_slice
 from larder.sources.tables import Tables
 
@@ -69,8 +69,8 @@ def quarter_hour_projection(fact: DataFrame, sales_forecast: DataFrame, menu_ite
     return conform(out, QUARTER_HOUR_PROJECTION_COLUMNS)
 
 
-def run_quarter_hour_projection(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
+def run_quarter_hour_projection(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
+    t = Tables(spark, base, scope)
     return quarter_hour_projection(t.sales_fact, t.sales_forecast, t.menu_item, t.site)
 
 
@@ -99,8 +99,8 @@ def forecast_accuracy(sales_forecast: DataFrame, fact: DataFrame, menu_item: Dat
     return conform(out, FORECAST_ACCURACY_COLUMNS)
 
 
-def run_forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
+def run_forecast_accuracy(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
+    t = Tables(spark, base, scope)
     return forecast_accuracy(t.sales_forecast, t.sales_fact, t.menu_item, t.site)
 
 
@@ -178,5 +178,5 @@ def hourly_sales_forecast_model(fact: DataFrame, holdout_days: int = HOLDOUT_DAY
     return conform(out, HOURLY_SALES_FORECAST_COLUMNS)
 
 
-def run_hourly_sales_forecast_model(spark: SparkSession, base: str) -> DataFrame:
-    return hourly_sales_forecast_model(Tables(spark, base).sales_fact)
+def run_hourly_sales_forecast_model(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
+    return hourly_sales_forecast_model(Tables(spark, base, scope).sales_fact)

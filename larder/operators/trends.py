@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import slices
 from larder.functions.columns import percent_of, week_start_monday
-from larder.plans.common import conform, distinct_ids
+from larder.plans.common import ALL, Scope, conform, distinct_ids
 from larder.sources.tables import Tables
 
 CHECK_SIZE_QUANTILES_COLUMNS = "site_id long, pod string, rows long, p50 double, p90 double"
@@ -104,18 +104,18 @@ def site_week_scorecard(fact: DataFrame, op_period: DataFrame, balance: DataFram
     return conform(out, SITE_WEEK_SCORECARD_COLUMNS)
 
 
-def run_check_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return check_size_quantiles(Tables(spark, base).sales_fact)
+def run_check_size_quantiles(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
+    return check_size_quantiles(Tables(spark, base, scope).sales_fact)
 
 
-def run_distinct_products_monthly(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_products_monthly(Tables(spark, base).sales_fact)
+def run_distinct_products_monthly(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
+    return distinct_products_monthly(Tables(spark, base, scope).sales_fact)
 
 
-def run_pod_mix_shift(spark: SparkSession, base: str) -> DataFrame:
-    return pod_mix_shift(Tables(spark, base).sales_fact)
+def run_pod_mix_shift(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
+    return pod_mix_shift(Tables(spark, base, scope).sales_fact)
 
 
-def run_site_week_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
+def run_site_week_scorecard(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
+    t = Tables(spark, base, scope)
     return site_week_scorecard(t.sales_fact, t.op_period, t.stock_balance)

@@ -8,8 +8,11 @@ instead of silently changing a report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.plans.common import ALL, Scope
+
 # Column declarations of the back-office tables (Spark DDL).
 SCHEMAS_DDL: dict[str, str] = {
     "site": (
@@ -117,14 +120,51 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS_DDL[name]).parquet(table_path(base, name))
 
 
+# The site and date columns a scope filters on, per table (None: not filtered that way).
+SCOPE_COLUMNS: dict[str, tuple[str | None, str | None]] = {
+    "sales_fact": ("site_id", "calendar_date"),
+    "sales_forecast": ("site_id", None),
+    "product_mix": ("site_id", "calendar_date"),
+    "op_period": ("site_id", "bus_date"),
+    "stock_balance": ("site_id", "business_date"),
+}
+
+
 class Tables:
-    """Lazy accessor for the tables of one base folder: ``Tables(spark, base).sales_fact``."""
+    """Lazy accessor for the tables of one base folder: ``Tables(spark, base).sales_fact``.
 
-    def __init__(self, spark: SparkSession, base: str):
+    With a ``scope`` (sites and dates), every table is filtered on read: tables with
+    site and date columns directly, so the predicates reach the Parquet scans; drawers
+    and drawer tenders through a semi join with the scoped periods and drawers; stock
+    movements on either end's site and the movement date. Dimensions (sites and the
+    catalogues) are not filtered, so names of sites outside the scope still resolve.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, scope: Scope = ALL):
         self.spark = spark
         self.base = base
+        self.scope = scope
+
+    def _scoped(self) -> bool:
+        s = self.scope
+        return s is not None and (s.sites is not None or s.start is not None or s.end is not None)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS_DDL:
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        df = read_table(self.spark, self.base, name)
+        if not self._scoped():
+            return df
+        if name in SCOPE_COLUMNS:
+            site_col, date_col = SCOPE_COLUMNS[name]
+            return self.scope.apply(df, site_col, date_col)
+        if name == "cash_drawer":
+            return df.join(self.op_period.select("period_id"), "period_id", "left_semi")
+        if name == "drawer_tender":
+            return df.join(self.cash_drawer.select("drawer_id"), "drawer_id", "left_semi")
+        if name == "stock_movement":
+            if self.scope.sites is not None:
+                sites = list(self.scope.sites)
+                df = df.filter(F.col("site_id").isin(sites) | F.col("from_site_id").isin(sites))
+            return Scope(None, self.scope.start, self.scope.end).apply(df, "site_id", "movement_date")
+        return df

@@ -49,6 +49,12 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    """The largest sample: the only one with several sites."""
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")

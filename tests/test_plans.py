@@ -8,6 +8,7 @@ import pytest
 
 from larder.operators import audit, cash, channels, hourly, mix, sales, stock, trends, transfers, waste
 from larder.plans.common import Scope
+from larder.sources.tables import Tables
 
 REPORTS = [
     sales.run_sales_by_pod, sales.run_sales_by_daypart, hourly.run_sales_hourly, hourly.run_sales_hourly_by_pod,
@@ -50,3 +51,24 @@ def test_fact_scan_reads_only_used_columns(spark, sf0001):
         for scan in _fact_scans(_plan(df)):
             schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
             assert "loaded_at" not in schema and "quantity" not in schema
+
+
+def test_scoped_reports_equal_the_filtered_whole(spark, sf01):
+    from pyspark.sql import functions as F
+    sf001 = sf01
+    site = Tables(spark, sf001).site.select("site_id").orderBy("site_id").first()[0]
+    scope = Scope(sites=[site])
+    whole = stock.run_stock_ledger(spark, sf001).filter(F.col("site_id") == site)
+    part = stock.run_stock_ledger(spark, sf001, scope=scope)
+    assert sorted(part.collect(), key=repr) == sorted(whole.collect(), key=repr)
+    periods = Tables(spark, sf001).op_period.filter(F.col("site_id") == site).select("period_id")
+    whole = cash.run_drawer_sales(spark, sf001).join(periods, "period_id", "left_semi")
+    part = cash.run_drawer_sales(spark, sf001, scope=scope)
+    assert sorted(part.collect(), key=repr) == sorted(whole.collect(), key=repr)
+
+
+def test_date_scope_reaches_the_balance_scan(spark, sf0001):
+    scope = Scope(start=dt.date(2025, 10, 1), end=dt.date(2025, 10, 31))
+    plan = _plan(waste.run_waste_by_day(spark, sf0001, scope=scope))
+    scans = [b for b in plan.split("\n\n") if "Scan parquet" in b and "stock_balance.parquet" in b]
+    assert scans and all("GreaterThanOrEqual(business_date" in b for b in scans)
