@@ -88,8 +88,9 @@ class DailySalesSummary:
         batches = self._batches()
         if not batches:
             return self.spark.createDataFrame([], DAILY_SALES_COLUMNS)
-        versions = self.spark.read.option("basePath", self.table_dir).parquet(
-            *[f"{self.table_dir}/{b}" for b in batches]).withColumn("batch", F.col("batch").cast("string"))
+        schema = f"{DAILY_SALES_COLUMNS}, batch string"
+        versions = self.spark.read.schema(schema).option("basePath", self.table_dir).parquet(
+            *[f"{self.table_dir}/{b}" for b in batches])
         newest = versions.groupBy("calendar_date").agg(F.max("batch").alias("batch"))
         return conform(versions.join(newest, ["calendar_date", "batch"], "left_semi"), DAILY_SALES_COLUMNS)
 

@@ -39,4 +39,4 @@ usage AS (
 SELECT wrin, description, sold, promo, discount, emp_meals, mgr_meals, waste, total FROM t
 UNION ALL
 SELECT 'Total', NULL, sum(sold), sum(promo), sum(discount), sum(emp_meals), sum(mgr_meals), sum(waste), sum(total)
-FROM t
+FROM t HAVING count(*) > 0

@@ -27,4 +27,4 @@ UNION ALL
 SELECT 0, 'Total', NULL, round(sum(sold), 2), round(sum(promo), 2), round(sum(discount), 2),
        round(sum(emp_meals), 2), round(sum(mgr_meals), 2), round(sum(waste), 2), round(sum(total), 2),
        round(sum(cash_total), 2), round(sum(total - cash_total), 2), 999999
-FROM d
+FROM d HAVING count(*) > 0

@@ -59,8 +59,11 @@ def write_split(df: DataFrame, reason: Column, clean_path: str, quarantine_path:
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(clean_path)
-    checked.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    quarantine = checked.filter(F.col("reason").isNotNull())
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)
+    # Read back with the written schema: a table with no rows has no files to infer it from.
+    return (spark.read.schema(clean.schema).parquet(clean_path),
+            spark.read.schema(quarantine.schema).parquet(quarantine_path))
 
 
 # ---------------------------------------------------------------- sales fact
@@ -193,8 +196,9 @@ def ingest_stock_movements(movement: DataFrame, stock_item: DataFrame, out_dir:
     lines = lines.join(items, "physical_item_id", "left").withColumn(
         "known_item", F.coalesce(F.col("known_item"), F.lit(False)))
     path = f"{out_dir}/movement_line"
-    lines.select(*MOVEMENT_LINE_COLUMNS).write.mode("errorifexists").parquet(path)
-    return movement.sparkSession.read.parquet(path).select(*MOVEMENT_LINE_COLUMNS)
+    out = lines.select(*MOVEMENT_LINE_COLUMNS)
+    out.write.mode("errorifexists").parquet(path)
+    return movement.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def run_ingest_stock_movements(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
