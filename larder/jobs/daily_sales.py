@@ -1,9 +1,10 @@
 """Keep a daily site and pod sales summary current as late and re-sent fact rows arrive.
 
 The summary is kept as committed batch versions under one folder: each batch writes
-a new folder ``batch=<loaded_at upto>_<attempt>`` partitioned by calendar_date,
-holding the calendar dates the batch touches, recomputed from every row loaded so
-far. The current table takes, for each calendar date, the rows of the newest
+a new folder ``batch=<loaded_at upto>_<attempt>`` holding the calendar dates the
+batch touches, recomputed from every row loaded so far, in files sorted by date (the
+summary is small next to the fact: sites x dates x pods rows, so per-date folders
+would only add files). The current table takes, for each calendar date, the rows of the newest
 committed batch that holds it. A batch's ``loaded_at`` end is in its folder name,
 so the last merged point is read from the committed folders themselves; a batch
 stopped half way leaves an uncommitted folder that is ignored, and running a batch
@@ -80,8 +81,7 @@ class DailySalesSummary:
         # date-partitioned feed it also prunes the partitions read.
         recomputed = summarize(loaded.join(bounded(touched), "calendar_date", "left_semi"))
         folder = f"{self.table_dir}/batch={high.strftime(_STAMP)}_{uuid.uuid4().hex[:8]}"
-        (recomputed.hint("rebalance", "calendar_date").write.mode("errorifexists")
-         .partitionBy("calendar_date").parquet(folder))
+        recomputed.sortWithinPartitions("calendar_date").write.mode("errorifexists").parquet(folder)
 
     def table(self) -> DataFrame:
         """The current summary: per calendar date, the rows of its newest batch."""
