@@ -45,7 +45,8 @@ def quarter_hour_projection(fact: DataFrame, sales_forecast: DataFrame, menu_ite
     slots = slot_sales(fact, site, menu_item)
     fc = sales_forecast.select("site_id", F.col("start_date_time").alias("hour_start"),
                                F.col("projected_sales_excl_tax").alias("forecast"))
-    share = F.col("forecast").cast("double") / F.col("hour_sales").cast("double") * F.col("product_sales").cast("double")
+    share = (F.col("forecast").cast("double") / F.col("hour_sales").cast("double")
+             * F.col("product_sales").cast("double"))
     projected = F.when((F.coalesce(F.col("hour_sales"), F.lit(0)) == 0) | F.col("forecast").isNull(), F.lit(0.0)) \
         .otherwise(F.round(share, 2))
     filled = slots.join(fc, ["site_id", "hour_start"], "left").select(
@@ -94,8 +95,8 @@ def forecast_accuracy(sales_forecast: DataFrame, fact: DataFrame, menu_item: Dat
     out = hours.groupBy("site_id", F.to_date("start_date_time").alias("forecast_date")).agg(
         F.count("*").alias("hours"), F.sum("forecast").alias("forecast"), F.sum("actual").alias("actual"),
         F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("abs_error"))
-    out = out.withColumn("ape", F.when(F.col("actual") != 0,
-                                       F.lit(100.0) * F.col("abs_error").cast("double") / F.col("actual").cast("double")))
+    ape = F.lit(100.0) * F.col("abs_error").cast("double") / F.col("actual").cast("double")
+    out = out.withColumn("ape", F.when(F.col("actual") != 0, ape))
     return conform(out, FORECAST_ACCURACY_COLUMNS)
 
 

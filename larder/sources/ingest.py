@@ -99,7 +99,8 @@ def check_sales_fact(fact: DataFrame, site: DataFrame, menu_item: DataFrame, ten
             .join(_flag(menu_item, "product_id", "_product_ok", catalogue=True), "product_id", "left")
             .join(_flag(tender_type.withColumnRenamed("id", "tender_type_id"), "tender_type_id", "_tender_ok",
                         catalogue=True), "tender_type_id", "left"))
-    is_late = F.coalesce(F.col("loaded_at") > F.col("date_time") + F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS)), F.lit(False))
+    late_after = F.make_dt_interval(F.lit(0), F.lit(LATE_AFTER_HOURS))
+    is_late = F.coalesce(F.col("loaded_at") > F.col("date_time") + late_after, F.lit(False))
     return rows.select(*fact.columns, is_late.alias("is_late"), "_site_ok", "_product_ok", "_tender_ok")
 
 

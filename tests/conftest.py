@@ -145,7 +145,8 @@ def assert_same_rows(actual_df, expected_pdf, key, tol=2e-4, columns=None):
         return d
 
     a, b = index(a_rows), index(b_rows)
-    assert set(a) == set(b), f"keys differ: only spark {list(set(a) - set(b))[:5]}, only oracle {list(set(b) - set(a))[:5]}"
+    only_spark, only_oracle = list(set(a) - set(b))[:5], list(set(b) - set(a))[:5]
+    assert set(a) == set(b), f"keys differ: only spark {only_spark}, only oracle {only_oracle}"
     bad = []
     for k, ra in a.items():
         rb = b[k]

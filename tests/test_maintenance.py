@@ -125,7 +125,8 @@ def test_holiday_observance(spark):
                                      (3, dt.date(2026, 4, 25), True, False, True)],
                                     "employee_week_id long, holiday_date date, is_entitled_by_system boolean, "
                                     "is_entitled_by_override boolean, is_observed boolean")
-    hol = spark.createDataFrame([(2, "Anzac Day", dt.date(2026, 4, 25), None), (5, "Anzac Day", dt.date(2026, 4, 27), 2)],
+    hol = spark.createDataFrame([(2, "Anzac Day", dt.date(2026, 4, 25), None),
+                                 (5, "Anzac Day", dt.date(2026, 4, 27), 2)],
                                 "id long, name string, date date, mondayised_from_id long")
     out = m.holiday_observance(weeks, reviews, hol, users, [50], "2026-04-26")
     assert _rows(out, "employee_week_id", "holiday_type", "is_observed") == [(1, "Original", False),
@@ -138,7 +139,8 @@ def test_seed_missing_mappings_and_coverage(spark):
     reports = spark.createDataFrame([("Cash Sheet", True, "Cash"), ("Labour", True, "People "),
                                      ("Old", False, "Cash"), ("Waste", True, "Stock")],
                                     "report_id string, is_active boolean, module string")
-    assigned = spark.createDataFrame([(1, "Waste", 30, 129)], "id long, report_id string, module_id long, concept_id long")
+    assigned = spark.createDataFrame([(1, "Waste", 30, 129)],
+                                     "id long, report_id string, module_id long, concept_id long")
     names = spark.createDataFrame([("Cash", 10), ("People", 20)], "module_name string, module_id long")
     out = m.seed_missing_mappings(reports, assigned, names)
     assert _rows(out, "report_id", "module_id") == [("Cash Sheet", 10), ("Labour", 20), ("Waste", 30)]
