@@ -3,7 +3,9 @@
 The fact mixes terminal rows, pod and site rollups, product, tender and operation
 rows in one table; a grain leaves the other dimension columns NULL. Summing the wrong
 slice double counts, so every report picks one of these predicates. All of them test
-stored columns only, so Catalyst pushes them into the Parquet scan.
+stored columns only, so Catalyst pushes them into the Parquet scan. The sales reports
+use their usual slice by default and take another as ``predicate`` (for example the
+terminal slice for the hourly grid, to compare reports on one slice).
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@ hourly grids, the daily pod grid and the list of active pods."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import config
@@ -34,7 +34,8 @@ def _with_site_names(levels: DataFrame, site: DataFrame) -> DataFrame:
         "site_name", F.when(F.col("level") >= 2, F.lit("Grand Totals")).otherwise(F.col("_name")))
 
 
-def sales_by_pod(fact: DataFrame, site: DataFrame, view: str = "D", scope: Scope = ALL) -> DataFrame:
+def sales_by_pod(fact: DataFrame, site: DataFrame, view: str = "D", scope: Scope = ALL,
+                 predicate: Column | None = None) -> DataFrame:
     """Year-over-year sales per site, day and pod, with site-day, pod and grand totals.
 
     Terminal slice, re-sent ids counted once. ``view`` is D (net dollars), G (guests,
@@ -44,7 +45,7 @@ def sales_by_pod(fact: DataFrame, site: DataFrame, view: str = "D", scope: Scope
     rows; growth compares with 364 days earlier.
     """
     view = check_view(view)
-    daily = _daily(fact, slices.terminal(), F.col("pod"), "pod", scope)
+    daily = _daily(fact, slices.terminal() if predicate is None else predicate, F.col("pod"), "pod", scope)
     aligned = align_prior_year(daily, ["site_id", "calendar_date", "pod"], report_bounds(daily, scope))
     out = shares_and_growth(four_levels(aligned, "pod"), view, "pod", "Total")
     out = _with_site_names(out, site).withColumn(
@@ -70,7 +71,8 @@ def _day_part_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(label, w) for _, _, label, w in config.DAY_PARTS], "day_part string, weight int")
 
 
-def sales_by_daypart(fact: DataFrame, site: DataFrame, view: str = "D", scope: Scope = ALL) -> DataFrame:
+def sales_by_daypart(fact: DataFrame, site: DataFrame, view: str = "D", scope: Scope = ALL,
+                     predicate: Column | None = None) -> DataFrame:
     """Year-over-year sales per site, day and local day part, always four parts per site-day.
 
     As :func:`sales_by_pod` with the local day part (hour of the timestamp in the
@@ -79,7 +81,7 @@ def sales_by_daypart(fact: DataFrame, site: DataFrame, view: str = "D", scope: S
     """
     view = check_view(view)
     part = day_part_of(F.hour(local_time("date_time")))
-    daily = _daily(fact, slices.terminal(), part, "day_part", scope)
+    daily = _daily(fact, slices.terminal() if predicate is None else predicate, part, "day_part", scope)
     keys = ["site_id", "calendar_date", "day_part"]
     aligned = align_prior_year(daily, keys, report_bounds(daily, scope))
     parts = _day_part_table(fact.sparkSession)
