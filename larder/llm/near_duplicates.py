@@ -5,9 +5,9 @@ so half as many hashes give the same number of signature values. Bands of these
 values lead to candidate pairs, which are confirmed on the full shingle sets.
 
 Texts with equal sets are one class and are compared once. Within a bucket, members
-are first compared with one pivot; only members that end up in different components
-are then compared with each other, so a large group of near copies costs one
-comparison for each copy, not one for each pair.
+are first compared with one pivot, which connects most of a large group of near
+copies. Where a bucket still holds several components, its members are compared across
+these, in blocks of bounded size that give back only the links they confirm.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from larder.llm.graph import components
 from larder.llm.tables import corpus_table, rows_of, stored
-from larder.llm.text import mix, shingles, slices, words
+from larder.llm.text import mix, shingles, slices, whole_groups, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent of the union that two sets must share
 PERMUTATIONS = 64
 BAND_VALUES = 4
+BLOCK_MEMBERS = 512
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 32, (PERMUTATIONS, 1), np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, (PERMUTATIONS, 1), np.uint32)
@@ -86,6 +87,37 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def links_across(sets: list[np.ndarray], component: np.ndarray) -> list[tuple[int, int]]:
+    """Links between members of different components, at most one for each member and component.
+
+    Every such link has an end outside the largest component, so only those members look for links."""
+    labels, size = np.unique(component, return_counts=True)
+    lengths = np.array([len(s) for s in sets])
+    starts = np.cumsum(lengths) - lengths
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    own, found = np.zeros(len(values), np.int64), []
+    for i in np.flatnonzero(component != labels[size.argmax()]).tolist():
+        mine = place[starts[i] : starts[i] + lengths[i]]
+        own[mine] = 1
+        shared = np.add.reduceat(own[place], starts)
+        own[mine] = 0
+        near = np.flatnonzero((100 * shared >= SIMILARITY * (lengths + lengths[i] - shared)) & (component != component[i]))
+        found += [(i, int(near[k])) for k in np.unique(component[near], return_index=True)[1]]
+    return found
+
+
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in whole_groups(batches, "block"):
+        block, ids, component = (table.column(c).to_numpy() for c in ("block", "id", "component"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
+        cuts = np.flatnonzero(block[1:] != block[:-1]) + 1
+        links = []
+        for a, b in zip([0, *cuts], [*cuts, len(block)]):
+            links += [(ids[a + i], ids[a + j]) for i, j in links_across(sets[a:b], component[a:b])]
+        left, right = zip(*links) if links else ([], [])
+        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
@@ -105,9 +137,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = stored(texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     filled = signed.filter("n_shingles > 0 and doc_id is not null")
     classes = stored(filled.groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")), "classes")
+        F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "classes")
 
-    spread = classes.select("id", "size", F.explode("bands").alias("bucket"))
+    spread = classes.select("id", F.explode("bands").alias("bucket"))
     buckets = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("pivot")).filter("members > 1")
     members = stored(spread.join(stored(buckets.select("bucket", "pivot"), "buckets"), "bucket"), "members")
     ids = stored(members.select("id").distinct(), "candidates")
@@ -118,18 +150,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nearest = shared.groupBy("id").agg(F.max_by("pivot", F.struct("n", -F.col("pivot"))).alias("pivot"))
     links = confirmed(nearest.select(F.col("id").alias("a"), F.col("pivot").alias("b")), sets)
 
-    # Then members of one bucket that are not connected yet, but for those within its largest component.
+    # Then the members of different components that share a bucket.
     joined = members.join(components(links).withColumnRenamed("node", "id"), "id", "left")
-    joined = stored(joined.select("bucket", "id", "size", F.coalesce("component", "id").alias("component")), "connected")
-    parts = joined.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    open_buckets = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
-    open_buckets = stored(open_buckets.filter("parts > 1").select("bucket", "main"), "open-buckets")
-    inside = stored(joined.join(open_buckets, "bucket"), "open-members")
-    outside = inside.filter("component != main").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")])
-    close = F.lit(100) * F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
-    rest = inside.join(outside, "bucket").filter((F.col("component") != F.col("other_component")) & close)
-    rest = rest.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
-    links = links.unionByName(confirmed(rest, sets))
+    joined = stored(joined.select("bucket", "id", F.coalesce("component", "id").alias("component")), "connected")
+    sizes = joined.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    sizes = stored(sizes.filter("low != high").select("bucket", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("parts")), "open-buckets")
+    # A large bucket is cut into parts; each pair of parts is one block.
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    blocks = joined.join(sizes, "bucket").select("*", part.alias("part"), other.alias("other"))
+    blocks = blocks.select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "id", "component")
+    blocks = blocks.join(sets, "id").repartition("block").sortWithinPartitions("block", "id")
+    links = links.unionByName(stored(blocks.select("block", "id", "component", "shingles").mapInArrow(_across, "a long, b long"), "similar"))
 
     found = components(links).withColumnRenamed("node", "id")
     labelled = stored(classes.select("set_key", "id").join(found, "id", "left").select("set_key", F.coalesce("component", "id").alias("component")), "labelled")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.tables import corpus_table, rows_of, stored
-from larder.llm.text import shingles, slices, words
+from larder.llm.text import shingles, slices, whole_groups, words
 
 SEED_WORDS = 5
 WINDOW = 10
@@ -84,24 +84,8 @@ def chains(place: list[int], source: list[int]) -> list[list[int]]:
     return found
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no document's rows are in two of them."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        doc = batch.column("doc_id").to_numpy()
-        cut = int(np.searchsorted(doc, doc[-1]))
-        if cut or (held and held[-1].column("doc_id")[0].as_py() != doc[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_documents(batches):
+    for table in whole_groups(batches, "doc_id"):
         doc, other, place, source = (table.column(c).to_numpy() for c in ("doc_id", "source_id", "place", "source_place"))
         cuts = np.flatnonzero((doc[1:] != doc[:-1]) | (other[1:] != other[:-1])) + 1
         rows = []
