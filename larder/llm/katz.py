@@ -6,7 +6,8 @@ counts, and what the discounts free goes to unseen pairs through backoff weights
 make every distribution sum to 1.
 
 Counts of frequent words and pairs are few and go to every task. Tokens that need any
-other count are sent, packed by bucket, to the part of the count table that has it.
+other count are sent, packed by bucket, to the part of the count table that has it,
+and the sums come back packed by where they were asked.
 """
 
 from __future__ import annotations
@@ -241,9 +242,9 @@ def _questions(shared, buckets: int):
                 one, which = np.unique(key[order[i:j]], return_inverse=True)
                 own, size = np.unique(doc[order[i:j]], return_counts=True)
                 by_doc = np.argsort(doc[order[i:j]], kind="stable")
-                rows.append((b, _packed(one), _packed(which[by_doc].astype(np.uint32)), _packed(own), _packed(size.astype(np.uint32))))
-        types = (pa.int32(), *[pa.binary()] * 4)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "keys", "which", "docs", "sizes"])
+                rows.append((b, int(doc[0]), _packed(one), _packed(which[by_doc].astype(np.uint32)), _packed(own), _packed(size.astype(np.uint32))))
+        types = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "origin", "keys", "which", "docs", "sizes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, docs, size = shared.value, [], [], 0
@@ -274,13 +275,26 @@ def _answers(shared):
             kinds = {"keys": np.uint64, "which": np.uint32, "docs": np.int64, "sizes": np.uint32}
             key, which, doc, size = (_unpacked(questions.column(c)[row], k) for c, k in kinds.items())
             text = np.repeat(np.arange(len(doc)), size)
-            out.append((doc, np.zeros(len(doc), np.int64), *_sums(model, key[which], known.of(key)[0][which], text, len(doc))))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, k) for k in (int, int, int, float, float)]
-        return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+            sums = _sums(model, key[which], known.of(key)[0][which], text, len(doc))
+            out.append((questions.column("origin")[row].as_py(), *map(_packed, (doc, *sums))))
+        types = (pa.int64(), *[pa.binary()] * 4)
+        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 5, types)], names=["origin", "docs", "known", "base", "score"])
 
     return run
 
 
+def _gathered(answers: pa.Table) -> pa.Table:
+    """One row for each document of an origin, from the answers of all buckets."""
+    doc, known, base, score = (
+        np.concatenate([_unpacked(v, kind) for v in answers.column(c)])
+        for c, kind in (("docs", np.int64), ("known", np.int64), ("base", np.float64), ("score", np.float64))
+    )
+    own, which = np.unique(doc, return_inverse=True)
+    sums = [np.bincount(which, c, len(own)) for c in (known, base, score)]
+    columns = [own, np.zeros(len(own), np.int64), sums[0].astype(np.int64), *sums[1:]]
+    return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
 def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -295,8 +309,10 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
     buckets = max(1, -(-counts.count() // BUCKET_COUNTS))
     # mix() of the key, as the questions are dealt, is not a Spark function: the table is dealt in a task.
     dealt = counts.mapInArrow(_dealt(buckets), "bucket int, key long, n long")
-    asked = texts.mapInArrow(_questions(shared, buckets), "bucket int, keys binary, which binary, docs binary, sizes binary")
-    answers = asked.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(_answers(shared), SUMS)
+    asked = texts.mapInArrow(_questions(shared, buckets), "bucket int, origin long, keys binary, which binary, docs binary, sizes binary")
+    answers = asked.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(
+        _answers(shared), "origin long, docs binary, known binary, base binary, score binary"
+    ).groupBy("origin").applyInArrow(_gathered, SUMS)
     every = texts.mapInArrow(_frequent_part(shared), SUMS).unionByName(answers)
     sums = every.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")

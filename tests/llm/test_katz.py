@@ -43,7 +43,7 @@ def test_every_context_sums_to_one(make_documents, monkeypatch):
 
 
 def test_base_scores_and_odd_texts(make_documents, odd_texts, monkeypatch):
-    monkeypatch.setattr(katz, "FREQUENT", 10)  # most counts then come from the table
+    monkeypatch.setattr(katz, "FREQUENT", 35)  # most counts then come from the table
     monkeypatch.setattr(katz, "CLASSES", 30)
     monkeypatch.setattr(katz, "BUCKET_COUNTS", 30)
     texts = odd_texts + sentences(600)
