@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from larder.functions import slices
-from larder.plans.common import ALL, Scope, conform, distinct_ids, ensure_checkpoint_dir
+from larder.plans.common import ALL, Scope, conform, distinct_ids, ensure_checkpoint_dir, floor_minutes
 from larder.plans.facts import business_date, product_slice
 from larder.sources.tables import Tables
 
@@ -25,8 +25,9 @@ def slot_sales(fact: DataFrame, site: DataFrame, menu_item: DataFrame) -> DataFr
     """Product sales per site, pod (as stored, NULL kept) and quarter-hour bucket
     (UTC as stored), with the business day and the sum of the site-hour over all pods."""
     rows = product_slice(fact, site, menu_item, ["date_time", "pod", "net_amount"])
+    rows = rows.withColumn("date_time", floor_minutes("date_time", 15))
     slots = rows.groupBy("site_id", "pod", "date_time").agg(F.sum("net_amount").alias("product_sales"))
-    hour = F.date_trunc("hour", F.col("date_time"))
+    hour = floor_minutes("date_time", 60)
     return slots.select(
         "*", hour.alias("hour_start"), business_date("date_time", DAY_START_HOUR).alias("business_date"),
         F.sum("product_sales").over(Window.partitionBy("site_id", hour)).alias("hour_sales"))
@@ -71,8 +72,9 @@ def quarter_hour_projection(fact: DataFrame, sales_forecast: DataFrame, menu_ite
 
 
 def run_quarter_hour_projection(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
-    t = Tables(spark, base, scope)
-    return quarter_hour_projection(t.sales_fact, t.sales_forecast, t.menu_item, t.site)
+    """Business days start at 04:00, so dates filter the result and not the stored dates."""
+    t = Tables(spark, base, Scope(scope.sites))
+    return scope.apply(quarter_hour_projection(t.sales_fact, t.sales_forecast, t.menu_item, t.site), date_col="business_date")
 
 
 FORECAST_ACCURACY_COLUMNS = (
@@ -86,7 +88,7 @@ def forecast_accuracy(sales_forecast: DataFrame, fact: DataFrame, menu_item: Dat
     sales of the same UTC hour (0 if none): hours, sums, absolute error and the
     absolute percentage error of the day (NULL when actual is 0)."""
     rows = product_slice(fact, site, menu_item, ["date_time", "net_amount"])
-    actual = rows.groupBy("site_id", F.date_trunc("hour", "date_time").alias("start_date_time")).agg(
+    actual = rows.groupBy("site_id", floor_minutes("date_time", 60).alias("start_date_time")).agg(
         F.sum("net_amount").alias("actual"))
     fc = sales_forecast.filter(F.col("projected_sales_excl_tax").isNotNull()).select(
         "site_id", "start_date_time", F.col("projected_sales_excl_tax").alias("forecast"))
@@ -101,8 +103,9 @@ def forecast_accuracy(sales_forecast: DataFrame, fact: DataFrame, menu_item: Dat
 
 
 def run_forecast_accuracy(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
-    t = Tables(spark, base, scope)
-    return forecast_accuracy(t.sales_forecast, t.sales_fact, t.menu_item, t.site)
+    """Forecasts and sales meet by UTC hour, so dates filter the result and not the stored local dates."""
+    t = Tables(spark, base, Scope(scope.sites))
+    return scope.apply(forecast_accuracy(t.sales_forecast, t.sales_fact, t.menu_item, t.site), date_col="forecast_date")
 
 
 # ---------------------------------------------------------------- hourly sales model
@@ -117,7 +120,7 @@ HOURLY_SALES_FORECAST_COLUMNS = (
 def hourly_site_sales(fact: DataFrame) -> DataFrame:
     """Label table: site rollup net per site and UTC hour, re-sent ids counted once."""
     rows = distinct_ids(fact.filter(slices.site_rollup()).select("id", "site_id", "date_time", "net_amount"))
-    return rows.groupBy("site_id", F.date_trunc("hour", "date_time").alias("hour_start")).agg(
+    return rows.groupBy("site_id", floor_minutes("date_time", 60).alias("hour_start")).agg(
         F.sum("net_amount").alias("sales"))
 
 

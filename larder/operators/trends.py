@@ -113,7 +113,8 @@ def run_distinct_products_monthly(spark: SparkSession, base: str, scope: Scope =
 
 
 def run_pod_mix_shift(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
-    return pod_mix_shift(Tables(spark, base, scope).sales_fact)
+    """Whole months are compared with those a year before, so dates filter the result only."""
+    return scope.apply(pod_mix_shift(Tables(spark, base, Scope(scope.sites)).sales_fact), date_col="month")
 
 
 def run_site_week_scorecard(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:

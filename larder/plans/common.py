@@ -38,12 +38,6 @@ class Scope:
 ALL = Scope()
 
 
-# Session setting: "true" when the sales fact being read already holds one row per id
-# (the table written by ``larder.sources.ingest.ingest_sales_fact``), so reports can
-# skip the shuffle that removes re-sent copies.
-UNIQUE_IDS_CONF = "larder.salesFact.uniqueIds"
-
-
 def distinct_ids(df: DataFrame, key: str = "id") -> DataFrame:
     """Drop re-sent copies of a row (copies share the id and every value).
 
@@ -53,13 +47,10 @@ def distinct_ids(df: DataFrame, key: str = "id") -> DataFrame:
     the id, whose ``first()`` buffers over strings and decimals force a sort
     aggregate -- and the id in the key spreads rows evenly, whatever the business
     keys. Apply it after the slice filter and column pruning so the shuffle carries
-    few bytes. When the session says the fact is already unique by id
-    (``UNIQUE_IDS_CONF``), nothing is done and the shuffle is saved.
+    few bytes.
     """
     if key not in df.columns:
         raise ValueError(f"distinct_ids needs the {key!r} column among {df.columns}")
-    if (df.sparkSession.conf.get(UNIQUE_IDS_CONF, "false") or "false").lower() == "true":
-        return df
     return df.distinct()
 
 
@@ -92,6 +83,14 @@ def each_day(lo: Column, hi: Column) -> Column:
     return F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")))
 
 
+def floor_minutes(c: str | Column, minutes: int) -> Column:
+    """A zone-less timestamp floored to a whole number of minutes within its hour.
+
+    Plain interval arithmetic: ``date_trunc`` would pass through the session's time zone."""
+    part = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(col(c)) % minutes, F.date_part(F.lit("SECONDS"), col(c)))
+    return col(c) - part
+
+
 def sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0))
 

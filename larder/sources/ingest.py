@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.plans.common import bounded, ensure_checkpoint_dir, fresh_dir
 from larder.plans.outputs import new_folder
-from larder.sources.tables import SCHEMAS_DDL, Tables
+from larder.sources.tables import SCHEMAS_DDL, Tables, check_schema
 
 
 def _flag(keys: DataFrame, key: str, name: str, catalogue: bool) -> DataFrame:
@@ -111,9 +111,7 @@ def ingest_sales_fact(fact: DataFrame, site: DataFrame, menu_item: DataFrame, te
     ``out_dir/sales_fact_quarantine``, inside a new run folder under ``out_dir``;
     return the clean table.
 
-    The clean table holds one row per id: reports reading it can set the session
-    setting ``larder.salesFact.uniqueIds`` to ``true`` and skip their de-duplication
-    shuffle, and date-scoped reports prune its partitions.
+    The clean table holds one row per id, and date-scoped reports prune its partitions.
     """
     run = new_folder(out_dir)
     checked = check_sales_fact(fact, site, menu_item, tender_type)
@@ -169,6 +167,8 @@ def ingest_cash_sessions(op_period: DataFrame, cash_drawer: DataFrame, drawer_te
 
 
 def run_ingest_cash_sessions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    for name in ("op_period", "cash_drawer", "drawer_tender", "tender_type"):
+        check_schema(spark, base, name)
     t = Tables(spark, base)
     return ingest_cash_sessions(t.op_period, t.cash_drawer, t.drawer_tender, t.tender_type,
                                 out_dir or fresh_dir(spark, "ingest_cash_sessions"))

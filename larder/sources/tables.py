@@ -1,8 +1,8 @@
 """Declared schemas of the back-office tables and a reader that enforces them.
 
 Every table is one Parquet dataset named after the table inside a base folder.
-Schemas are declared, never inferred, so a feed that drifts fails on read
-instead of silently changing a report.
+Schemas are declared, never inferred. Spark reads a missing column as NULL, so jobs
+that load a feed call ``check_schema`` first, which fails where the files have drifted.
 """
 
 from __future__ import annotations
@@ -120,6 +120,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS_DDL[name]).parquet(table_path(base, name))
 
 
+def check_schema(spark: SparkSession, base: str, name: str) -> None:
+    """Raise where the stored table lacks a declared column or has it with another type."""
+    stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(table_path(base, name)).schema}
+    wrong = [f"{f.name}: {stored.get(f.name, 'missing')}, declared {f.dataType.simpleString()}"
+             for f in schema_of(name) if stored.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{name} does not have its declared schema: {'; '.join(wrong)}")
+
+
 # The site and date columns a scope filters on, per table (None: not filtered that way).
 SCOPE_COLUMNS: dict[str, tuple[str | None, str | None]] = {
     "sales_fact": ("site_id", "calendar_date"),

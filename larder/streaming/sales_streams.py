@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import slices
-from larder.plans.common import conform, fresh_dir
+from larder.plans.common import conform, floor_minutes, fresh_dir
 from larder.sources.tables import SCHEMAS_DDL, table_path
 from larder.streaming.sink import latest, versioned_writer
 
@@ -60,12 +60,6 @@ def as_instant(ts: str) -> F.Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(ts)))
 
 
-def quarter_hour_floor(ts: str) -> F.Column:
-    """A timestamp floored to its quarter hour."""
-    return F.date_trunc("hour", F.col(ts)) + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.floor(F.minute(ts) / 15).cast("int") * 15)
-
-
 def _run(df: DataFrame, out: str, checkpoint: str, mode: str = "update") -> None:
     q = (df.writeStream.outputMode(mode).foreachBatch(versioned_writer(out))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -87,7 +81,7 @@ def quarter_hour_sales_stream(feed: DataFrame, late_days: int = 30) -> tuple[Dat
     too_late = F.col("loaded_at") > F.col("date_time") + lateness
     kept = (terminal.withWatermark("event_time", f"{late_days} days").filter(~too_late)
             .dropDuplicatesWithinWatermark(["id"]))
-    sums = kept.groupBy("site_id", "pod", quarter_hour_floor("date_time").alias("bucket_start"),
+    sums = kept.groupBy("site_id", "pod", floor_minutes("date_time", 15).alias("bucket_start"),
                         F.window("event_time", "15 minutes")).agg(
         F.sum("net_amount").alias("net_amount"), F.sum("transaction_count").cast("long").alias("transaction_count"),
         F.count("*").alias("row_count"),

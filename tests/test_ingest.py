@@ -88,21 +88,10 @@ def test_movement_header_keeps_foreign_sites(spark, odd):
     assert "lines" not in header.columns
 
 
-def test_reports_on_the_clean_table_skip_deduplication(spark, odd):
-    from larder.operators import sales
-    from larder.plans.common import UNIQUE_IDS_CONF
-    out = _out()
-    clean = ingest.run_ingest_sales_fact(spark, odd, out)
-    site = Tables(spark, odd).site
-    slow = sales.sales_by_pod(clean, site)
-    slow_aggs = slow._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [")
-    want = sorted(slow.collect(), key=repr)
-    spark.conf.set(UNIQUE_IDS_CONF, "true")
-    try:
-        fast = sales.sales_by_pod(spark.read.parquet(f"{_runs(out)[-1]}/sales_fact"), site)
-        plan = fast._jdf.queryExecution().optimizedPlan().toString()
-        got = sorted(fast.collect(), key=repr)
-    finally:
-        spark.conf.unset(UNIQUE_IDS_CONF)
-    assert got == want
-    assert plan.count("Aggregate [") < slow_aggs
+def test_cash_feed_with_a_renamed_column_fails(spark, odd, tmp_path):
+    for name in ("op_period", "cash_drawer", "drawer_tender", "tender_type"):
+        df = spark.read.parquet(f"{odd}/{name}.parquet")
+        df = df.withColumnRenamed("initial_gt", "first_gt") if name == "cash_drawer" else df
+        df.limit(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="initial_gt: missing"):
+        ingest.run_ingest_cash_sessions(spark, str(tmp_path), _out())
