@@ -30,7 +30,7 @@ DECAY = 1e-3
 # reaches it about once in ten million buckets.
 SIGNIFICANT = 28.0
 TRAINING_ROWS = 6_000
-TRAINING_BYTES = 20_000
+TRAINING_BYTES = 12_000
 THRESHOLD = 0.7
 # ASCII signs and white space only part words; letters, digits and all other bytes form them.
 _LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -114,43 +114,54 @@ def originals(texts: pa.Array) -> np.ndarray:
     return np.array(kept, np.int64)
 
 
-def significant(pairs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def significant(met: np.ndarray, bad: np.ndarray, rate: float) -> np.ndarray:
     """Which buckets split toxic from other texts beyond chance, by a likelihood-ratio test.
 
-    ``pairs`` are the distinct text * BUCKETS + bucket."""
-    bucket, rate = pairs % BUCKETS, toxic.mean()
-    met = np.bincount(bucket, minlength=BUCKETS)
-    bad = np.bincount(bucket, toxic[pairs // BUCKETS], BUCKETS)
+    ``met`` and ``bad`` count the texts and the toxic texts that have each bucket."""
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * (np.nan_to_num(bad * np.log(bad / (met * rate))) + np.nan_to_num((met - bad) * np.log((met - bad) / (met * (1 - rate)))))
     return ratio > SIGNIFICANT
 
 
+def bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A few texts at a time: the passage and bucket of every n-gram, and each passage's text."""
+    for at in range(0, len(texts), 100):
+        data, passage, owner = distinct_words(texts.slice(at, 100))
+        if len(data):
+            found = list(subwords(data, passage))
+            yield np.concatenate([i for _, i in found]), np.concatenate([b for b, _ in found]), owner + at
+
+
 def train(texts: pa.Array, toxic: np.ndarray) -> Model:
     """Fit embeddings and softmax by Adam on the mean log loss of all passages.
 
-    Only buckets whose share of toxic passages is beyond chance are trained; all others
-    keep a weight of 0, so the model does not learn rare words by heart."""
+    Only buckets whose share of toxic texts is beyond chance are trained; all others
+    keep a weight of 0, so the model does not learn rare words by heart. The texts are
+    read twice, so only the n-grams of these buckets are held in memory."""
     first = originals(texts)
-    texts, toxic = texts.take(pa.array(first)), toxic[first]
-    keys, owners, passages = [], [], 0
-    for at in range(0, len(texts), 200):
-        data, passage, owner = distinct_words(texts.slice(at, 200))
-        if len(data):
-            found = [i.astype(np.int64) * BUCKETS + bucket for bucket, i in subwords(data, passage)]
-            pair, times = np.unique(np.concatenate(found), return_counts=True)
-            keys.append((pair // BUCKETS + passages, (pair % BUCKETS).astype(np.int32), times.astype(np.int32)))
-            owners.append(owner + at)
-            passages += len(owner)
-    owner = np.concatenate([np.zeros(0, np.int64), *owners])
-    labels, toxic = toxic, toxic[owner]
-    rate = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 1e-3
-    if not 0 < toxic.sum() < len(toxic):
+    texts, labels = texts.take(pa.array(first)), toxic[first]
+    rate = (labels.sum() + 0.5) / (len(labels) + 1) if len(labels) else 1e-3
+    if not 0 < labels.sum() < len(labels):
+        return Model(np.zeros(BUCKETS), np.log(rate / (1 - rate)))
+    met, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for at, bucket, owner in bags(texts):
+        pair = np.unique(owner[at].astype(np.int64) * BUCKETS + bucket)
+        met += np.bincount(pair % BUCKETS, minlength=BUCKETS)
+        bad += np.bincount(pair % BUCKETS, labels[pair // BUCKETS], BUCKETS)
+    telling = significant(met, bad, rate)
+    kept, sizes, owners, n = [], [], [], 0
+    for at, bucket, owner in bags(texts):
+        sizes.append(np.bincount(at, minlength=len(owner)))
+        chosen = telling[bucket]
+        pair, times = np.unique(at[chosen].astype(np.int64) * BUCKETS + bucket[chosen], return_counts=True)
+        kept.append((pair // BUCKETS + n, pair % BUCKETS, times))
+        owners.append(owner)
+        n += len(owner)
+    if not n:
         return Model(np.zeros(BUCKETS), np.log(rate / (1 - rate)))
-    at, bucket, times = (np.concatenate(c) for c in zip(*keys))
-    n, size = len(toxic), np.bincount(at, times, len(toxic))
-    telling = significant(np.unique(owner[at].astype(np.int64) * BUCKETS + bucket), labels)
-    at, bucket, times = (c[telling[bucket]] for c in (at, bucket, times))
+    at, bucket, times = (np.concatenate(c) for c in zip(*kept))
+    size, toxic = np.concatenate(sizes), labels[np.concatenate(owners)]
+    rate = min(max(toxic.mean(), 1e-6), 1 - 1e-6)
     met = np.bincount(bucket, minlength=BUCKETS)
     # One unit is a bucket's usual share of a passage that has it.
     share = times / size[at]
@@ -187,7 +198,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, may_learn: Column) ->
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter(F.octet_length("text") <= TRAINING_BYTES)
     # Ids are picked first; only the chosen documents' texts reach the driver.
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    sample = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(TRAINING_ROWS).toArrow().combine_chunks()
+    sample = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     column = sample.column("text").combine_chunks() if sample.num_rows else pa.array([], pa.string())
     return train(column, sample.column("toxic").to_numpy().astype(float))
 
