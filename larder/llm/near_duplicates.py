@@ -88,9 +88,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def links_across(sets: list[np.ndarray], component: np.ndarray) -> list[tuple[int, int]]:
-    """Links between members of different components, at most one for each member and component.
+    """Links that connect all members of different components that are similar enough.
 
-    Every such link has an end outside the largest component, so only those members look for links."""
+    Every such link has an end outside the largest component, so only those members look
+    for links. Components merge as they are linked: no more links than components come back."""
+    component = component.copy()
     labels, size = np.unique(component, return_counts=True)
     lengths = np.array([len(s) for s in sets])
     starts = np.cumsum(lengths) - lengths
@@ -102,7 +104,9 @@ def links_across(sets: list[np.ndarray], component: np.ndarray) -> list[tuple[in
         shared = np.add.reduceat(own[place], starts)
         own[mine] = 0
         near = np.flatnonzero((100 * shared >= SIMILARITY * (lengths + lengths[i] - shared)) & (component != component[i]))
-        found += [(i, int(near[k])) for k in np.unique(component[near], return_index=True)[1]]
+        others, first = np.unique(component[near], return_index=True)
+        found += [(i, int(near[k])) for k in first]
+        component[np.isin(component, others)] = component[i]
     return found
 
 
