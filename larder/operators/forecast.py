@@ -169,7 +169,7 @@ def hourly_sales_forecast_model(fact: DataFrame, holdout_days: int = HOLDOUT_DAY
         "profile", F.coalesce(F.col("profile"), F.lit(0.0)))
     features = [f"lag_{w}w" for w in LAG_WEEKS] + ["profile"]
     # Fitting and scoring both read the feature table: checkpoint it (one row per
-    # site-hour, far smaller than the fact) so the fact is scanned once and lineage
+    # site-hour, far smaller than the fact) so the fact is not read again and lineage
     # stops there.
     ensure_checkpoint_dir(fact.sparkSession)
     rows = rows.withColumn("label", F.col("sales").cast("double")).checkpoint(eager=True)
