@@ -26,6 +26,7 @@ from larder.llm.text import slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS = 400_000
+SHORT_PART = 48  # symbols up to which searching a plain list beats a heap
 _SPACED_WORDS = re.compile(r" *[^ ]+| +\Z")
 
 
@@ -43,17 +44,37 @@ class PieceCodec:
         self.rank = {piece: rank[lib.get_score(i)] for piece, i in self.ids.items()}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         # Signs that no piece has right after a letter: a word falls apart before them.
+        # It also does on either side of a line break, where no longer piece has one.
         joined = {b for piece in self.ids for a, b in zip(piece, piece[1:]) if a.isalpha()}
         signs = "".join(re.escape(c) for c in string.punctuation if c not in joined)
-        self.break_up = re.compile(rf"(?<=[^\W\d_])(?=[{signs}])" if signs else r"(?!)").split
+        breaks = [rf"(?<=[^\W\d_])(?=[{signs}])"] if signs else []
+        if not any("\n" in piece and len(piece) > 1 for piece in self.ids):
+            breaks.append(r"(?<=\n)|(?=\n)")
+        self.break_up = re.compile("|".join(breaks) or r"(?!)").split
         self.parts: dict[str, list[int]] = {}
         self.words: dict[str, bytes] = {}
 
-    def merge(self, word: str) -> list[int]:
-        """The ids of one part of a word.
-
-        An agenda entry is a pair's rank and its place in one integer. It is out of
-        date when the symbols at that place no longer form a piece of that rank."""
+    def merge_short(self, word: str) -> list[str]:
+        """The pieces of a short part: the agenda is a list of the ranks of all adjacent pairs."""
+        get, none = self.rank.get, len(self.rank)
+        symbols = list(word)
+        agenda = [get(a + b, none) for a, b in zip(word, word[1:])]
+        while agenda and (best := min(agenda)) < none:
+            i = agenda.index(best)
+            piece = symbols[i] + symbols[i + 1]
+            symbols[i : i + 2] = [piece]
+            del agenda[i]
+            if i:
+                agenda[i - 1] = get(symbols[i - 1] + piece, none)
+            if i < len(agenda):
+                agenda[i] = get(piece + symbols[i + 1], none)
+        return symbols
+
+    def merge_long(self, word: str) -> list[str]:
+        """The pieces of a long part, with the agenda in a heap.
+
+        An entry is a pair's rank and its place in one integer. It is out of date when
+        the symbols at that place no longer form a piece of that rank."""
         symbols: list[str] = list(word)
         rank, n = self.rank, len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -72,13 +93,16 @@ class PieceCodec:
                     heappush(agenda, r * n + i)
             if (h := before[i]) >= 0 and (r := rank.get(symbols[h] + piece)) is not None:
                 heappush(agenda, r * n + h)
+        return [s for s in symbols if s]
+
+    def merge(self, word: str) -> list[int]:
+        """The ids of one part of a word."""
         out: list[int] = []
-        for s in symbols:
-            if s:
-                if (found := self.ids.get(s)) is not None:
-                    out.append(found)
-                else:
-                    out += [self.bytes[b] for b in s.encode()]
+        for s in self.merge_short(word) if len(word) <= SHORT_PART else self.merge_long(word):
+            if (found := self.ids.get(s)) is not None:
+                out.append(found)
+            else:
+                out += [self.bytes[b] for b in s.encode()]
         return out
 
     def encode_word(self, word: str) -> list[int]:
