@@ -130,14 +130,9 @@ def weekly_lags(sales: DataFrame) -> DataFrame:
     Every label row is emitted once per lag, shifted forward, and one pivoting
     aggregation lines them up: one shuffle instead of a join per lag.
     """
-    shifted = [sales.select("site_id", "hour_start", F.col("sales").alias("y"), F.lit(0).alias("lag"))]
-    for w in LAG_WEEKS:
-        shifted.append(sales.select(
-            "site_id", (F.col("hour_start") + F.make_dt_interval(F.lit(7 * w))).alias("hour_start"),
-            F.col("sales").alias("y"), F.lit(w).alias("lag")))
-    stacked = shifted[0]
-    for s in shifted[1:]:
-        stacked = stacked.unionByName(s)
+    lag = F.explode(F.array(*[F.lit(w) for w in (0, *LAG_WEEKS)])).alias("lag")
+    stacked = sales.select("site_id", "hour_start", F.col("sales").alias("y"), lag).withColumn(
+        "hour_start", F.col("hour_start") + F.make_dt_interval(F.col("lag") * 7))
     aggs = [F.sum(F.when(F.col("lag") == 0, F.col("y"))).alias("sales"),
             F.count_if(F.col("lag") == 0).alias("_has_label")]
     aggs += [F.coalesce(F.sum(F.when(F.col("lag") == w, F.col("y"))), F.lit(0)).cast("double").alias(f"lag_{w}w")
@@ -158,7 +153,10 @@ def hourly_sales_forecast_model(fact: DataFrame, holdout_days: int = HOLDOUT_DAY
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    sales = hourly_site_sales(fact)
+    # All later steps read this small table (one row per site-hour), so the fact is
+    # read once and lineage stops here.
+    ensure_checkpoint_dir(fact.sparkSession)
+    sales = hourly_site_sales(fact).checkpoint(eager=True)
     rows = weekly_lags(sales).withColumn("_day", F.to_date("hour_start"))
     bounds = rows.groupBy("site_id").agg(F.min("_day").alias("_first"))
     last_day = rows.agg(F.max("_day")).scalar()
@@ -168,11 +166,7 @@ def hourly_sales_forecast_model(fact: DataFrame, holdout_days: int = HOLDOUT_DAY
     rows = rows.select("*", *slot).join(profile, ["site_id", "_dow", "_hour"], "left").withColumn(
         "profile", F.coalesce(F.col("profile"), F.lit(0.0)))
     features = [f"lag_{w}w" for w in LAG_WEEKS] + ["profile"]
-    # Fitting and scoring both read the feature table: checkpoint it (one row per
-    # site-hour, far smaller than the fact) so the fact is not read again and lineage
-    # stops there.
-    ensure_checkpoint_dir(fact.sparkSession)
-    rows = rows.withColumn("label", F.col("sales").cast("double")).checkpoint(eager=True)
+    rows = rows.withColumn("label", F.col("sales").cast("double"))
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
     train = assembled.filter(F.col("_train") & (F.col("_day") >= F.date_add("_first", 7 * max(LAG_WEEKS))))
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, loss="squaredError").fit(train)
@@ -184,3 +178,36 @@ def hourly_sales_forecast_model(fact: DataFrame, holdout_days: int = HOLDOUT_DAY
 
 def run_hourly_sales_forecast_model(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
     return hourly_sales_forecast_model(Tables(spark, base, scope).sales_fact)
+
+
+# ---------------------------------------------------------------- ingredient demand
+
+DEMAND_DAYS = 7
+DEMAND_WEEKS = 8
+INGREDIENT_DEMAND_FORECAST_COLUMNS = (
+    "site_id long, item_id long, business_date date, predicted_portions double, actual_portions decimal(38,4)"
+)
+
+
+def ingredient_demand_forecast(balance: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
+    """Predict each site's use of each ingredient over the last ``days`` days from the days before.
+
+    The prediction is the median use on that weekday over the last ``DEMAND_WEEKS`` weeks,
+    which one odd day does not move; without such a day it is the item's median day at the
+    site, and 0 without any history."""
+    keys = ["site_id", "item_id"]
+    used = balance.groupBy(*keys, "business_date").agg(F.sum("theo_consumed_qty").alias("portions"))
+    used = used.withColumn("weekday", F.dayofweek("business_date"))
+    cut = F.date_sub(balance.agg(F.max("business_date")).scalar(), days)
+    known = used.filter((F.col("business_date") <= cut) & (F.col("business_date") > F.date_sub(cut, 7 * DEMAND_WEEKS)))
+    middle = F.median(F.col("portions").cast("double"))
+    weekday = known.groupBy(*keys, "weekday").agg(middle.alias("on_weekday"))
+    any_day = known.groupBy(*keys).agg(middle.alias("on_any_day"))
+    out = used.filter(F.col("business_date") > cut).join(weekday, [*keys, "weekday"], "left").join(any_day, keys, "left")
+    predicted = F.coalesce("on_weekday", "on_any_day", F.lit(0.0))
+    return conform(out.select(*keys, "business_date", predicted.alias("predicted_portions"),
+                              F.col("portions").alias("actual_portions")), INGREDIENT_DEMAND_FORECAST_COLUMNS)
+
+
+def run_ingredient_demand_forecast(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
+    return ingredient_demand_forecast(Tables(spark, base, scope).stock_balance)

@@ -14,12 +14,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import config
-from larder.functions.columns import transfer_tax_rate
+from larder.functions.columns import local_time, transfer_tax_rate
 from larder.operators.transfers import line_net_sum, transfers
+from larder.plans.common import conform, fresh_dir
+from larder.sources.tables import Tables
 
 # Roster week status that closes the pay week.
 PAY_WEEK_CLOSED = 5
@@ -79,31 +81,30 @@ def staff_directory(business_user: DataFrame, person: DataFrame, search: str | N
 def apply_transfer_decisions(movement: DataFrame, decisions: DataFrame, site: DataFrame) -> DataFrame:
     """Apply receiver decisions to pending transfers.
 
-    ``decisions``: movement_id, site_id (the deciding site), decision ('approve' or
-    'decline'), decided_by, decided_by_name, decided_at. Only the receiving site may
-    decide, only pending transfers change, and the earliest valid decision wins.
-    Approval sets the movement date (the approval day), approver, time and the header
-    amounts from the lines with the receiver's tax rate; it is final. Declining removes
-    the transfer with its lines. Other movements pass through unchanged.
+    ``decisions``: decision_id, movement_id, site_id (the deciding site), decision
+    ('approve' or 'decline' in any case, perhaps padded), decided_by, decided_by_name,
+    decided_at. Only the receiving site may decide, only pending transfers change, and
+    the earliest valid decision wins, on a tie the lowest id. Approval sets the movement
+    date (the local approval day), approver, time and the header amounts from the lines
+    with the receiver's tax rate; it is final. Declining removes the transfer with its
+    lines. Other movements, and transfers without a status, pass through unchanged.
     """
-    pending = transfers(movement).filter(~F.coalesce(F.col("is_approved"), F.lit(False))).select(
-        "movement_id", F.col("site_id").alias("_receiver"))
-    valid = decisions.join(pending, "movement_id", "inner").filter(
-        (F.col("site_id") == F.col("_receiver")) & F.lower("decision").isin("approve", "decline"))
-    first = valid.groupBy("movement_id").agg(F.min_by(
-        F.struct(F.lower("decision").alias("decision"), "decided_by", "decided_by_name", "decided_at"),
-        "decided_at").alias("d"))
+    pending = transfers(movement).filter(~F.col("is_approved")).select("movement_id", "site_id")
+    valid = decisions.withColumn("decision", F.lower(F.trim("decision"))).filter(
+        F.col("decision").isin("approve", "decline")).join(pending, ["movement_id", "site_id"], "left_semi")
+    first = valid.groupBy("movement_id").agg(F.min(
+        F.struct("decided_at", "decision_id", "decision", "decided_by", "decided_by_name")).alias("d"))
     rate = site.select("site_id", transfer_tax_rate("country_code").alias("_rate"))
     m = movement.join(first, "movement_id", "left").join(rate, "site_id", "left")
     approve = F.col("d.decision") == "approve"
     net = line_net_sum()
-    tax = net * F.coalesce(F.col("_rate"), transfer_tax_rate(F.lit(None).cast("string")))
+    tax = F.round(net * F.coalesce(F.col("_rate"), transfer_tax_rate(F.lit(None).cast("string"))), 4)
     changes = {
         "is_approved": F.when(approve, F.lit(True)).otherwise(F.col("is_approved")),
         "approved_by": F.when(approve, F.col("d.decided_by")).otherwise(F.col("approved_by")),
         "approved_by_name": F.when(approve, F.col("d.decided_by_name")).otherwise(F.col("approved_by_name")),
         "approved_at": F.when(approve, F.col("d.decided_at")).otherwise(F.col("approved_at")),
-        "movement_date": F.when(approve, F.to_date("d.decided_at")).otherwise(F.col("movement_date")),
+        "movement_date": F.when(approve, F.to_date(local_time("d.decided_at"))).otherwise(F.col("movement_date")),
         "net_amount": F.when(approve, net).otherwise(F.col("net_amount")),
         "tax_amount": F.when(approve, tax).otherwise(F.col("tax_amount")),
         "gross_amount": F.when(approve, net + tax).otherwise(F.col("gross_amount")),
@@ -113,6 +114,27 @@ def apply_transfer_decisions(movement: DataFrame, decisions: DataFrame, site: Da
                          for c in movement.columns])
 
 
+TRANSFER_DECISIONS_APPLY_COLUMNS = (
+    "movement_id long, site_id long, from_site_id long, movement_date date, is_approved boolean, approved_by long, "
+    "approved_by_name string, approved_at timestamp_ntz, net_amount decimal(38,4), tax_amount decimal(38,4), "
+    "gross_amount decimal(38,4)"
+)
+
+
+def transfer_decisions_apply(movement: DataFrame, decisions: DataFrame, site: DataFrame, path: str) -> DataFrame:
+    """Settle pending transfers by their receivers' decisions and write the transfers that remain.
+
+    The table in the new folder ``path`` holds them with their lines; the headers are returned."""
+    settled = apply_transfer_decisions(transfers(movement), decisions, site)
+    settled.write.parquet(path)
+    return conform(movement.sparkSession.read.schema(settled.schema).parquet(path), TRANSFER_DECISIONS_APPLY_COLUMNS)
+
+
+def run_transfer_decisions_apply(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return transfer_decisions_apply(t.stock_movement, t.transfer_decision, t.site, path or fresh_dir(spark, "transfers"))
+
+
 def apply_favourite_toggles(favourites: DataFrame, toggles: DataFrame,
                             keys: Sequence[str] = ("report_id", "person_id")) -> DataFrame:
     """Each toggle of a (report, person) pair deletes it if present and adds it if

@@ -97,6 +97,31 @@ SCHEMAS_DDL: dict[str, str] = {
         "qty_cases: INT, qty_inners: INT, qty_loose: INT, qty_total: INT, "
         "unit_price: DECIMAL(18,5), net_amount: DECIMAL(18,4)>>"
     ),
+    "transfer_decision": (
+        "decision_id BIGINT, movement_id BIGINT, site_id BIGINT, decision STRING, decided_at TIMESTAMP_NTZ, "
+        "decided_by BIGINT, decided_by_name STRING"
+    ),
+    "public_holiday": (
+        "holiday_id BIGINT, name STRING, holiday_date DATE, country_code STRING, is_mondayisable BOOLEAN, "
+        "mondayised_from_id BIGINT"
+    ),
+    "roster_week": (
+        "roster_week_id BIGINT, site_id BIGINT, start_date DATE, end_date DATE, schedule_status_id BIGINT, "
+        "is_sandbox BOOLEAN, holidays ARRAY<STRUCT<week_review_id: BIGINT, holiday_id: BIGINT, "
+        "holiday_date: DATE, is_complete: BOOLEAN>>"
+    ),
+    "employee": (
+        "employee_id BIGINT, person_id BIGINT, name STRING, home_site_id BIGINT, is_active BOOLEAN, "
+        "is_manager BOOLEAN, started_on DATE, ended_on DATE, "
+        "holiday_reviews ARRAY<STRUCT<review_id: BIGINT, week_review_id: BIGINT, week_end_date: DATE, "
+        "holiday_date: DATE, is_entitled_by_system: BOOLEAN, is_entitled_by_override: BOOLEAN, is_observed: BOOLEAN>>, "
+        "leave_balances ARRAY<STRUCT<balance_id: BIGINT, leave_type_id: BIGINT, balance_date: DATE, "
+        "setup: DECIMAL(18,4), accrued: DECIMAL(18,4), taken: DECIMAL(18,4), adjustments: DECIMAL(18,4), "
+        "available: DECIMAL(18,4)>>, "
+        "leave_requests ARRAY<STRUCT<request_id: BIGINT, leave_type_id: BIGINT, start_date: DATE, end_date: DATE, "
+        "hours: DECIMAL(18,4)>>, "
+        "favourites ARRAY<STRUCT<favourite_id: BIGINT, report_id: BIGINT, person_id: BIGINT>>"
+    ),
 }
 
 TABLE_NAMES = tuple(SCHEMAS_DDL)
