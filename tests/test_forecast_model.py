@@ -24,3 +24,16 @@ def test_model_beats_same_hour_last_week(spark, request, base):
         F.avg(F.abs(F.col("predicted_sales") - F.col("actual_sales"))),
         F.avg(F.abs(F.col("naive") - F.col("actual_sales")).cast("double"))).first()
     assert model_mae <= naive_mae
+
+
+def test_ingredient_demand_beats_last_week(spark, sf001):
+    """The mean error is at most that of taking the same weekday's use a week earlier."""
+    balance = Tables(spark, sf001).stock_balance
+    before = balance.groupBy("site_id", "item_id", F.date_add("business_date", 7).alias("business_date")).agg(
+        F.sum("theo_consumed_qty").alias("last_week"))
+    rows = forecast.ingredient_demand_forecast(balance)
+    assert rows.filter("predicted_portions is null").isEmpty()
+    error, naive = rows.join(before, ["site_id", "item_id", "business_date"], "left").agg(
+        F.avg(F.abs(F.col("predicted_portions") - F.col("actual_portions"))),
+        F.avg(F.abs(F.coalesce("last_week", F.lit(0)) - F.col("actual_portions")))).first()
+    assert error <= naive

@@ -3,7 +3,8 @@ running that statement over the same Parquet tables, on regular and odd data."""
 
 import pytest
 
-from larder.operators import audit, cash, mix, reference_sql, stock, waste
+from larder.jobs import stock_build
+from larder.operators import audit, cash, maintenance, mix, reference_sql, staff, stock, waste
 
 CASES = [
     ("fact_duplicate_audit", audit.run_fact_duplicate_audit, ["site_id", "calendar_date"]),
@@ -42,6 +43,11 @@ CASES = [
     ("wasteable_item_costs", waste.run_wasteable_item_costs, ["site_id", "item_id", "shift_order"]),
     ("init_waste_counts", waste.run_init_waste_counts, ["stock_period_id", "item_id", "shift_order"]),
     ("waste_balance_sync", waste.run_waste_balance_sync, ["balance_id"]),
+    ("favourites_migration", staff.run_favourites_migration, ["favourite_id"]),
+    ("holiday_observance", staff.run_holiday_observance, ["review_id"]),
+    ("leave_release_detail", staff.run_leave_release_detail, ["request_id"]),
+    ("transfer_decisions_apply", maintenance.run_transfer_decisions_apply, ["movement_id"]),
+    ("menu_item_margin", mix.run_menu_item_margin, ["product_id", "month"]),
 ]
 
 
@@ -50,3 +56,11 @@ CASES = [
 def test_matches_reference_sql(spark, oracle, same_rows, request, base, name, run, key):
     path = request.getfixturevalue(base)
     same_rows(run(spark, path), oracle(path, reference_sql(name)), key)
+
+
+@pytest.mark.parametrize("base", ["sf001", "odd"])
+def test_stock_balance_build(spark, oracle, same_rows, request, base):
+    path = request.getfixturevalue(base)
+    built = stock_build.run_stock_balance_build(spark, path)
+    same_rows(built, oracle(path, reference_sql("stock_balance_build", "larder.jobs")), ["site_id", "business_date", "item_id"])
+    assert stock_build.run_stock_balance_build(spark, path).exceptAll(built).isEmpty()
