@@ -29,7 +29,7 @@ WITH RECURSIVE elems AS (
   SELECT m.site_id, movement_date AS business_date, item_id,
          CASE WHEN movement_type_id = 3 THEN coalesce(l.qty_total, 0) * ppu ELSE 0 END AS delivered,
          CASE WHEN movement_type_id = 2 THEN coalesce(l.qty_total, 0) * ppu ELSE 0 END AS transferred,
-         0 AS wasted, 0 AS consumed, CAST(NULL AS DECIMAL(18,4)) AS counted
+         CAST(0 AS DOUBLE) AS wasted, CAST(0 AS DOUBLE) AS consumed, CAST(NULL AS DECIMAL(18,4)) AS counted
   FROM moves m JOIN items i ON i.default_physical_id = m.l.physical_item_id
   UNION ALL
   SELECT from_site_id, movement_date, item_id, 0, -coalesce(l.qty_total, 0) * ppu, 0, 0, NULL
