@@ -17,12 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.tables import corpus_table, stored
-from larder.llm.text import mix, slices, words
+from larder.llm.text import mix, packed, slices, unpacked, words
 
 CLASSES = 30_000
 FREQUENT = 200_000
@@ -195,14 +194,6 @@ def fit_katz(texts: DataFrame) -> tuple[Model, DataFrame]:
     return model, unigrams.unionByName(pairs)
 
 
-def _packed(a: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(1).compress(a.tobytes())
-
-
-def _unpacked(value: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(value.as_buffer()), kind)
-
-
 def _sums(model: Model, key: np.ndarray, count: np.ndarray, text: np.ndarray, n: int) -> list[np.ndarray]:
     """Known words, base score and score of each of ``n`` texts over keys of words and pairs."""
     word = key >= WORD
@@ -231,7 +222,7 @@ def _frequent_part(shared):
 def _questions(shared, buckets: int):
     """Keys that are not frequent, packed by bucket with the documents that ask for them."""
 
-    def packed(keys, docs):
+    def by_bucket(keys, docs):
         key, doc = np.concatenate(keys), np.concatenate(docs)
         bucket = (mix(key) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
@@ -242,7 +233,7 @@ def _questions(shared, buckets: int):
                 one, which = np.unique(key[order[i:j]], return_inverse=True)
                 own, size = np.unique(doc[order[i:j]], return_counts=True)
                 by_doc = np.argsort(doc[order[i:j]], kind="stable")
-                rows.append((b, int(doc[0]), _packed(one), _packed(which[by_doc].astype(np.uint32)), _packed(own), _packed(size.astype(np.uint32))))
+                rows.append((b, int(doc[0]), packed(one), packed(which[by_doc].astype(np.uint32)), packed(own), packed(size.astype(np.uint32))))
         types = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "origin", "keys", "which", "docs", "sizes"])
 
@@ -258,10 +249,10 @@ def _questions(shared, buckets: int):
                 docs.append(doc[ask])
                 size += len(keys[-1])
             if size > HELD:
-                yield packed(keys, docs)
+                yield by_bucket(keys, docs)
                 keys, docs, size = [], [], 0
         if size:
-            yield packed(keys, docs)
+            yield by_bucket(keys, docs)
 
     return run
 
@@ -273,10 +264,10 @@ def _answers(shared):
         out = []
         for row in range(questions.num_rows):
             kinds = {"keys": np.uint64, "which": np.uint32, "docs": np.int64, "sizes": np.uint32}
-            key, which, doc, size = (_unpacked(questions.column(c)[row], k) for c, k in kinds.items())
+            key, which, doc, size = (unpacked(questions.column(c)[row], k) for c, k in kinds.items())
             text = np.repeat(np.arange(len(doc)), size)
             sums = _sums(model, key[which], known.of(key)[0][which], text, len(doc))
-            out.append((questions.column("origin")[row].as_py(), *map(_packed, (doc, *sums))))
+            out.append((questions.column("origin")[row].as_py(), *map(packed, (doc, *sums))))
         types = (pa.int64(), *[pa.binary()] * 4)
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 5, types)], names=["origin", "docs", "known", "base", "score"])
 
@@ -286,7 +277,7 @@ def _answers(shared):
 def _gathered(answers: pa.Table) -> pa.Table:
     """One row for each document of an origin, from the answers of all buckets."""
     doc, known, base, score = (
-        np.concatenate([_unpacked(v, kind) for v in answers.column(c)])
+        np.concatenate([unpacked(v, kind) for v in answers.column(c)])
         for c, kind in (("docs", np.int64), ("known", np.int64), ("base", np.float64), ("score", np.float64))
     )
     own, which = np.unique(doc, return_inverse=True)

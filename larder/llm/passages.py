@@ -1,10 +1,14 @@
 """Passages that repeat across documents, found even where a few words differ.
 
-Seeds are word 5-grams that are smallest within a window, so any shared stretch of
-``WINDOW + 4`` words has one. Every seed points to its first occurrence in the corpus;
-a seed in thousands of documents thus gives one match each, not one for each pair.
-Matches with the same document are chained in order, at a cost for gaps, and the
-words along each chain are aligned.
+Every word 5-gram is a seed. A seed that few documents have is matched with each
+earlier one of them; a seed of many documents with the first, so that its matches grow
+with its documents, not with their square. Where a document has nothing but such common
+seeds for a whole passage, its runs of ``LEAST_WORDS`` words are matched as well, each
+with the first document that has it: an exact passage is thus never lost to another
+document that has parts of it.
+
+Matches with the same document are chained in order, at a cost for gaps. The words
+around each chain show whether it can be a passage, and those that can are aligned.
 """
 
 from __future__ import annotations
@@ -15,38 +19,103 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.tables import corpus_table, rows_of, stored
-from larder.llm.text import shingles, slices, whole_groups, words
+from larder.llm.text import packed, shingles, slices, unpacked, whole_groups, words
 
 SEED_WORDS = 5
-WINDOW = 10
 LEAST_WORDS = 50
 IDENTITY = 0.75
 GAP_COST = 0.02  # for each word skipped in either document; a seed is worth 1
+FEW = 8  # documents that are all matched with each other over a seed they share
+HELD = 2_000_000  # seeds that a task gathers before it sends them on
+BUCKET_BYTES = 8 << 20  # of text, whose seeds are matched at once
+CHAINS = "doc_id long, source_id long, places binary, source_places binary, first int, last int, source_first int, source_last int"
+MATCHES = "doc_id long, source_id long, place int, source_place int"
 SPANS = "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, identity double"
 
 
-def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the 5-grams that are smallest in a window of ``WINDOW``."""
-    if len(hashes) < SEED_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    runs = shingles(hashes, SEED_WORDS)
-    width = min(WINDOW, len(runs))
-    lowest = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1)
-    at = np.unique(lowest + np.arange(len(lowest)))
-    return at, runs[at]
+def _seeds(buckets: int):
+    """All seeds of many documents, packed by bucket."""
 
+    def by_bucket(seed, doc, place):
+        seed, doc, place = map(np.concatenate, (seed, doc, place))
+        bucket = (seed % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        # Half a hash tells the seeds of a bucket apart; the alignment drops the odd false match.
+        columns = [c[order] for c in ((seed >> np.uint64(32)).astype("<u4"), doc, place)]
+        used = np.flatnonzero(np.diff(cuts))
+        blobs = [pa.array([packed(c[cuts[b] : cuts[b + 1]]) for b in used], pa.binary()) for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *blobs], ["bucket", "seeds", "docs", "places"])
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in slices(batches, "text"):
+            found = words(part.column("text"))
+            if len(found.hashes) < SEED_WORDS:
+                continue
+            runs = shingles(found.hashes, SEED_WORDS)
+            text = np.repeat(np.arange(part.num_rows), np.diff(found.first))
+            at = np.flatnonzero(text[: len(runs)] == text[SEED_WORDS - 1 :])
+            held.append((runs[at], part.column("doc_id").to_numpy()[text[at]], (at - found.first[text[at]]).astype("<i4")))
+            size += len(at)
+            if size > HELD:
+                yield by_bucket(*zip(*held))
+                held, size = [], 0
+        if size:
+            yield by_bucket(*zip(*held))
+
+    return run
+
+
+def match_seeds(seed: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    """Columns doc_id, source_id, place and source_place of the matches.
+
+    Every place of a seed that more than ``FEW`` documents have is also given once with
+    the source place -1."""
+    order = np.argsort(seed)
+    same = seed[order][1:] == seed[order][:-1]
+    order = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+    order = order[np.lexsort((place[order], doc[order], seed[order]))]
+    seed, doc, place = seed[order], doc[order], place[order]
+    if not len(seed):
+        return [doc, doc, place, place]
+    new_seed = np.insert(seed[1:] != seed[:-1], 0, True)
+    new_doc = new_seed | np.insert(doc[1:] != doc[:-1], 0, True)
+    first = np.flatnonzero(new_doc)  # each document's first place of a seed
+    own = np.cumsum(new_doc) - 1
+    group = np.cumsum(new_seed) - 1
+    start = own[new_seed]  # each seed's first document, as an index of ``first``
+    rank, many = own - start[group], np.diff(np.append(start, len(first)))[group] > FEW
+    # Where one word follows itself again and again, its first seed stands for all.
+    fresh = new_doc | np.insert(place[1:] != place[:-1] + 1, 0, True)
+    found = [(np.flatnonzero(many), None)]
+    for k in range(FEW - 1):
+        at = np.flatnonzero(fresh & (rank > k) & ~many if k else fresh & (rank > 0))
+        found.append((at, first[start[group[at]] + k]))
+    at = np.concatenate([a for a, _ in found])
+    source = np.concatenate([a if b is None else b for a, b in found])
+    source_place = place[source]
+    source_place[: len(found[0][0])] = -1
+    return [doc[at], doc[source], place[at], source_place]
+
+
+def _matched(bucket: pa.Table) -> pa.Table:
+    read = lambda column, kind: np.concatenate([unpacked(v, kind) for v in bucket.column(column)])
+    return pa.table(match_seeds(read("seeds", "<u4"), read("docs", np.int64), read("places", "<i4")), names=["doc_id", "source_id", "place", "source_place"])
+
+
+def _long_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         found = words(part.column("text"))
-        each = [seeds(found.hashes[a:b]) for a, b in zip(found.first, found.first[1:])]
-        place, seed = (np.concatenate(c) for c in zip(*each))
-        doc = part.column("doc_id").take(pa.array(np.repeat(np.arange(len(each)), [len(p) for p, _ in each])))
-        yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), doc, pa.array(place.astype(np.int32))], ["seed", "doc_id", "place"])
+        for doc, a, b in zip(part.column("doc_id"), found.first, found.first[1:]):
+            if b - a >= LEAST_WORDS:
+                runs = shingles(found.hashes[a:b], LEAST_WORDS).view(np.int64)
+                at = np.flatnonzero(np.insert(runs[1:] != runs[:-1], 0, True))
+                yield pa.RecordBatch.from_arrays([pa.array(runs[at]), pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32))], ["run", "doc_id", "place"])
 
 
 def chains(place: list[int], source: list[int]) -> list[list[int]]:
@@ -85,22 +154,69 @@ def chains(place: list[int], source: list[int]) -> list[list[int]]:
 
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chains of each document; one without places marks a document that has only common seeds for a whole passage."""
+    span = LEAST_WORDS - SEED_WORDS
     for table in whole_groups(batches, "doc_id"):
         doc, other, place, source = (table.column(c).to_numpy() for c in ("doc_id", "source_id", "place", "source_place"))
+        common = source < 0
+        seen, at = doc[common], place[common]
+        marked = np.unique(seen[span:][(seen[span:] == seen[:-span]) & (at[span:] - at[:-span] == span)])
+        rows = [(d, d, b"", b"", 0, 0, 0, 0) for d in marked.tolist()]
+        doc, other, place, source = doc[~common], other[~common], place[~common], source[~common]
+        # Seeds that follow each other word by word overlap: one in SEED_WORDS and the last say the same.
+        on = (doc[1:] == doc[:-1]) & (other[1:] == other[:-1]) & (place[1:] == place[:-1] + 1) & (source[1:] == source[:-1] + 1)
+        begins, ends = np.insert(~on, 0, True)[: len(doc)], np.append(~on, True)[: len(doc)]
+        at = np.arange(len(doc))
+        keep = ends | ((at - np.maximum.accumulate(np.where(begins, at, 0))) % SEED_WORDS == 0)
+        doc, other, place, source = doc[keep], other[keep], place[keep], source[keep]
         cuts = np.flatnonzero((doc[1:] != doc[:-1]) | (other[1:] != other[:-1])) + 1
-        rows = []
-        for a, b in zip([0, *cuts], [*cuts, len(doc)]):
-            if b - a < 2:
-                continue
+        for a, b in zip([0, *cuts], [*cuts, len(doc)]) if len(doc) else ():
             x, y = place[a:b], source[a:b]
-            for chain in chains(x.tolist(), y.tolist()):
-                p, q = x[chain], y[chain]
-                # The alignment may add up to a window of words at either end.
-                if min(p[-1] - p[0], q[-1] - q[0]) + SEED_WORDS + 2 * WINDOW >= LEAST_WORDS:
-                    rows.append((int(doc[a]), int(other[a]), p.astype("<i4").tobytes(), q.astype("<i4").tobytes()))
-        columns = list(zip(*rows)) or [[]] * 4
-        types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "source_id", "places", "source_places"])
+            for chain in chains(x.tolist(), y.tolist()) if b - a > 1 else [[0]]:
+                shift = (x[chain[-1]] - x[chain[0]]) - (y[chain[-1]] - y[chain[0]])
+                # Two seeds with so many words put in between are no passage of ``LEAST_WORDS`` together, but each may be in one.
+                for part in [[i] for i in chain] if len(chain) == 2 and abs(shift) > (1 - IDENTITY) * LEAST_WORDS else [chain]:
+                    p, q = x[part], y[part]
+                    # Without a shift, the words around the first of two seeds show those around the other.
+                    end = 0 if len(part) == 2 and not shift else -1
+                    rows.append((int(doc[a]), int(other[a]), p.astype("<i4").tobytes(), q.astype("<i4").tobytes(), p[0], p[end], q[0], q[end]))
+        types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), *[pa.int32()] * 4)
+        names = [f.split()[0] for f in CHAINS.split(", ")]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 8, types)], names)
+
+
+def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One byte from 128 on for each word, enough to see whether words may agree."""
+    for part in slices(batches, "text"):
+        found = words(part.column("text"))
+        codes = (found.hashes >> np.uint64(57)).astype(np.uint8) | 128
+        each = [codes[a:b].tobytes() for a, b in zip(found.first, found.first[1:])]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(each, pa.binary())], ["doc_id", "letters"])
+
+
+def around(first: str, last: str, filler: str) -> Column:
+    """The ``LEAST_WORDS`` letters before the place ``first`` and after the seed at ``last``."""
+    n = LEAST_WORDS
+    return F.expr(
+        f"concat(lpad(substring(letters, greatest({first} - {n}, 0) + 1, least({first}, {n})), {n}, X'{filler}'), "
+        f"rpad(substring(letters, {last} + {SEED_WORDS + 1}, {n}), {n}, X'{filler}'))"
+    )
+
+
+def may_reach(equal: np.ndarray) -> np.ndarray:
+    """How many words ``extension`` may add at most, for rows of words that agree or not."""
+    gain = np.cumsum(np.where(equal, 1, -1).astype(np.int16), axis=1)
+    return np.where(gain[:, -1] >= 0, equal.shape[1], np.where(gain.max(1) > 0, gain.argmax(1) + 1, 0))
+
+
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chains that are a passage if all words between their seeds agree."""
+    for batch in batches:
+        near, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 2 * LEAST_WORDS) for c in ("near", "source_near"))
+        equal = near == other
+        reach = may_reach(equal[:, LEAST_WORDS - 1 :: -1]) + may_reach(equal[:, LEAST_WORDS:])
+        keep = reach + batch.column("span").to_numpy() >= LEAST_WORDS
+        yield batch.select(["doc_id", "source_id", "places", "source_places"]).filter(pa.array(keep))
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,26 +227,26 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(each, pa.binary())], ["doc_id", "words"])
 
 
-def extension(x: np.ndarray, y: np.ndarray) -> tuple[int, int]:
+def extension(x: np.ndarray, y: np.ndarray, cost: int) -> tuple[int, int]:
     """How many words two sequences go on together, and how many of them agree.
 
-    They end where the agreeing words exceed three times the others by most."""
+    They end where the agreeing words exceed ``cost`` times the others by most."""
     n = min(len(x), len(y))
     equal = x[:n] == y[:n]
     if not equal.any():
         return 0, 0
-    gain = np.cumsum(np.where(equal, 1, -3))
+    gain = np.cumsum(np.where(equal, 1, -cost))
     best = int(gain.argmax())
     return (best + 1, int(equal[: best + 1].sum())) if gain[best] > 0 else (0, 0)
 
 
-def align(x: np.ndarray, y: np.ndarray, places: np.ndarray, sources: np.ndarray) -> tuple[int, int, int, int, float]:
+def align(x: np.ndarray, y: np.ndarray, places: np.ndarray, sources: np.ndarray, cost: int = 3) -> tuple[int, int, int, int, float]:
     """Ranges of the passage in both word sequences and the share of words that agree.
 
     The chain's seeds are fixed points; only the words between them are aligned."""
     a, b = int(places[0]), int(sources[0])
     i, j = a, b
-    before, same = extension(x[:a][::-1], y[:b][::-1])
+    before, same = extension(x[:a][::-1], y[:b][::-1], cost)
     a, b = a - before, b - before
     for p, q in zip(places.tolist(), sources.tolist()):
         if p < i or q < j:
@@ -143,45 +259,83 @@ def align(x: np.ndarray, y: np.ndarray, places: np.ndarray, sources: np.ndarray)
             same += sum(m.size for m in matcher.get_matching_blocks())
         same += SEED_WORDS
         i, j = p + SEED_WORDS, q + SEED_WORDS
-    after, more = extension(x[i:], y[j:])
+    after, more = extension(x[i:], y[j:], cost)
     return a, i + after, b, j + after, (same + more) / max(i + after - a, j + after - b)
 
 
+def passages_along(x: np.ndarray, y: np.ndarray, places: np.ndarray, sources: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+    """The passages of a chain, which is split at its widest gap where too few words agree."""
+    found, open_chains = [], [(places, sources)]
+    while open_chains:
+        p, q = open_chains.pop()
+        a, b, c, d, identity = align(x, y, p, q)
+        if min(b - a, d - c) < LEAST_WORDS:  # changed words near an end may have cut it short
+            a, b, c, d, identity = align(x, y, p, q, 1)
+        if min(b - a, d - c) >= LEAST_WORDS and identity >= IDENTITY:
+            found.append((a, b, c, d, identity))
+        elif identity < IDENTITY and len(p) > 1:
+            cut = int(np.maximum(np.diff(p), np.diff(q)).argmax()) + 1
+            open_chains += [(p[:cut], q[:cut]), (p[cut:], q[cut:])]
+    return found
+
+
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         read = lambda column, kind: [np.frombuffer(v.as_buffer(), kind) for v in batch.column(column)]
         columns = (read("words", "<u4"), read("source_words", "<u4"), read("places", "<i4"), read("source_places", "<i4"))
         for doc, other, *found in zip(batch.column("doc_id").to_pylist(), batch.column("source_id").to_pylist(), *columns):
-            a, b, c, d, identity = align(*found)
-            if min(b - a, d - c) >= LEAST_WORDS and identity >= IDENTITY:
-                rows.append((doc, a, b, other, c, d, identity))
+            rows += [(doc, a, b, other, c, d, identity) for a, b, c, d, identity in passages_along(*found)]
         types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
         names = [f.split()[0] for f in SPANS.split(", ")]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 7, types)], names)
 
 
+def _chains(matches: DataFrame, name: str) -> DataFrame:
+    ordered = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "place", "source_place")
+    return stored(ordered.mapInArrow(_chained, CHAINS), name)
+
+
+def _run_matches(texts: DataFrame) -> DataFrame:
+    """Every run of ``LEAST_WORDS`` words with the first document that has it."""
+    runs = stored(texts.mapInArrow(_long_runs, "run long, doc_id long, place int"), "long-runs")
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
+    first = first.filter("last > first.doc_id").select("run", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
+    return runs.join(first, "run").filter("doc_id != source_id").select("doc_id", "source_id", "place", "source_place")
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """One row per passage that an earlier document (by doc_id) also has.
 
     Columns: doc_id, start_word, end_word, source_id, source_start, source_end and
     identity, the share of words that agree. Passages have at least ``LEAST_WORDS``
-    words and an identity of at least ``IDENTITY``. Word positions count from 0; ends are
-    exclusive. Repeats within one document are not reported. Null, empty and short
-    texts, and rows with a null doc_id, have no passages; rows that repeat a doc_id are
-    taken as one document.
+    words and an identity of at least ``IDENTITY``; one that lies within another of its
+    document is left out. Word positions count from 0; ends are exclusive. Repeats within
+    one document are not reported. Null, empty and short texts, and rows with a null
+    doc_id, have no passages; rows that repeat a doc_id are taken as one document.
     """
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = texts.mapInArrow(_seeds, "seed long, doc_id long, place int")
-    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    first = stored(first.filter("last > first.doc_id").select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place")), "first-seeds")
-    matches = found.join(first, "seed").filter("doc_id != source_id").select("doc_id", "source_id", "place", "source_place")
-    ordered = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "place", "source_place")
-    chained = stored(ordered.mapInArrow(_chained, "doc_id long, source_id long, places binary, source_places binary"), "chains")
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    seeds = texts.mapInArrow(_seeds(buckets), "bucket int, seeds binary, docs binary, places binary")
+    chained = _chains(seeds.groupBy("bucket").applyInArrow(_matched, MATCHES), "chains")
+    marked = stored(chained.filter("doc_id = source_id").select("doc_id"), "common-documents")
+    chained = chained.filter("doc_id != source_id").unionByName(_chains(_run_matches(rows_of(texts, marked, "doc_id")), "run-chains"))
+
+    letters = stored(texts.mapInArrow(_letters, "doc_id long, letters binary"), "letters").dropDuplicates(["doc_id"])
+    near = chained.join(letters, "doc_id").select(*chained.columns, around("first", "last", "00").alias("near"))
+    near = near.join(letters.withColumnRenamed("doc_id", "source_id"), "source_id").select(
+        "doc_id", "source_id", "places", "source_places", (F.least(F.expr("last - first"), F.expr("source_last - source_first")) + SEED_WORDS).alias("span"),
+        "near", around("source_first", "source_last", "01").alias("source_near"),
+    )
+    chained = stored(near.mapInArrow(_promising, "doc_id long, source_id long, places binary, source_places binary"), "promising-chains")
+
     ids = stored(chained.select("doc_id").union(chained.select("source_id")).distinct(), "chained-documents")
     sequences = stored(rows_of(texts, ids, "doc_id").mapInArrow(_sequences, "doc_id long, words binary"), "word-sequences").dropDuplicates(["doc_id"])
     sources = sequences.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
-    return chained.join(sequences, "doc_id").join(sources, "source_id").mapInArrow(_aligned, SPANS)
+    spans = chained.join(sequences, "doc_id").join(sources, "source_id").mapInArrow(_aligned, SPANS)
+    wider = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"), F.desc("identity"), "source_id", "source_start")
+    reached = F.max("end_word").over(wider.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("reached", reached).filter("reached is null or reached < end_word").drop("reached")
 
 
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:

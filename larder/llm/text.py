@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -134,3 +135,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def packed(a: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(1).compress(a.tobytes())
+
+
+def unpacked(value: pa.Scalar, kind: type | str) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(value.as_buffer()), kind)

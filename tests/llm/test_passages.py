@@ -51,6 +51,41 @@ def test_chains_ascend_in_both_documents():
     assert [(place[c[0]], place[c[-1]]) for c in chains(place, source)] == [(0, 95), (100, 145)]
 
 
+def test_exact_passages_whose_parts_other_documents_have(make_documents):
+    """Earlier documents hold pieces of each passage, and so have its seeds first."""
+    texts, copies = [], []
+    for i in range(12):
+        passage = prose(3000 + i, 60)
+        parts = [passage[:40], passage[20:]] if i % 2 else [passage[a : a + 20] for a in range(0, 60, 15)]
+        parts *= 6 if i % 3 == 0 else 1  # so many that the seeds count as common
+        texts += [" ".join(prose(4000 + 100 * i + k, 30) + part) for k, part in enumerate(parts)]
+        texts += [" ".join(passage), " ".join(prose(6000 + i, 40) + passage)]
+        copies.append(len(texts) - 1)
+    found = {r.doc_id: (r.start_word, r.end_word, r.source_id) for r in repeated_passages(make_documents(texts)).collect()}
+    assert {i: found.get(i) for i in copies} == {i: (40, 100, i - 1) for i in copies}
+
+
+def test_passages_with_many_changed_words(make_documents):
+    """Of 60 or 100 words, exactly 10, 15 or 20 in a hundred are replaced at random places."""
+    r, texts, cases = random.Random(4), [], []
+    for i in range(300):
+        passage = prose(10_000 + i, 60 + 40 * (i % 2))
+        changed = list(passage)
+        for k in r.sample(range(len(passage)), len(passage) * (10, 15, 20)[i % 3] // 100):
+            changed[k] = f"z{r.randrange(10**6)}"
+        texts += [" ".join(prose(20_000 + i, 50) + passage), " ".join(prose(30_000 + i, 50) + changed + prose(40_000 + i, 50))]
+        cases.append(2 * i + 1)
+    found = {x.doc_id for x in repeated_passages(make_documents(texts)).collect()}
+    lost = [sum(c not in found for c in cases[k::3]) for k in range(3)]
+    assert lost[0] <= 2 and lost[1] <= 5 and sum(lost) <= 0.1 * len(cases), lost
+
+
+def test_passages_far_apart_in_both_documents(make_documents):
+    one, other = prose(1, 60), prose(2, 60)
+    texts = [" ".join(one + prose(3 + i, 150) + other) for i in range(2)]
+    assert sorted((r.start_word, r.end_word) for r in repeated_passages(make_documents(texts)).collect()) == [(0, 60), (210, 270)]
+
+
 def test_spans_are_cut(make_documents, spark):
     docs = make_documents(["a  b c\nd e", "x y", None, "é f g"]).drop("bucket")
     spans = spark.createDataFrame([(0, 1, 3), (0, 2, 4), (3, 0, 1), (0, 1, 3)], "doc_id long, start_word int, end_word int")
