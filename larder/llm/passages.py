@@ -86,6 +86,7 @@ def match_seeds(seed: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np
     new_seed = np.insert(seed[1:] != seed[:-1], 0, True)
     new_doc = new_seed | np.insert(doc[1:] != doc[:-1], 0, True)
     first = np.flatnonzero(new_doc)  # each document's first place of a seed
+    times = np.diff(np.append(first, len(doc)))
     own = np.cumsum(new_doc) - 1
     group = np.cumsum(new_seed) - 1
     start = own[new_seed]  # each seed's first document, as an index of ``first``
@@ -95,7 +96,9 @@ def match_seeds(seed: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np
     found = [(np.flatnonzero(many), None)]
     for k in range(FEW - 1):
         at = np.flatnonzero(fresh & (rank > k) & ~many if k else fresh & (rank > 0))
-        found.append((at, first[start[group[at]] + k]))
+        # A seed's second place in a document meets its second in the other, so texts that repeat themselves stay in step.
+        source = start[group[at]] + k
+        found.append((at, first[source] + np.minimum(at - first[own[at]], times[source] - 1)))
     at = np.concatenate([a for a, _ in found])
     source = np.concatenate([a if b is None else b for a, b in found])
     source_place = place[source]
@@ -299,9 +302,11 @@ def _chains(matches: DataFrame, name: str) -> DataFrame:
 def _run_matches(texts: DataFrame) -> DataFrame:
     """Every run of ``LEAST_WORDS`` words with the first document that has it."""
     runs = stored(texts.mapInArrow(_long_runs, "run long, doc_id long, place int"), "long-runs")
-    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    first = first.filter("last > first.doc_id").select("run", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
-    return runs.join(first, "run").filter("doc_id != source_id").select("doc_id", "source_id", "place", "source_place")
+    runs = runs.groupBy("run", "doc_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "places")).alias("first"), F.max("doc_id").alias("last"))
+    first = first.filter("last > first.doc_id").select("run", F.col("first.doc_id").alias("source_id"), F.col("first.places").alias("source_places"))
+    each = runs.join(first, "run").filter("doc_id != source_id").select("doc_id", "source_id", "source_places", F.posexplode("places").alias("nth", "place"))
+    return each.select("doc_id", "source_id", "place", F.expr("element_at(source_places, least(nth + 1, size(source_places)))").alias("source_place"))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 import corpus_pipeline
-from larder.llm.passages import chains, repeated_passages, without_spans
+from larder.llm.passages import chains, match_seeds, repeated_passages, without_spans
 from larder.llm.tables import stored
 from tests.llm.conftest import prose
 
@@ -86,6 +88,12 @@ def test_passages_far_apart_in_both_documents(make_documents):
     assert sorted((r.start_word, r.end_word) for r in repeated_passages(make_documents(texts)).collect()) == [(0, 60), (210, 270)]
 
 
+def test_seeds_of_repeating_texts_stay_in_step():
+    """A seed at places 0, 9 and 18 of one document and at 5 and 14 of another."""
+    columns = match_seeds(np.full(5, 7, "<u4"), np.array([1, 1, 2, 2, 2]), np.array([5, 14, 0, 9, 18], "<i4"))
+    assert list(zip(*(c.tolist() for c in columns))) == [(2, 1, 0, 5), (2, 1, 9, 14), (2, 1, 18, 14)]
+
+
 def test_spans_are_cut(make_documents, spark):
     docs = make_documents(["a  b c\nd e", "x y", None, "é f g"]).drop("bucket")
     spans = spark.createDataFrame([(0, 1, 3), (0, 2, 4), (3, 0, 1), (0, 1, 3)], "doc_id long, start_word int, end_word int")
