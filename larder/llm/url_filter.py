@@ -68,7 +68,7 @@ def lexical_features() -> dict[str, Column]:
         "host_labels": F.regexp_count("host", F.lit("[^.]+")),
         "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / size,
         "sign_ratio": F.regexp_count(url, F.lit("[^A-Za-z0-9/.:]")) / size,
-        "entropy": entropy(F.substring(url, 1, 2048)),
+        "entropy": entropy(url),
         "parameters": F.regexp_count(url, F.lit("[?&][^=&#]+=")),
         "suffix_rate": F.coalesce("suffix_rate", F.lit(0.5)),
         "suffix_rows": F.log1p(F.coalesce("suffix_rows", F.lit(0))),

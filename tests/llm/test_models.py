@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import vector_search
 from larder.llm.toxicity import toxicity
-from larder.llm.url_filter import RULES, judge_urls
+from larder.llm.url_filter import RULES, judge_urls, lexical_features
 from larder.llm.vector_search import top_k_search
 from tests.llm.conftest import prose
 
@@ -77,6 +77,11 @@ def test_url_trees_learn_the_rules(spark):
     assert len(judged) == 60 and sum((x.verdict == "block") == x.bad for x in judged) >= 58
 
 
+def test_entropy_reads_the_whole_url(spark):
+    df = spark.createDataFrame([("a" * 3000 + "b" * 3000,)], "url string")
+    assert math.isclose(df.select(lexical_features()["entropy"]).first()[0], 1.0)
+
+
 @pytest.fixture(scope="module")
 def insults():
     return ["nastyfool", "grubworm", "dimwitted"]  # invented for the test
