@@ -26,7 +26,6 @@ RULES = (
 )
 TREES, DEPTH = 12, 4
 TRAINING_ROWS = 50_000
-SUFFIXES = 64
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -88,15 +87,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     rule, verdict = match_rules(F.col("host"), F.col("path"), rules)
     parts = parts.withColumns({"rule": rule, "decided": verdict, "suffix": F.substring_index("host", ".", -1)})
     labelled = parts.filter("decided is not null").withColumn("label", (F.col("decided") == "block").cast("double"))
-    # Only the most frequent suffixes have statistics, so the joined table is small.
     suffixes = labelled.groupBy("suffix").agg(F.avg("label").alias("suffix_rate"), F.count(F.lit(1)).alias("suffix_rows"))
-    suffixes = stored(suffixes.orderBy(F.desc("suffix_rows"), "suffix").limit(SUFFIXES), "url-suffixes")
+    suffixes = stored(suffixes, "url-suffixes")
     counts = labelled.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
 
     assemble = VectorAssembler(inputCols=list(lexical_features()), outputCol="features")
 
     def features(df: DataFrame) -> DataFrame:
-        joined = df.join(F.broadcast(suffixes), "suffix", "left")
+        joined = df.join(suffixes, "suffix", "left")
         return assemble.transform(joined.withColumns(lexical_features()))
 
     if counts.n and 0 < counts.rate < 1:

@@ -82,6 +82,14 @@ def test_entropy_reads_the_whole_url(spark):
     assert math.isclose(df.select(lexical_features()["entropy"]).first()[0], 1.0)
 
 
+def test_every_suffix_has_statistics(spark):
+    """Whether a page without a rule is blocked depends on its suffix alone."""
+    rules = [(f"s{i:02}", "/known", "block" if i % 2 else "allow") for i in range(80)]
+    rows = [(10 * i + k, f"http://a.s{i:02}/{'known' if k else 'other'}") for i in range(80) for k in range(4)]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).filter("rule is null").collect()
+    assert len(judged) == 80 and all((x.verdict == "block") == (x.page_id // 10 % 2 == 1) for x in judged)
+
+
 @pytest.fixture(scope="module")
 def insults():
     return ["nastyfool", "grubworm", "dimwitted"]  # invented for the test
