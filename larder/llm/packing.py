@@ -58,8 +58,9 @@ class WordEncoder:
         data = ids.tobytes()
         self.words.update(zip(new, (data[a:b] for a, b in zip([0, *cuts], cuts))))
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+    def encode_batch(self, texts: list[str], special: bool = True) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers. Without ``special``,
+        the end-of-text mark in a text is plain text."""
         split = [None if _END_OF_TEXT in t or _INNER_SPACE.search(t) else t.split(" ") for t in texts]
         used = set().union(*(w[1:] for w in split if w))
         if new := [w for w in used if w not in self.words]:
@@ -67,7 +68,8 @@ class WordEncoder:
         get, out = self.words.__getitem__, []
         for text, parts in zip(texts, split):
             if parts is None:
-                out.append(np.array(self.library.encode(text, allowed_special="all"), "<u4").tobytes())
+                ids = self.library.encode(text, allowed_special="all") if special else self.library.encode_ordinary(text)
+                out.append(np.array(ids, "<u4").tobytes())
             else:
                 head = np.array(self.library.encode_ordinary(parts[0]), "<u4").tobytes()
                 out.append(head + b"".join(map(get, parts[1:])))

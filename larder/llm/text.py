@@ -1,6 +1,6 @@
 """Whole texts of an Arrow batch as numpy arrays: bytes, words and word hashes.
 
-Words are runs of bytes other than ASCII white space, with A-Z lower-cased. Their
+Words are runs of bytes other than ASCII white space, by default with A-Z lower-cased. Their
 64-bit hashes are computed for all texts of a slice at once, without a Python
 string per word.
 """
@@ -78,9 +78,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def words(texts: pa.Array) -> Words:
+def words(texts: pa.Array, fold_case: bool = True) -> Words:
     raw, offsets = text_bytes(texts)
-    data = LOWER[raw]
+    data = LOWER[raw] if fold_case else raw
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data, offsets)
