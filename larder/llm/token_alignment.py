@@ -13,6 +13,8 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 from larder.llm.packing import encoder
 from larder.llm.piece_codec import MODEL_FILE
 from larder.llm.tables import corpus_table, stored
-from larder.llm.text import slices
+from larder.llm.text import packed, slices, unpacked
 
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+LINKED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
 DIGESTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -84,30 +87,45 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, at[shared]
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.astype(np.int32)))
+class Alignment(NamedTuple):
+    """Tokens of many texts, one after the other, and the sizes of their groups in order."""
 
+    a: np.ndarray
+    b: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+    a_first: np.ndarray  # each text's first token; one more entry than texts
+    b_first: np.ndarray
+    first_group: np.ndarray
+
+    def links(self) -> np.ndarray:
+        """The two ids that end each group, as one number."""
+        return self.a[np.cumsum(self.a_sizes) - 1].astype(np.int64) << 32 | self.b[np.cumsum(self.b_sizes) - 1]
+
+
+def align(texts: list[str], folder: str) -> Alignment:
+    left, right = encoder(folder), piece_bytes(os.path.join(folder, MODEL_FILE))
+    a_ids = [np.frombuffer(i, "<u4") for i in left.encode_batch([" " + t if t else "" for t in texts], special=False)]
+    b_ids = right.library.encode(texts, num_threads=1)
+    for i, (text, ids) in enumerate(zip(texts, b_ids)):
+        if b"".join(map(right.bytes.__getitem__, ids)) != (b" " + text.encode() if text else b""):
+            a_ids[i], b_ids[i] = a_ids[i][:0], []
+    a_first, b_first = (np.cumsum([0, *map(len, ids)]) for ids in (a_ids, b_ids))
+    a, b = np.concatenate(a_ids), np.fromiter(chain.from_iterable(b_ids), np.int64, b_first[-1])
+    # Both lists meet at the end of every text, so one pass aligns them all.
+    x, y = common_ends(np.cumsum(left.width[a]), np.cumsum(right.width[b]))
+    return Alignment(a, b, np.diff(x, prepend=-1), np.diff(y, prepend=-1), a_first, b_first, np.searchsorted(x, a_first))
+
+
+def _aligned(folder: str):
+    def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.astype(np.int32)))
 
-def _aligned(folder: str, model_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = encoder(folder), piece_bytes(model_file)
         for part in slices(batches, "text"):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            a_ids = [np.frombuffer(i, "<u4") for i in left.encode_batch([" " + t if t else "" for t in texts], special=False)]
-            b_ids = right.library.encode(texts, num_threads=1)
-            for i, (text, ids) in enumerate(zip(texts, b_ids)):
-                if b"".join(map(right.bytes.__getitem__, ids)) != (b" " + text.encode() if text else b""):
-                    a_ids[i], b_ids[i] = a_ids[i][:0], []
-            a, b = np.concatenate(a_ids), np.array([i for ids in b_ids for i in ids], np.int64)
-            a_first, b_first = (np.cumsum([0, *map(len, ids)]) for ids in (a_ids, b_ids))
-            # Both lists of the slice meet at the end of every text, so one pass aligns them all.
-            x, y = common_ends(np.cumsum(left.width[a]), np.cumsum(right.width[b]))
-            groups = np.searchsorted(x, a_first)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), _lists(a, a_first), _lists(b, b_first),
-                 _lists(np.diff(x, prepend=-1), groups), _lists(np.diff(y, prepend=-1), groups)],
-                ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"],
-            )
+            t = align([t or "" for t in part.column("text").to_pylist()], folder)
+            columns = lists(t.a, t.a_first), lists(t.b, t.b_first), lists(t.a_sizes, t.first_group), lists(t.b_sizes, t.first_group)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
     return run
 
@@ -123,94 +141,102 @@ def aligned_tokens(documents: DataFrame, folder: str | None = None) -> DataFrame
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(_aligned(folder, os.path.join(folder, MODEL_FILE)), ALIGNED)
+    return texts.mapInArrow(_aligned(folder), ALIGNED)
+
 
+@lru_cache(2)
+def _numerals(size: int) -> np.ndarray:
+    """Each number's decimal digits as bytes, with zeros where there are none, and a free byte."""
+    width = len(str(size)) + 1
+    return np.array([str(i) for i in range(size)], f"S{width}").view(np.uint8).reshape(size, width)
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    offsets = lists.offsets.to_numpy()
-    return lists.values.to_numpy()[offsets[0] : offsets[-1]].astype(np.int64), (offsets - offsets[0]).astype(np.int64)
 
+def group_digests(t: Alignment) -> list[str]:
+    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+    a_end, b_end = np.cumsum(t.a_sizes), np.cumsum(t.b_sizes)
+    digits = _numerals(1 << int(max(t.a.max(initial=0), t.b.max(initial=0))).bit_length())
+    written = np.empty((len(t.a) + len(t.b), digits.shape[1]), np.uint8)
+    a_at = np.arange(len(t.a)) + np.repeat(b_end - t.b_sizes, t.a_sizes)
+    b_at = np.arange(len(t.b)) + np.repeat(a_end, t.b_sizes)
+    written[a_at], written[b_at] = digits[t.a], digits[t.b]
+    written[:, -1] = ord(",")
+    written[a_at[a_end - 1], -1], written[b_at[b_end - 1], -1] = ord("|"), ord(";")
+    used = written != 0
+    ends = np.concatenate([[0], np.cumsum(used.sum(1))])[t.a_first + t.b_first]
+    data = written[used].tobytes()
+    return [hashlib.sha256(data[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The pair of ids, as one number, that ends each group, and each text's first group."""
-    (a, _), (b, _), (x, groups), (y, _) = (_flat(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    return a[np.cumsum(x) - 1] << 32 | b[np.cumsum(y) - 1], groups
+
+def _linked(folder: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            t = align([t or "" for t in part.column("text").to_pylist()], folder)
+            links, groups = t.links(), t.first_group
+            each = pa.array([packed(links[i:j]) for i, j in zip(groups, groups[1:])], pa.binary())
+            counts = [pa.array(np.diff(first)) for first in (t.a_first, t.b_first, groups)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), *counts, pa.array(group_digests(t), pa.string()), each], [f.split()[0] for f in LINKED.split(", ")]
+            )
+
+    return run
+
+
+def _unpacked_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for part in slices(batches, "links"):
+        yield part, np.concatenate([unpacked(v, np.int64) for v in part.column("links")])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        new, times = np.unique(_links(batch)[0], return_counts=True)
+    for _, links in _unpacked_links(batches):
+        new, times = np.unique(links, return_counts=True)
         pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([counts, times]), len(pairs)).astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
+def link_counts(linked: DataFrame) -> DataFrame:
     """How often each pair of ids ends a group together, over all documents: a_id, b_id, n
     and ``best``, whether no other pair of the same b_id has more.
 
     The bytes of one id are always the last bytes of the other's. A vocabulary has few ids
     of the same bytes, so the number of pairs is bounded by the bytes of both vocabularies,
     however large the corpus."""
-    pairs = aligned.mapInArrow(_counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = linked.select("links").mapInArrow(_counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     pairs = pairs.select(F.shiftright("pair", 32).cast("int").alias("a_id"), F.expr("int(pair & 4294967295)").alias("b_id"), "n")
     most = pairs.groupBy("b_id").agg(F.max("n").alias("most"))
     return pairs.join(most, "b_id").select("a_id", "b_id", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-@lru_cache(2)
-def _numerals(size: int) -> np.ndarray:
-    """Each number's decimal digits as bytes, with zeros where there are none, and a free byte."""
-    width = len(str(size)) + 1
-    return np.array([str(i) for i in range(size)], f"S{width}").view(np.uint8).reshape(size, width)
-
+def alignment_digests(documents: DataFrame, folder: str | None = None) -> DataFrame:
+    """The alignment of ``aligned_tokens`` in figures: per document its numbers of tokens,
+    groups and links, how common its links are, and a digest of its groups.
 
-def _group_digests(batch: pa.RecordBatch) -> list[str]:
-    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
-    (a, a_first), (b, b_first), (x, _), (y, _) = (_flat(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    a_end, b_end = np.cumsum(x), np.cumsum(y)
-    digits = _numerals(1 << int(max(a.max(initial=0), b.max(initial=0))).bit_length())
-    written = np.empty((len(a) + len(b), digits.shape[1]), np.uint8)
-    a_at = np.arange(len(a)) + np.repeat(b_end - y, x)
-    b_at = np.arange(len(b)) + np.repeat(a_end, y)
-    written[a_at], written[b_at] = digits[a], digits[b]
-    written[:, -1] = ord(",")
-    written[a_at[a_end - 1], -1], written[b_at[b_end - 1], -1] = ord("|"), ord(";")
-    used = written != 0
-    ends = np.concatenate([[0], np.cumsum(used.sum(1))])[a_first + b_first]
-    data = written[used].tobytes()
-    return [hashlib.sha256(data[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
-
-
-def alignment_digests(aligned: DataFrame) -> DataFrame:
-    """Per document, the sizes of its alignment, how common its links are, and a digest of its groups.
-
-    ``n_best`` counts the links that are the most frequent ones of their piece in the
-    corpus, ``count_sum`` adds up the corpus-wide counts of all links."""
-    spark = aligned.sparkSession
-    table = link_counts(aligned).toPandas()  # bounded by the vocabularies
+    A link is a pair of tokens that end together. ``n_best`` counts the links that are the
+    most frequent ones of their piece in the corpus, ``count_sum`` adds up the corpus-wide
+    counts of all links."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    linked = stored(texts.mapInArrow(_linked(folder), LINKED), "token-links")
+    table = link_counts(linked).toPandas()  # bounded by the vocabularies
     pair = table.a_id.to_numpy(np.int64) << 32 | table.b_id.to_numpy(np.int64)
     order = np.argsort(pair)
-    known = spark.sparkContext.broadcast((pair[order], table.n.to_numpy(np.int64)[order], table.best.to_numpy(bool)[order]))
+    known = documents.sparkSession.sparkContext.broadcast((pair[order], table.n.to_numpy(np.int64)[order], table.best.to_numpy(bool)[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = known.value
-        for batch in batches:
-            links, groups = _links(batch)
+        for part, links in _unpacked_links(batches):
             at = np.searchsorted(pairs, links)
-            best_of, sum_of = (np.concatenate([[0], np.cumsum(v[at], dtype=np.int64)]) for v in (best, counts))
-            n_a, n_b = (np.diff(_flat(batch.column(c))[1]) for c in ("a_ids", "b_ids"))
-            n = np.diff(groups)
-            columns = (n_a, n_b, n, n, np.diff(best_of[groups]), np.diff(sum_of[groups]))
+            groups = np.concatenate([[0], np.cumsum(part.column("n_groups").to_numpy())])
+            best_of, sum_of = (np.concatenate([[0], np.cumsum(v[at], dtype=np.int64)])[groups] for v in (best, counts))
+            found = [part.column("n_groups"), pa.array(np.diff(best_of)), pa.array(np.diff(sum_of))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, columns), pa.array(_group_digests(batch), pa.string())],
-                [f.split()[0] for f in DIGESTS.split(", ")],
+                [*part.columns[:4], *found, part.column("groups_sha256")], [f.split()[0] for f in DIGESTS.split(", ")]
             )
 
-    return aligned.mapInArrow(run, DIGESTS)
+    return linked.mapInArrow(run, DIGESTS)
 
 
 def run_align_tokens(spark: SparkSession, base: str) -> DataFrame:
     """How two public vocabularies split the same documents, and how their tokens correspond."""
-    return alignment_digests(stored(aligned_tokens(corpus_table(spark, base, "documents")), "aligned-tokens"))
+    return alignment_digests(corpus_table(spark, base, "documents"))

@@ -52,8 +52,7 @@ def test_aligned_tokens(make_documents, odd_texts, tokenizers):
 
     texts = odd_texts + noise(400) + ["The quick brown fox jumps over the lazy dogs' unbelievable tokenisation."] * 3
     want = [plain_alignment(t, byte_level, decode, pieces) for t in texts]
-    aligned = aligned_tokens(make_documents(texts)).cache()
-    for r in aligned.collect():
+    for r in aligned_tokens(make_documents(texts)).collect():
         groups, i, j = [], 0, 0
         for x, y in zip(r.a_sizes, r.b_sizes):
             groups.append((r.a_ids[i : i + x], r.b_ids[j : j + y]))
@@ -64,7 +63,7 @@ def test_aligned_tokens(make_documents, odd_texts, tokenizers):
     most = Counter()
     for (_, b), n in links.items():
         most[b] = max(most[b], n)
-    for r in alignment_digests(aligned).collect():
+    for r in alignment_digests(make_documents(texts)).collect():
         groups = want[r.doc_id]
         own = [(links[a[-1], b[-1]], most[b[-1]]) for a, b in groups]
         written = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
@@ -72,4 +71,5 @@ def test_aligned_tokens(make_documents, odd_texts, tokenizers):
             sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), len(groups),
             sum(n == top for n, top in own), sum(n for n, _ in own), hashlib.sha256(written.encode()).hexdigest() if groups else "",
         )
-    assert alignment_digests(aligned_tokens(make_documents(["a"]).limit(0))).count() == 0
+    assert alignment_digests(make_documents(["a"]).limit(0)).count() == 0
+    assert aligned_tokens(make_documents(["a"]).limit(0)).count() == 0
