@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.tables import corpus_table, stored
@@ -191,14 +191,15 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Columns text_key and spans: the byte ranges (start, end) of each text that lie in a
-    string of ``LEAST_BYTES`` that starts anywhere else as well. Ranges may overlap."""
+    string of ``LEAST_BYTES`` that starts anywhere else as well, in order and as long as possible."""
     texts = _keyed(documents)
     found = stored(texts.filter(F.octet_length("text") >= LEAST_BYTES).select("text_key", "text").mapInArrow(_anchored, ANCHORS), "anchors")
     contexts = found.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "at", "before", "after")).alias("one"))
     contexts = stored(contexts, "anchor-contexts")
     whole = contexts.filter("n > 1").select("gram", "context", F.col("one.before").alias("left"), F.col("one.after").alias("right"))
 
-    shared = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1")
+    # Tables that join with a frequent key are stored first: Spark splits such a key only between plain scans.
+    shared = stored(contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).filter("contexts > 1"), "shared-grams")
     wanted = contexts.join(shared, "gram").select("gram", "context", "contexts", "one.*").groupBy("text_key").agg(
         F.collect_list(F.struct("gram", "context", "at", "before", "after")).alias("wanted")
     )
@@ -208,34 +209,30 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     reached = few.mapInArrow(_repeats, REACHES)
 
     windows = cut.join(hot, "gram", "left_semi").select(*cut.columns).mapInArrow(_windows, "gram long, context long, window long, left int")
-    twice = windows.groupBy("gram", "window", "left").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    twice = stored(windows.groupBy("gram", "window", "left").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "repeated-windows")
     counted = windows.join(twice, ["gram", "window", "left"]).groupBy("gram", "context").agg(
         F.max("left").alias("left"), (LEAST_BYTES - F.min("left")).cast("int").alias("right")
     )
-    reach = stored(whole.unionByName(reached).unionByName(counted), "repeat-reach").groupBy("gram", "context").agg(F.max("left").alias("left"), F.max("right").alias("right"))
-    spans = found.select("gram", "context", "text_key", "at").join(reach, ["gram", "context"])
-    span = F.struct((F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"))
-    return spans.groupBy("text_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    reach = whole.unionByName(reached).unionByName(counted).groupBy("gram", "context").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    reach = stored(reach, "repeat-reach")
+    spans = found.select("gram", "context", "text_key", "at").join(reach.hint("merge"), ["gram", "context"])
+    spans = spans.select("text_key", (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end")).distinct()
+    by_start = Window.partitionBy("text_key").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("new", F.when(F.col("start") <= reached, 0).otherwise(1)).withColumn("run", F.sum("new").over(by_start))
+    spans = spans.groupBy("text_key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        removed, kept = [], []
+        kept = []
         for text, spans in zip(part.column("text"), part.column("spans").to_pylist()):
-            raw, runs, left, at = text.as_buffer().to_pybytes(), [], [], 0
-            for s in spans:
-                if runs and s["start"] <= runs[-1]["end"]:
-                    runs[-1]["end"] = max(runs[-1]["end"], s["end"])
-                else:
-                    runs.append(s)
-            for r in runs:
-                left.append(raw[at : r["start"]])
-                at = r["end"]
-            removed.append(runs)
-            kept.append(b"".join([*left, raw[at:]]))
+            raw = text.as_buffer().to_pybytes()
+            cuts = [0, *(place for s in spans for place in (s["start"], s["end"])), len(raw)]
+            kept.append(b"".join(raw[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), part.column("n_bytes"), pa.array(removed, part.column("spans").type), pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "removed", "kept"],
+            [*(part.column(c) for c in ("doc_id", "n_bytes", "spans")), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"]
         )
 
 
