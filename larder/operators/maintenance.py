@@ -1,82 +1,19 @@
-"""Table maintenance and directory operators: key backfills and defaults, keep-first
-de-duplication, transfer decisions, favourite toggles, public holiday substitution,
-roster weeks, leave balances, report-module mapping and the staff directory.
+"""Settling pending transfers by their receivers' decisions.
 
-Plain Parquet tables take no UPDATE, so every change returns a new DataFrame for
-the caller to write to a new location, and every change is idempotent: applying it
-to its own output changes nothing (favourite toggles excepted, which flip by
-design). Lookups are reduced to one row per key before they are joined, so a join
-never multiplies rows.
+Plain Parquet tables take no UPDATE, so the change returns a new DataFrame and is written
+to a new location. Applied to its own output it changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder import config
 from larder.functions.columns import local_time, transfer_tax_rate
 from larder.operators.transfers import line_net_sum, transfers
 from larder.plans.common import conform, fresh_dir
 from larder.sources.tables import Tables
 
-# Roster week status that closes the pay week.
-PAY_WEEK_CLOSED = 5
-
-
-def _missing(c: str | Column) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.isNull() | (c == 0)
-
-
-def backfill_key(target: DataFrame, lookup: DataFrame, on: str | Sequence[str], column: str,
-                 lookup_column: str | None = None) -> DataFrame:
-    """Fill ``column`` where it is NULL or 0 from ``lookup`` matched on ``on``; add
-    ``unresolved`` for rows still missing it. The lookup is first reduced to one
-    value per key (the largest), so duplicate lookup rows cannot repeat targets."""
-    keys = [on] if isinstance(on, str) else list(on)
-    src = lookup_column or column
-    one = lookup.groupBy(*keys).agg(F.max(src).alias("_fill"))
-    out = target.join(one, keys, "left").withColumn(
-        column, F.when(_missing(column), F.col("_fill")).otherwise(F.col(column)))
-    return out.drop("_fill").withColumn("unresolved", _missing(column))
-
-
-def fill_default_key(df: DataFrame, column: str = "concept_id", value: int = config.DEFAULT_CONCEPT_ID) -> DataFrame:
-    """Replace a NULL or 0 ``column`` with ``value``, flagging the rows changed."""
-    return df.withColumn("changed", _missing(column)).withColumn(
-        column, F.when(_missing(column), F.lit(value)).otherwise(F.col(column)))
-
-
-def keep_first(df: DataFrame, keys: Sequence[str], id_col: str = "id") -> DataFrame:
-    """Flag ``keep`` on the lowest ``id_col`` of each key; rows with a NULL or 0 key
-    part are always kept. The lowest id per key is a partial aggregate joined back."""
-    keys = list(keys)
-    firsts = df.groupBy(*keys).agg(F.min(id_col).alias("_first"))
-    any_missing = F.lit(False)
-    for k in keys:
-        any_missing = any_missing | _missing(k)
-    return df.join(firsts, keys, "left").withColumn(
-        "keep", any_missing | (F.col(id_col) == F.col("_first"))).drop("_first")
-
-
-def staff_directory(business_user: DataFrame, person: DataFrame, search: str | None = None) -> DataFrame:
-    """Staff records with the person's name, optionally those whose name contains
-    ``search`` (case-insensitive)."""
-    people = person.select(F.col("id").alias("person_id"), "name")
-    out = business_user.select(
-        F.col("id").alias("business_user_id"), "is_active",
-        *([F.col("is_manager")] if "is_manager" in business_user.columns else
-          [F.lit(None).cast("boolean").alias("is_manager")]),
-        "home_site_id", "person_id",
-    ).join(people, "person_id", "inner")
-    if search:
-        out = out.filter(F.lower("name").contains(search.lower()))
-    return out.select("business_user_id", "is_active", "is_manager", "home_site_id", "person_id", "name")
-
 
 def apply_transfer_decisions(movement: DataFrame, decisions: DataFrame, site: DataFrame) -> DataFrame:
     """Apply receiver decisions to pending transfers.
@@ -133,123 +70,3 @@ def transfer_decisions_apply(movement: DataFrame, decisions: DataFrame, site: Da
 def run_transfer_decisions_apply(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     t = Tables(spark, base)
     return transfer_decisions_apply(t.stock_movement, t.transfer_decision, t.site, path or fresh_dir(spark, "transfers"))
-
-
-def apply_favourite_toggles(favourites: DataFrame, toggles: DataFrame,
-                            keys: Sequence[str] = ("report_id", "person_id")) -> DataFrame:
-    """Each toggle of a (report, person) pair deletes it if present and adds it if
-    missing; over a batch, an odd number of toggles flips the pair and an even number
-    leaves it. New pairs get a NULL id (ids are assigned by the table's owner)."""
-    keys = list(keys)
-    flips = toggles.groupBy(*keys).agg((F.count("*") % 2 == 1).alias("_flip")).filter("_flip")
-    present = favourites.withColumn("_present", F.lit(True))
-    both = present.join(flips, keys, "full_outer")
-    keep = F.coalesce(F.col("_present"), F.lit(False)) != F.coalesce(F.col("_flip"), F.lit(False))
-    return both.filter(keep).select(*favourites.columns)
-
-
-def mondayise_holidays(holidays: DataFrame) -> DataFrame:
-    """Originals plus, for each mondayisable holiday on a Saturday or Sunday, a
-    linked substitute on the next Monday (``mondayised_from_id`` = the original's id,
-    id NULL until assigned). Substitutes already present are not added again, so
-    the operator is idempotent. Two holidays may share a Monday; no collision rule
-    is applied."""
-    weekend = F.dayofweek("date").isin(1, 7)
-    originals = holidays.filter(_missing("mondayised_from_id"))
-    have = holidays.filter(~_missing("mondayised_from_id")).select(F.col("mondayised_from_id").alias("id"))
-    due = originals.filter(F.col("is_mondayisable") & weekend).join(have, "id", "left_anti")
-    subs = due.select(*[
-        F.lit(None).cast(holidays.schema["id"].dataType).alias("id") if c == "id"
-        else F.next_day("date", "Mon").alias("date") if c == "date"
-        else F.col("id").cast(holidays.schema[c].dataType).alias(c) if c == "mondayised_from_id"
-        else F.col(c) for c in holidays.columns])
-    return holidays.unionByName(subs)
-
-
-def roster_week_status(employee_weeks: DataFrame, business_user: DataFrame, roster_weeks: DataFrame,
-                       date_col: str = "week_end_date") -> DataFrame:
-    """Each employee week with the roster week of the employee's home site that
-    contains ``date_col`` (both ends inclusive, sandbox weeks ignored), its status and
-    ``is_closed`` (pay week closed). Roster weeks are exploded to their days, so the
-    match is an equi join on (site, day) with at most one hit per row."""
-    days = roster_weeks.filter(~F.coalesce(F.col("is_sandbox"), F.lit(False))).select(
-        F.col("site_id").alias("home_site_id"), F.col("id").alias("roster_week_id"),
-        F.col("schedule_status_id").alias("roster_status_id"),
-        F.explode(F.sequence("start_date", "end_date", F.expr("INTERVAL 1 DAY"))).alias(date_col))
-    homes = business_user.select(F.col("id").alias("business_user_id"), "home_site_id")
-    out = employee_weeks.join(homes, "business_user_id", "left").join(days, ["home_site_id", date_col], "left")
-    return out.withColumn("is_closed", F.coalesce(F.col("roster_status_id") == PAY_WEEK_CLOSED, F.lit(False)))
-
-
-def leave_balance_as_of(balances: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Per employee and leave type, the latest balance row on or before ``as_of``
-    with available recomputed as setup + accrued - taken + adjustments (NULLs as 0)
-    beside the stored value and their difference. The stored value is not
-    overwritten: the formula is reported, not trusted."""
-    rows = balances.filter(F.col("date") <= F.lit(as_of).cast("date"))
-    latest = rows.groupBy("employee_id", "leave_type").agg(
-        F.max_by(F.struct(*[c for c in balances.columns if c not in ("employee_id", "leave_type")]), "date")
-        .alias("r")).select("employee_id", "leave_type", "r.*")
-
-    def z(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0))
-
-    recomputed = z("setup") + z("accrued") - z("taken") + z("adjustments")
-    return latest.withColumn("recomputed_available", recomputed).withColumn(
-        "difference", F.col("recomputed_available") - F.col("available"))
-
-
-def holiday_observance(employee_weeks: DataFrame, reviews: DataFrame, holidays: DataFrame,
-                       business_user: DataFrame, sites: Sequence[int] | None, week_end: dt.date | str,
-                       observed_only: bool = False) -> DataFrame:
-    """Public holiday reviews for employees of the given home sites in the week ending
-    ``week_end`` and the week after, with the holiday's name, whether it is the
-    original or the Monday substitute (a NULL or 0 parent id marks the original), the
-    entitlement flags and the observed flag; optionally only observed dates."""
-    end = F.lit(week_end).cast("date")
-    staff = business_user.select(F.col("id").alias("business_user_id"), "home_site_id")
-    if sites is not None:
-        staff = staff.filter(F.col("home_site_id").isin(list(sites)))
-    weeks = employee_weeks.filter(F.col("week_end_date").between(end, F.date_add(end, 7))).select(
-        F.col("id").alias("employee_week_id"), "business_user_id", "week_end_date").join(
-        staff, "business_user_id", "inner")
-    r = reviews.select("employee_week_id", F.col("holiday_date"), "is_entitled_by_system",
-                       "is_entitled_by_override", "is_observed")
-    if observed_only:
-        r = r.filter(F.col("is_observed"))
-    h = holidays.select(F.col("date").alias("holiday_date"), F.col("name").alias("holiday_name"),
-                        F.when(_missing("mondayised_from_id"), "Original").otherwise("Substitute")
-                        .alias("holiday_type"))
-    h = h.groupBy("holiday_date").agg(F.min("holiday_name").alias("holiday_name"),
-                                      F.max("holiday_type").alias("holiday_type"))
-    return weeks.join(r, "employee_week_id", "inner").join(h, "holiday_date", "left")
-
-
-def seed_missing_mappings(reports: DataFrame, assignments: DataFrame, module_by_name: DataFrame,
-                          concept_id: int = config.DEFAULT_CONCEPT_ID) -> DataFrame:
-    """Existing report-module assignments plus one new row for each active report
-    with none yet, its old module name mapped to a module id. The name mapping is a
-    short list and broadcast; reports already assigned are left out by an anti join,
-    so a rerun adds nothing."""
-    names = F.broadcast(module_by_name.select(F.trim("module_name").alias("_module"), "module_id"))
-    todo = reports.filter(F.col("is_active")).join(
-        assignments.select("report_id").distinct(), "report_id", "left_anti")
-    new = todo.select("report_id", F.trim("module").alias("_module")).join(names, "_module", "inner").select(
-        F.lit(None).cast(assignments.schema["id"].dataType).alias("id"), "report_id", "module_id",
-        F.lit(concept_id).cast(assignments.schema["concept_id"].dataType).alias("concept_id"))
-    return assignments.unionByName(new.select(*assignments.columns))
-
-
-def mapping_coverage(reports: DataFrame, assignments: DataFrame, favourites: DataFrame, person_id: int,
-                     concept_id: int = config.DEFAULT_CONCEPT_ID) -> DataFrame:
-    """Active reports with their module for a concept (unassigned reports kept with a
-    NULL module), the number of reports in that module, and whether ``person_id``
-    has the report as a favourite. Per-module counts are an aggregate joined back."""
-    a = assignments.filter(F.col("concept_id") == concept_id).select("report_id", "module_id")
-    rows = reports.filter(F.col("is_active")).select("report_id").join(a, "report_id", "left")
-    per_module = rows.filter(F.col("module_id").isNotNull()).groupBy("module_id").agg(
-        F.count("*").alias("reports_in_module"))
-    fav = favourites.filter(F.col("person_id") == person_id).select("report_id").distinct().withColumn(
-        "is_favourite", F.lit(True))
-    return (rows.join(per_module, "module_id", "left").join(fav, "report_id", "left")
-            .withColumn("is_favourite", F.coalesce(F.col("is_favourite"), F.lit(False))))

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.columns import null_or_zero, nz
-from larder.operators.maintenance import PAY_WEEK_CLOSED
 from larder.plans.common import conform, fresh_dir
 from larder.sources.tables import Tables
 
+PAY_WEEK_CLOSED = 5  # roster week status that closes the pay week
 FAVOURITES_MIGRATION_COLUMNS = (
     "favourite_id long, report_id long, person_id long, employee_id long, resolved boolean"
 )

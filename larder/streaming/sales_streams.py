@@ -29,9 +29,9 @@ LATE_ARRIVAL_COLUMNS = (
 )
 
 
-def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed feed as a stream: a folder of Parquet files, or a single file."""
-    reader = spark.readStream.schema(SCHEMAS_DDL["sales_fact"])
+def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, table: str = "sales_fact") -> DataFrame:
+    """A landed table as a stream: a folder of Parquet files, or a single file."""
+    reader = spark.readStream.schema(SCHEMAS_DDL[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if not _is_dir(spark, source):

@@ -1,9 +1,6 @@
-"""Table maintenance operators on small tables the tests build (the sample data has
-no staff, holiday, roster, leave or report-administration tables). Every row here
-is made up for the test."""
+"""Transfer decisions on the stored transfers. Every decision here is made up for the test."""
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -11,42 +8,6 @@ from larder.operators import maintenance as m
 from larder.sources.tables import Tables
 
 
-def _rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
-
-
-def test_backfill_key_fills_missing_and_flags_unresolved(spark):
-    favs = spark.createDataFrame([(1, 10, None), (2, 11, 0), (3, 12, 77), (4, 99, None)],
-                                 "id long, business_user_id long, person_id long")
-    staff = spark.createDataFrame([(10, 500), (10, 500), (11, 501)], "business_user_id long, person_id long")
-    out = m.backfill_key(favs, staff, "business_user_id", "person_id")
-    assert _rows(out, "id", "person_id", "unresolved") == [(1, 500, False), (2, 501, False), (3, 77, False),
-                                                           (4, None, True)]
-    again = m.backfill_key(out.drop("unresolved"), staff, "business_user_id", "person_id")
-    assert _rows(again, "id", "person_id") == _rows(out, "id", "person_id")
-
-
-def test_fill_default_key(spark):
-    df = spark.createDataFrame([(1, None), (2, 0), (3, 131)], "id long, concept_id long")
-    out = m.fill_default_key(df)
-    assert _rows(out, "id", "concept_id", "changed") == [(1, 129, True), (2, 129, True), (3, 131, False)]
-
-
-def test_keep_first_leaves_missing_keys_alone(spark):
-    df = spark.createDataFrame([(5, 1, 7), (3, 1, 7), (8, 0, 7), (9, 0, 7), (2, 2, 7)],
-                               "id long, person_id long, report_id long")
-    out = m.keep_first(df, ["report_id", "person_id"])
-    assert _rows(out, "id", "keep") == [(2, True), (3, True), (5, False), (8, True), (9, True)]
-
-
-def test_staff_directory_search(spark):
-    users = spark.createDataFrame([(1, True, 3, 100), (2, False, 4, 101)],
-                                  "id long, is_active boolean, home_site_id long, person_id long")
-    people = spark.createDataFrame([(100, "Aroha Smith"), (101, "Ben Jones")], "id long, name string")
-    assert _rows(m.staff_directory(users, people, "smith"), "business_user_id", "name") == [(1, "Aroha Smith")]
-    assert len(m.staff_directory(users, people).collect()) == 2
-
-
 def test_transfer_decisions(spark, odd):
     t = Tables(spark, odd)
     movement, site = t.stock_movement, t.site
@@ -69,83 +30,3 @@ def test_transfer_decisions(spark, odd):
     assert not got[b.movement_id].is_approved
     again = m.apply_transfer_decisions(out, decisions, site)
     assert sorted(again.collect()) == sorted(out.collect())
-
-
-def test_favourite_toggles_flip_on_odd_counts(spark):
-    favs = spark.createDataFrame([(1, 10, 100), (2, 11, 100)], "id long, report_id long, person_id long")
-    toggles = spark.createDataFrame([(10, 100), (11, 100), (11, 100), (12, 100)], "report_id long, person_id long")
-    out = m.apply_favourite_toggles(favs, toggles)
-    assert _rows(out, "report_id", "person_id") == [(11, 100), (12, 100)]
-
-
-def test_mondayise_weekend_holidays_once(spark):
-    hol = spark.createDataFrame([
-        (1, "Waitangi Day", dt.date(2027, 2, 6), "NZ", True, None),
-        (2, "Anzac Day", dt.date(2026, 4, 25), "NZ", True, None),
-        (3, "Labour Day", dt.date(2026, 10, 26), "NZ", False, None),
-        (4, "Sunday Fixed", dt.date(2026, 4, 26), "NZ", False, None),
-    ], "id long, name string, date date, country_code string, is_mondayisable boolean, mondayised_from_id long")
-    out = m.mondayise_holidays(hol)
-    subs = out.filter(F.col("mondayised_from_id").isNotNull())
-    assert _rows(subs, "mondayised_from_id", "date") == [(1, dt.date(2027, 2, 8)), (2, dt.date(2026, 4, 27))]
-    assert m.mondayise_holidays(out).count() == out.count()
-
-
-def test_roster_week_status(spark):
-    weeks = spark.createDataFrame([(1, 7, dt.date(2026, 3, 8)), (2, 8, dt.date(2026, 3, 8))],
-                                  "id long, business_user_id long, week_end_date date")
-    users = spark.createDataFrame([(7, 50), (8, 51)], "id long, home_site_id long")
-    roster = spark.createDataFrame([
-        (90, 50, dt.date(2026, 3, 2), dt.date(2026, 3, 8), 5, False),
-        (91, 50, dt.date(2026, 3, 2), dt.date(2026, 3, 8), 1, True),
-        (92, 51, dt.date(2026, 3, 9), dt.date(2026, 3, 15), 2, False),
-    ], "id long, site_id long, start_date date, end_date date, schedule_status_id long, is_sandbox boolean")
-    out = m.roster_week_status(weeks, users, roster)
-    assert _rows(out, "id", "roster_week_id", "is_closed") == [(1, 90, True), (2, None, False)]
-
-
-def test_leave_balance_as_of(spark):
-    bal = spark.createDataFrame([
-        (1, "Annual", dt.date(2026, 1, 1), Decimal("10"), Decimal("5"), Decimal("2"), Decimal("0"), Decimal("13")),
-        (1, "Annual", dt.date(2026, 2, 1), Decimal("10"), Decimal("8"), Decimal("2"), Decimal("1"), Decimal("16")),
-        (1, "Annual", dt.date(2026, 3, 1), Decimal("10"), Decimal("9"), Decimal("2"), Decimal("1"), Decimal("18")),
-    ], "employee_id long, leave_type string, date date, setup decimal(18,4), accrued decimal(18,4), "
-       "taken decimal(18,4), adjustments decimal(18,4), available decimal(18,4)")
-    out = m.leave_balance_as_of(bal, "2026-02-15").collect()
-    assert [(r.date, r.recomputed_available, r.difference) for r in out] == [
-        (dt.date(2026, 2, 1), Decimal("17.0000"), Decimal("1.0000"))]
-
-
-def test_holiday_observance(spark):
-    weeks = spark.createDataFrame([(1, 7, dt.date(2026, 4, 26)), (2, 7, dt.date(2026, 5, 3)),
-                                   (3, 8, dt.date(2026, 4, 26))], "id long, business_user_id long, week_end_date date")
-    users = spark.createDataFrame([(7, 50), (8, 60)], "id long, home_site_id long")
-    reviews = spark.createDataFrame([(1, dt.date(2026, 4, 25), True, False, False),
-                                     (2, dt.date(2026, 4, 27), True, False, True),
-                                     (3, dt.date(2026, 4, 25), True, False, True)],
-                                    "employee_week_id long, holiday_date date, is_entitled_by_system boolean, "
-                                    "is_entitled_by_override boolean, is_observed boolean")
-    hol = spark.createDataFrame([(2, "Anzac Day", dt.date(2026, 4, 25), None),
-                                 (5, "Anzac Day", dt.date(2026, 4, 27), 2)],
-                                "id long, name string, date date, mondayised_from_id long")
-    out = m.holiday_observance(weeks, reviews, hol, users, [50], "2026-04-26")
-    assert _rows(out, "employee_week_id", "holiday_type", "is_observed") == [(1, "Original", False),
-                                                                            (2, "Substitute", True)]
-    only = m.holiday_observance(weeks, reviews, hol, users, [50], "2026-04-26", observed_only=True)
-    assert _rows(only, "employee_week_id") == [(2,)]
-
-
-def test_seed_missing_mappings_and_coverage(spark):
-    reports = spark.createDataFrame([("Cash Sheet", True, "Cash"), ("Labour", True, "People "),
-                                     ("Old", False, "Cash"), ("Waste", True, "Stock")],
-                                    "report_id string, is_active boolean, module string")
-    assigned = spark.createDataFrame([(1, "Waste", 30, 129)],
-                                     "id long, report_id string, module_id long, concept_id long")
-    names = spark.createDataFrame([("Cash", 10), ("People", 20)], "module_name string, module_id long")
-    out = m.seed_missing_mappings(reports, assigned, names)
-    assert _rows(out, "report_id", "module_id") == [("Cash Sheet", 10), ("Labour", 20), ("Waste", 30)]
-    assert m.seed_missing_mappings(reports, out, names).count() == out.count()
-    favs = spark.createDataFrame([(1, "Labour", 100)], "id long, report_id string, person_id long")
-    cov = m.mapping_coverage(reports, out, favs, 100)
-    assert _rows(cov, "report_id", "reports_in_module", "is_favourite") == [
-        ("Cash Sheet", 1, False), ("Labour", 1, True), ("Waste", 1, False)]

@@ -4,7 +4,7 @@ running that statement over the same Parquet tables, on regular and odd data."""
 import pytest
 
 from larder.jobs import stock_build
-from larder.operators import audit, cash, maintenance, mix, reference_sql, staff, stock, waste
+from larder.operators import audit, cash, completeness, directory, maintenance, mix, reference_sql, staff, stock, stock_value, waste
 
 CASES = [
     ("fact_duplicate_audit", audit.run_fact_duplicate_audit, ["site_id", "calendar_date"]),
@@ -47,6 +47,12 @@ CASES = [
     ("holiday_observance", staff.run_holiday_observance, ["review_id"]),
     ("leave_release_detail", staff.run_leave_release_detail, ["request_id"]),
     ("transfer_decisions_apply", maintenance.run_transfer_decisions_apply, ["movement_id"]),
+    ("staff_directory", directory.run_staff_directory, ["employee_id"]),
+    ("mondayise_holidays", directory.run_mondayise_holidays, ["holiday_id"]),
+    ("feed_gaps", completeness.run_feed_gaps, ["source", "site_id", "first_missing"]),
+    ("table_reconciliation", completeness.run_table_reconciliation, ["row_key", "measure"]),
+    ("stock_age_layers", stock_value.run_stock_age_layers, ["site_id", "item_id", "received_on"]),
+    ("transfer_price_check", stock_value.run_transfer_price_check, ["line_id"]),
     ("menu_item_margin", mix.run_menu_item_margin, ["product_id", "month"]),
 ]
 

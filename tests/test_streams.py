@@ -86,3 +86,27 @@ def test_rows_over_thirty_days_late_are_dropped_and_counted(spark):
     assert [(r.bucket_start, r.net_amount, r.transaction_count, r.row_count) for r in got] == [
         (dt.datetime(2025, 3, 1, 10, 15), Decimal("12.5000"), 2, 1)]
     assert [(r.site_id, r.dropped_rows) for r in ss.dropped_rows(spark, out).collect()] == [(5, 1)]
+
+
+def test_star_presses_in_any_batches_and_after_a_stop(spark):
+    """Made-up presses: each report and person with an odd number of them stays a favourite."""
+    import random
+    from collections import Counter
+
+    from larder.streaming.favourites import apply_favourite_toggles
+
+    r = random.Random(6)
+    presses = [(r.choice([1, 2, 3, None]), r.choice([10, 11, 12, 0, None])) for _ in range(300)]
+    counts = Counter(p for p in presses if p[0] and p[1])
+    want = {(*p, n) for p, n in counts.items() if n % 2}
+    for files in (1, 7):
+        r.shuffle(presses)
+        landing, out = _dir(), _dir()
+        for half in range(2):  # the second run goes on where the first one stopped
+            for i in range(files):
+                part = presses[half::2][i::files]
+                pq.write_table(pa.table({"report_id": [a for a, _ in part], "person_id": [b for _, b in part]},
+                                        schema=pa.schema([("report_id", pa.int64()), ("person_id", pa.int64())])), f"{landing}/{half}-{i}.parquet")
+            stream = spark.readStream.schema("report_id long, person_id long").option("maxFilesPerTrigger", 1).parquet(landing)
+            got = apply_favourite_toggles(stream, out)
+        assert {tuple(x) for x in got.collect()} == want
