@@ -2,10 +2,11 @@
 
 Every word 5-gram is a seed. A seed that few documents have is matched with each
 earlier one of them; a seed of many documents with the first, so that its matches grow
-with its documents, not with their square. Where a document has nothing but such common
-seeds for a whole passage, its runs of ``LEAST_WORDS`` words are matched as well, each
-with the first document that has it: an exact passage is thus never lost to another
-document that has parts of it.
+with its documents, not with their square. A passage may consist of text that is common
+piece by piece, but not as a whole. So documents with many common seeds close together
+get wide seeds as well: pairs of 5-grams ``WIDE`` words apart, which only documents with
+more than a piece in common share, and runs of ``LEAST_WORDS`` words, so that no exact
+passage is lost to another document that has parts of it.
 
 Matches with the same document are chained in order, at a cost for gaps. The words
 around each chain show whether it can be a passage, and those that can are aligned.
@@ -14,7 +15,7 @@ around each chain show whether it can be a passage, and those that can are align
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -23,48 +24,82 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.tables import corpus_table, rows_of, stored
-from larder.llm.text import packed, shingles, slices, unpacked, whole_groups, words
+from larder.llm.text import mix, packed, shingles, slices, unpacked, whole_groups, words
 
 SEED_WORDS = 5
 LEAST_WORDS = 50
 IDENTITY = 0.75
 GAP_COST = 0.02  # for each word skipped in either document; a seed is worth 1
 FEW = 8  # documents that are all matched with each other over a seed they share
-HELD = 2_000_000  # seeds that a task gathers before it sends them on
+WIDE = 30  # words from one 5-gram of a wide seed to the other
+COMMON = 20  # common seeds within a passage's length that ask for wide seeds
+HELD = 400_000  # seeds that a task gathers before it sends them on, some 10 MB
 BUCKET_BYTES = 8 << 20  # of text, whose seeds are matched at once
 CHAINS = "doc_id long, source_id long, places binary, source_places binary, first int, last int, source_first int, source_last int"
+SEEDS = "bucket int, seeds binary, docs binary, places binary, matches binary"
 MATCHES = "doc_id long, source_id long, place int, source_place int"
 SPANS = "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, identity double"
 
 
-def _seeds(buckets: int):
-    """All seeds of many documents, packed by bucket."""
+def narrow_seeds(hashes: np.ndarray) -> list[np.ndarray]:
+    """The seeds at each word of a text: its 5-grams."""
+    return [shingles(hashes, SEED_WORDS)] if len(hashes) >= SEED_WORDS else []
+
+
+def wide_seeds(hashes: np.ndarray) -> list[np.ndarray]:
+    """Pairs of 5-grams ``WIDE`` words apart, and runs of ``LEAST_WORDS`` words."""
+    found = []
+    if len(hashes) >= SEED_WORDS + WIDE:
+        grams = shingles(hashes, SEED_WORDS)
+        found.append(mix(grams[:-WIDE] * np.uint64(3) + grams[WIDE:]))
+    if len(hashes) >= LEAST_WORDS:
+        found.append(shingles(hashes, LEAST_WORDS))
+    return found
+
+
+def _seeds(buckets: int, seeds_of: Callable[[np.ndarray], list[np.ndarray]]):
+    """All seeds of many documents, packed by bucket.
+
+    Where a task alone meets more than ``FEW`` documents with a seed, it matches them with
+    the first of them and sends on only that one, so no bucket fills up with one seed."""
 
     def by_bucket(seed, doc, place):
-        seed, doc, place = map(np.concatenate, (seed, doc, place))
+        seed, doc, place = (np.concatenate(c) for c in (seed, doc, place))
+        order = np.lexsort((place, doc, seed))
+        seed, doc, place = seed[order], doc[order], place[order]
+        new_seed = np.insert(seed[1:] != seed[:-1], 0, True)
+        new_doc = new_seed | np.insert(doc[1:] != doc[:-1], 0, True)
+        group = np.cumsum(new_seed) - 1
+        crowded = (np.bincount(group, new_doc) > FEW)[group]
+        matches = match_seeds(seed[crowded], doc[crowded], place[crowded])
+        first_doc = doc[np.flatnonzero(new_seed)][group]
+        lead = np.flatnonzero(crowded & new_seed)
+        keep = ~crowded | (doc == first_doc)
+        seed, doc, place = seed[keep], doc[keep], place[keep]
         bucket = (seed % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        # Half a hash tells the seeds of a bucket apart; the alignment drops the odd false match.
-        columns = [c[order] for c in ((seed >> np.uint64(32)).astype("<u4"), doc, place)]
         used = np.flatnonzero(np.diff(cuts))
-        blobs = [pa.array([packed(c[cuts[b] : cuts[b + 1]]) for b in used], pa.binary()) for c in columns]
-        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *blobs], ["bucket", "seeds", "docs", "places"])
+        # Half a hash tells the seeds of a bucket apart; the alignment drops the odd false match.
+        blobs = []
+        for c in ((seed >> np.uint64(32)).astype("<u4"), doc, place):
+            c = c[order]
+            blobs.append(pa.array([packed(c[cuts[b] : cuts[b + 1]]) for b in used], pa.binary()))
+        # Matches made here pass through any bucket.
+        own = [packed(np.stack(matches).astype(np.int64)) if len(lead) and i == len(used) // 2 else None for i in range(len(used))]
+        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *blobs, pa.array(own, pa.binary())], [f.split()[0] for f in SEEDS.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in slices(batches, "text"):
-            found = words(part.column("text"))
-            if len(found.hashes) < SEED_WORDS:
-                continue
-            runs = shingles(found.hashes, SEED_WORDS)
-            text = np.repeat(np.arange(part.num_rows), np.diff(found.first))
-            at = np.flatnonzero(text[: len(runs)] == text[SEED_WORDS - 1 :])
-            held.append((runs[at], part.column("doc_id").to_numpy()[text[at]], (at - found.first[text[at]]).astype("<i4")))
-            size += len(at)
-            if size > HELD:
-                yield by_bucket(*zip(*held))
-                held, size = [], 0
+            found, ids = words(part.column("text")), part.column("doc_id").to_numpy()
+            for doc, a, b in zip(ids, found.first, found.first[1:]):
+                for seeds in seeds_of(found.hashes[a:b]):
+                    held.append((seeds, np.full(len(seeds), doc), np.arange(len(seeds), dtype="<i4")))
+                    size += len(seeds)
+                if size > HELD:
+                    yield by_bucket(*zip(*held))
+                    held, size = [], 0
         if size:
             yield by_bucket(*zip(*held))
 
@@ -108,17 +143,10 @@ def match_seeds(seed: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np
 
 def _matched(bucket: pa.Table) -> pa.Table:
     read = lambda column, kind: np.concatenate([unpacked(v, kind) for v in bucket.column(column)])
-    return pa.table(match_seeds(read("seeds", "<u4"), read("docs", np.int64), read("places", "<i4")), names=["doc_id", "source_id", "place", "source_place"])
-
-
-def _long_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
-        found = words(part.column("text"))
-        for doc, a, b in zip(part.column("doc_id"), found.first, found.first[1:]):
-            if b - a >= LEAST_WORDS:
-                runs = shingles(found.hashes[a:b], LEAST_WORDS).view(np.int64)
-                at = np.flatnonzero(np.insert(runs[1:] != runs[:-1], 0, True))
-                yield pa.RecordBatch.from_arrays([pa.array(runs[at]), pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32))], ["run", "doc_id", "place"])
+    found = match_seeds(read("seeds", "<u4"), read("docs", np.int64), read("places", "<i4"))
+    made = [unpacked(v, np.int64).reshape(4, -1) for v in bucket.column("matches") if v.is_valid]
+    columns = [np.concatenate([f, *(m[i] for m in made)]) for i, f in enumerate(found)]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], names=["doc_id", "source_id", "place", "source_place"])
 
 
 def chains(place: list[int], source: list[int]) -> list[list[int]]:
@@ -157,13 +185,13 @@ def chains(place: list[int], source: list[int]) -> list[list[int]]:
 
 
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of each document; one without places marks a document that has only common seeds for a whole passage."""
-    span = LEAST_WORDS - SEED_WORDS
+    """Chains of each document; one without places marks a document with many common seeds close together."""
     for table in whole_groups(batches, "doc_id"):
         doc, other, place, source = (table.column(c).to_numpy() for c in ("doc_id", "source_id", "place", "source_place"))
         common = source < 0
         seen, at = doc[common], place[common]
-        marked = np.unique(seen[span:][(seen[span:] == seen[:-span]) & (at[span:] - at[:-span] == span)])
+        n = COMMON - 1
+        marked = np.unique(seen[n:][(seen[n:] == seen[:-n]) & (at[n:] - at[:-n] <= LEAST_WORDS - SEED_WORDS)])
         rows = [(d, d, b"", b"", 0, 0, 0, 0) for d in marked.tolist()]
         doc, other, place, source = doc[~common], other[~common], place[~common], source[~common]
         # Seeds that follow each other word by word overlap: one in SEED_WORDS and the last say the same.
@@ -299,16 +327,6 @@ def _chains(matches: DataFrame, name: str) -> DataFrame:
     return stored(ordered.mapInArrow(_chained, CHAINS), name)
 
 
-def _run_matches(texts: DataFrame) -> DataFrame:
-    """Every run of ``LEAST_WORDS`` words with the first document that has it."""
-    runs = stored(texts.mapInArrow(_long_runs, "run long, doc_id long, place int"), "long-runs")
-    runs = runs.groupBy("run", "doc_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "places")).alias("first"), F.max("doc_id").alias("last"))
-    first = first.filter("last > first.doc_id").select("run", F.col("first.doc_id").alias("source_id"), F.col("first.places").alias("source_places"))
-    each = runs.join(first, "run").filter("doc_id != source_id").select("doc_id", "source_id", "source_places", F.posexplode("places").alias("nth", "place"))
-    return each.select("doc_id", "source_id", "place", F.expr("element_at(source_places, least(nth + 1, size(source_places)))").alias("source_place"))
-
-
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """One row per passage that an earlier document (by doc_id) also has.
 
@@ -321,10 +339,14 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    seeds = texts.mapInArrow(_seeds(buckets), "bucket int, seeds binary, docs binary, places binary")
-    chained = _chains(seeds.groupBy("bucket").applyInArrow(_matched, MATCHES), "chains")
+
+    def chained_by(seeds_of: Callable[[np.ndarray], list[np.ndarray]], texts: DataFrame, name: str) -> DataFrame:
+        return _chains(texts.mapInArrow(_seeds(buckets, seeds_of), SEEDS).groupBy("bucket").applyInArrow(_matched, MATCHES), name)
+
+    chained = chained_by(narrow_seeds, texts, "chains")
     marked = stored(chained.filter("doc_id = source_id").select("doc_id"), "common-documents")
-    chained = chained.filter("doc_id != source_id").unionByName(_chains(_run_matches(rows_of(texts, marked, "doc_id")), "run-chains"))
+    wide = chained_by(wide_seeds, rows_of(texts, marked, "doc_id"), "wide-chains")
+    chained = chained.unionByName(wide).filter("doc_id != source_id")
 
     letters = stored(texts.mapInArrow(_letters, "doc_id long, letters binary"), "letters").dropDuplicates(["doc_id"])
     near = chained.join(letters, "doc_id").select(*chained.columns, around("first", "last", "00").alias("near"))
@@ -345,14 +367,17 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """The documents with the given word ranges cut from their texts and n_chars updated."""
-    ranges = stored(spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start_word", "end_word"))).alias("cuts")), "cuts")
+    ranges_of = "cuts"
+    while ranges_of in documents.columns:
+        ranges_of += "_"
+    ranges = stored(spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start_word", "end_word"))).alias(ranges_of)), "cuts")
     schema = documents.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = words(part.column("text"))
             texts = part.column("text").to_pylist()
-            for i, cuts in enumerate(part.column("cuts").to_pylist()):
+            for i, cuts in enumerate(part.column(ranges_of).to_pylist()):
                 if cuts:
                     raw, base, first = texts[i].encode(), found.offsets[i], found.first[i]
                     kept, at = [], 0
@@ -361,7 +386,7 @@ def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
                         kept.append(raw[at : max(at, begin)])
                         at = max(at, end)
                     texts[i] = b"".join([*kept, raw[at:]]).decode().strip()
-            part = part.drop_columns(["cuts"])
+            part = part.drop_columns([ranges_of])
             part = part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, part.column("text").type))
             if "n_chars" in part.schema.names:
                 n = part.schema.get_field_index("n_chars")
@@ -370,8 +395,8 @@ def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
     small = ranges.count() <= 200_000
     joined = documents.join(ranges.hint("broadcast") if small else ranges, "doc_id", "left")
-    changed = joined.filter("cuts is not null").select(*documents.columns, "cuts").mapInArrow(cut, schema)
-    return joined.filter("cuts is null").select(*documents.columns).unionByName(changed)
+    changed = joined.filter(F.col(ranges_of).isNotNull()).select(*documents.columns, ranges_of).mapInArrow(cut, schema)
+    return joined.filter(F.col(ranges_of).isNull()).select(*documents.columns).unionByName(changed)
 
 
 def run_repeated_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -132,3 +132,47 @@ def test_pipeline_stages(make_documents, spark, tmp_path):
     assert kept[3] == kept[4]
     packed = corpus_pipeline.run(spark, base)
     assert {x.doc_id for x in packed.select("doc_id").distinct().collect()} == kept[4]
+
+
+def test_pipeline_with_repeated_rows_ids_and_odd_columns(spark, tmp_path):
+    """A row loaded twice, different texts under one doc_id, null ids, and columns named like the stages' own."""
+    shared = prose(1, 80)
+    texts = [" ".join(prose(100 + i, 120)) for i in range(8)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (3, texts[3]), (3, texts[1].upper()), (None, texts[4]), (None, texts[4]),
+            (None, texts[5]), (None, None), (4, None), (5, " ".join(prose(7, 50) + shared)), (5, " ".join(prose(8, 70) + shared)), (6, texts[6])]
+    docs = spark.createDataFrame([(i, t, 0.5, [1], "row", 7, True) for i, t in rows],
+                                 "doc_id long, text string, score double, cuts array<int>, row string, n_chars int, shared boolean")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(6, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    now = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        now = stored(stage(spark, now, str(tmp_path)), "stage")
+        assert now.schema == docs.schema, name
+        if name == "toxicity":
+            assert now.count() == len(rows)
+    left = now.collect()
+    assert {(r.score, tuple(r.cuts), r.row, r.shared) for r in left} == {(0.5, (1,), "row", True)}
+    lower = sorted((r.text or "").lower() for r in left)
+    whole = [t.lower() for t in texts[:7]]
+    assert [t for t in lower if t in whole] == sorted(whole) and len(left) == 10 and lower.count("") == 1
+    cut = [r for r in left if (r.text or "").lower() not in whole and r.text]
+    assert sorted(" ".join(shared) in r.text for r in cut) == [False, True]
+    assert all(r.n_chars == (7 if " ".join(shared) in r.text else len(r.text)) for r in cut)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 10
+
+
+def test_passages_of_common_fragments(make_documents):
+    """72 words with 2 changed, of which each third is in 9 or 100 other documents, too."""
+    r, texts, cases = random.Random(11), [], []
+    for i in range(24):
+        passage = prose(50_000 + i, 72)
+        for k in range(9 if i % 4 else 100):
+            for a in (0, 24, 48):
+                texts.append(" ".join(prose(60_000 + 1000 * i + 3 * k + a, 12) + passage[a : a + 24]))
+        changed = list(passage)
+        for k in r.sample(range(72), 2):
+            changed[k] = f"z{r.randrange(10**6)}"
+        texts += [" ".join(prose(90_000 + i, 30) + passage), " ".join(prose(95_000 + i, 30) + changed)]
+        cases.append(len(texts) - 1)
+    found = {x.doc_id for x in repeated_passages(make_documents(texts)).collect()}
+    assert len(set(cases) & found) >= 0.9 * len(cases) and found <= set(cases)
