@@ -193,7 +193,10 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = COMMON - 1
         marked = np.unique(seen[n:][(seen[n:] == seen[:-n]) & (at[n:] - at[:-n] <= LEAST_WORDS - SEED_WORDS)])
         rows = [(d, d, b"", b"", 0, 0, 0, 0) for d in marked.tolist()]
-        doc, other, place, source = doc[~common], other[~common], place[~common], source[~common]
+        # Two kinds of seeds may say the same.
+        again = np.append(False, (doc[1:] == doc[:-1]) & (other[1:] == other[:-1]) & (place[1:] == place[:-1]) & (source[1:] == source[:-1]))[: len(doc)]
+        fresh = ~common & ~again
+        doc, other, place, source = doc[fresh], other[fresh], place[fresh], source[fresh]
         # Seeds that follow each other word by word overlap: one in SEED_WORDS and the last say the same.
         on = (doc[1:] == doc[:-1]) & (other[1:] == other[:-1]) & (place[1:] == place[:-1] + 1) & (source[1:] == source[:-1] + 1)
         begins, ends = np.insert(~on, 0, True)[: len(doc)], np.append(~on, True)[: len(doc)]
@@ -313,10 +316,11 @@ def passages_along(x: np.ndarray, y: np.ndarray, places: np.ndarray, sources: np
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        read = lambda column, kind: [np.frombuffer(v.as_buffer(), kind) for v in batch.column(column)]
-        columns = (read("words", "<u4"), read("source_words", "<u4"), read("places", "<i4"), read("source_places", "<i4"))
-        for doc, other, *found in zip(batch.column("doc_id").to_pylist(), batch.column("source_id").to_pylist(), *columns):
-            rows += [(doc, a, b, other, c, d, identity) for a, b, c, d, identity in passages_along(*found)]
+        for doc, other, x, y, chains in zip(*(batch.column(c) for c in ("doc_id", "source_id", "words", "source_words", "chains"))):
+            x, y = np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4")
+            for c in chains.as_py():
+                found = passages_along(x, y, np.frombuffer(c["places"], "<i4"), np.frombuffer(c["source_places"], "<i4"))
+                rows += [(doc.as_py(), a, b, other.as_py(), c, d, identity) for a, b, c, d, identity in found]
         types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
         names = [f.split()[0] for f in SPANS.split(", ")]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 7, types)], names)
@@ -359,7 +363,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     ids = stored(chained.select("doc_id").union(chained.select("source_id")).distinct(), "chained-documents")
     sequences = stored(rows_of(texts, ids, "doc_id").mapInArrow(_sequences, "doc_id long, words binary"), "word-sequences").dropDuplicates(["doc_id"])
     sources = sequences.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
-    spans = chained.join(sequences, "doc_id").join(sources, "source_id").mapInArrow(_aligned, SPANS)
+    pairs = chained.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("places", "source_places")).alias("chains"))
+    spans = pairs.join(sequences, "doc_id").join(sources, "source_id").mapInArrow(_aligned, SPANS)
     wider = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"), F.desc("identity"), "source_id", "source_start")
     reached = F.max("end_word").over(wider.rowsBetween(Window.unboundedPreceding, -1))
     return spans.withColumn("reached", reached).filter("reached is null or reached < end_word").drop("reached")
