@@ -210,4 +210,5 @@ def ingredient_demand_forecast(balance: DataFrame, days: int = DEMAND_DAYS) -> D
 
 
 def run_ingredient_demand_forecast(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
-    return ingredient_demand_forecast(Tables(spark, base, scope).stock_balance)
+    """Predictions always learn from the whole history; the scope picks the rows returned."""
+    return scope.apply(ingredient_demand_forecast(Tables(spark, base).stock_balance), date_col="business_date")

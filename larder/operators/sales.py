@@ -19,9 +19,8 @@ SALES_BY_POD_COLUMNS = (
 )
 
 
-def _daily(fact: DataFrame, predicate, dim_expr, dim: str, scope: Scope) -> DataFrame:
-    """Slice, drop re-sent ids, and sum net and transactions per site, date and dimension."""
-    rows = read_range(scope).apply(fact.filter(predicate), "site_id", "calendar_date")
+def _daily(rows: DataFrame, dim_expr, dim: str) -> DataFrame:
+    """Drop re-sent ids, and sum net and transactions per site, date and dimension."""
     rows = distinct_ids(rows.select("id", "site_id", "calendar_date", "date_time", "pod",
                                     "net_amount", "transaction_count"))
     return rows.groupBy("site_id", "calendar_date", dim_expr.alias(dim)).agg(
@@ -45,8 +44,8 @@ def sales_by_pod(fact: DataFrame, site: DataFrame, view: str = "D", scope: Scope
     rows; growth compares with 364 days earlier.
     """
     view = check_view(view)
-    daily = _daily(fact, slices.terminal() if predicate is None else predicate, F.col("pod"), "pod", scope)
-    aligned = align_prior_year(daily, ["site_id", "calendar_date", "pod"], report_bounds(daily, scope))
+    rows = read_range(scope).apply(fact.filter(slices.terminal() if predicate is None else predicate), "site_id", "calendar_date")
+    aligned = align_prior_year(_daily(rows, F.col("pod"), "pod"), ["site_id", "calendar_date", "pod"], report_bounds(rows, scope))
     out = shares_and_growth(four_levels(aligned, "pod"), view, "pod", "Total")
     out = _with_site_names(out, site).withColumn(
         "sort_order", pod_sort("pod") - F.when(F.col("level") >= 2, config.GRAND_SORT_OFFSET).otherwise(0))
@@ -81,15 +80,14 @@ def sales_by_daypart(fact: DataFrame, site: DataFrame, view: str = "D", scope: S
     """
     view = check_view(view)
     part = day_part_of(F.hour(local_time("date_time")))
-    daily = _daily(fact, slices.terminal() if predicate is None else predicate, part, "day_part", scope)
+    rows = read_range(scope).apply(fact.filter(slices.terminal() if predicate is None else predicate), "site_id", "calendar_date")
     keys = ["site_id", "calendar_date", "day_part"]
-    aligned = align_prior_year(daily, keys, report_bounds(daily, scope))
+    aligned = align_prior_year(_daily(rows, part, "day_part"), keys, report_bounds(rows, scope))
     parts = _day_part_table(fact.sparkSession)
-    all_parts = F.array(*[F.lit(label) for _, _, label, _ in config.DAY_PARTS])
-    grid = aligned.select("site_id", "calendar_date").distinct().select(
-        "site_id", "calendar_date", F.explode(all_parts).alias("day_part"))
-    sums = aligned.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("cy_net", "cy_tx", "py_net", "py_tx")])
-    filled = grid.join(sums, keys, "left").na.fill(0, ["cy_net", "cy_tx", "py_net", "py_tx"])
+    # Every row stands for all four parts of its site-day and has values for its own only.
+    every = F.explode(F.array(*[F.lit(label) for _, _, label, _ in config.DAY_PARTS]))
+    filled = aligned.withColumnRenamed("day_part", "_own").withColumn("day_part", every).select(
+        *keys, *[F.when(F.col("_own") == F.col("day_part"), F.col(c)).alias(c) for c in ("cy_net", "cy_tx", "py_net", "py_tx")])
     out = shares_and_growth(four_levels(filled, "day_part"), view, "day_part", config.DAY_PART_TOTAL)
     out = _with_site_names(out, site).join(bounded(parts), "day_part", "left")
     out = out.withColumn(

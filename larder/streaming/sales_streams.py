@@ -108,13 +108,13 @@ def dropped_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest(spark, f"{out_dir}/dropped", ["site_id"])
 
 
-def late_arrivals_stream(feed: DataFrame, late_hours: int = 24) -> DataFrame:
+def late_arrivals_stream(feed: DataFrame, late_hours: int = 24, copy_days: int = 30) -> DataFrame:
     """Per site and calendar date: rows arriving more than ``late_hours`` after their
     time, their net, the longest delay in whole hours and all rows of the site-day.
-    Ids count once, at their first arrival: the watermark on loaded_at keeps each id
-    while copies can still arrive."""
+    Ids count once, at their first arrival: each is remembered for ``copy_days`` of arrival
+    time, so that copies sent again within that time are left out."""
     rows = feed.withColumn("arrival_time", as_instant("loaded_at")).withWatermark(
-        "arrival_time", "1 day").dropDuplicatesWithinWatermark(["id"])
+        "arrival_time", f"{copy_days} days").dropDuplicatesWithinWatermark(["id"])
     late = F.col("loaded_at") > F.col("date_time") + _hours(late_hours)
     delay = F.timestamp_diff("HOUR", F.col("date_time"), F.col("loaded_at"))
     return rows.groupBy("site_id", "calendar_date").agg(

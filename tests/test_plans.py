@@ -53,6 +53,13 @@ def test_fact_scan_reads_only_used_columns(spark, sf0001):
             assert "loaded_at" not in schema and "quantity" not in schema
 
 
+@pytest.mark.parametrize("run", [sales.run_sales_by_pod, sales.run_sales_by_daypart, hourly.run_sales_daily_grid])
+def test_measures_are_read_once(spark, sf0001, run):
+    """Any other scan of the fact only finds the range of dates."""
+    scans = _fact_scans(_plan(run(spark, sf0001)))
+    assert sum("net_amount" in re.search(r"ReadSchema: struct<([^>]*)", scan).group(1) for scan in scans) == 1
+
+
 def test_scoped_reports_equal_the_filtered_whole(spark, sf01):
     from pyspark.sql import functions as F
     sf001 = sf01

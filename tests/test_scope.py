@@ -23,6 +23,14 @@ def test_dates_do_not_change_values(spark, sf001, run, date):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
 
 
+def test_last_days_of_demand_keep_their_predictions(spark, sf001):
+    whole = forecast.run_ingredient_demand_forecast(spark, sf001)
+    last = whole.agg(F.max("business_date")).first()[0]
+    got = forecast.run_ingredient_demand_forecast(spark, sf001, Scope(None, last - dt.timedelta(2), last))
+    want = whole.filter(F.col("business_date") >= F.lit(last - dt.timedelta(2)))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) and not got.filter("predicted_portions > 0").isEmpty()
+
+
 def test_transfer_flows_of_one_site(spark, sf001):
     whole = transfers.run_transfer_flows(spark, sf001)
     site = whole.filter("site_id is not null").first().site_id

@@ -61,33 +61,43 @@ def test_resume_after_stop_counts_each_row_once(spark, oracle, same_rows, odd, j
     same_rows(resumed, oracle(odd, reference_sql(sql, "larder.streaming")), key)
 
 
+FEED = pa.schema([
+    ("id", pa.int64()), ("site_id", pa.int64()), ("period_id", pa.int64()), ("fact_type_id", pa.int64()),
+    ("date_period_dim_id", pa.int64()), ("calendar_date", pa.date32()), ("date_time", pa.timestamp("us")),
+    ("pos_id", pa.int64()), ("pod", pa.string()), ("product_sale_type_id", pa.int64()),
+    ("product_id", pa.int64()), ("tender_type_id", pa.int64()), ("operation_id", pa.int64()),
+    ("operation_kind_id", pa.int64()), ("cash_drawer_id", pa.int64()), ("sale_type_id", pa.int64()),
+    ("net_amount", pa.decimal128(18, 4)), ("tax_amount", pa.decimal128(18, 4)),
+    ("quantity", pa.decimal128(18, 4)), ("transaction_count", pa.int32()), ("loaded_at", pa.timestamp("us")),
+])
+SOLD = dt.datetime(2025, 3, 1, 10, 20)
+
+
+def _land_rows(landing: str, name: str, rows: list[tuple[int, dt.timedelta]]) -> None:
+    """Made-up terminal rows of one quarter hour, each an id and how long after it landed."""
+    values = [[i, 5, None, 1, 15, SOLD.date(), SOLD, 1, "FC", 1, None, None, None, None, None, None, Decimal("12.5000"), None, None, 2, SOLD + delay]
+              for i, delay in rows]
+    pq.write_table(pa.Table.from_pylist([dict(zip(FEED.names, v)) for v in values], FEED), os.path.join(landing, name))
+
+
 def test_rows_over_thirty_days_late_are_dropped_and_counted(spark):
-    # Made-up feed: one on-time terminal row, its re-sent copy, and one row 31 days late.
-    schema = pa.schema([
-        ("id", pa.int64()), ("site_id", pa.int64()), ("period_id", pa.int64()), ("fact_type_id", pa.int64()),
-        ("date_period_dim_id", pa.int64()), ("calendar_date", pa.date32()), ("date_time", pa.timestamp("us")),
-        ("pos_id", pa.int64()), ("pod", pa.string()), ("product_sale_type_id", pa.int64()),
-        ("product_id", pa.int64()), ("tender_type_id", pa.int64()), ("operation_id", pa.int64()),
-        ("operation_kind_id", pa.int64()), ("cash_drawer_id", pa.int64()), ("sale_type_id", pa.int64()),
-        ("net_amount", pa.decimal128(18, 4)), ("tax_amount", pa.decimal128(18, 4)),
-        ("quantity", pa.decimal128(18, 4)), ("transaction_count", pa.int32()), ("loaded_at", pa.timestamp("us")),
-    ])
-    t = dt.datetime(2025, 3, 1, 10, 20)
-
-    def row(i, loaded):
-        return [i, 5, None, 1, 15, t.date(), t, 1, "FC", 1, None, None, None, None, None, None,
-                Decimal("12.5000"), None, None, 2, loaded]
-    rows = [row(1, t + dt.timedelta(minutes=5)), row(1, t + dt.timedelta(minutes=5)),
-            row(2, t + dt.timedelta(days=31))]
+    """One on-time row, its re-sent copy, and one row 31 days late."""
     landing, out = _dir(), _dir()
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema),
-                   os.path.join(landing, "part-000.parquet"))
+    _land_rows(landing, "part-000.parquet", [(1, dt.timedelta(minutes=5)), (1, dt.timedelta(minutes=5)), (2, dt.timedelta(days=31))])
     got = ss.stream_quarter_hour_sales(spark, landing, out).collect()
     assert [(r.bucket_start, r.net_amount, r.transaction_count, r.row_count) for r in got] == [
         (dt.datetime(2025, 3, 1, 10, 15), Decimal("12.5000"), 2, 1)]
     assert [(r.site_id, r.dropped_rows) for r in ss.dropped_rows(spark, out).collect()] == [(5, 1)]
 
 
+def test_copies_that_land_days_later_count_once(spark):
+    landing, out = _dir(), _dir()
+    for day, rows in enumerate([[(1, 0), (2, 2)], [(3, 3)], [(1, 5), (2, 5)]]):  # ids and days after the sale
+        _land_rows(landing, f"part-{day}.parquet", [(i, dt.timedelta(days=d, minutes=5)) for i, d in rows])
+        got = ss.stream_late_arrivals(spark, landing, out, max_files_per_trigger=1)
+    assert [(r.late_rows, r.total_rows, r.max_delay_hours) for r in got.collect()] == [(2, 3, 72)]
+
+
 def test_star_presses_in_any_batches_and_after_a_stop(spark):
     """Made-up presses: each report and person with an odd number of them stays a favourite."""
     import random
