@@ -32,7 +32,7 @@ IDENTITY = 0.75
 GAP_COST = 0.02  # for each word skipped in either document; a seed is worth 1
 FEW = 8  # documents that are all matched with each other over a seed they share
 WIDE = 30  # words from one 5-gram of a wide seed to the other
-COMMON = 20  # common seeds within a passage's length that ask for wide seeds
+COMMON = 10  # marked common seeds, half of all, within a passage's length that ask for wide seeds
 HELD = 400_000  # seeds that a task gathers before it sends them on, some 10 MB
 BUCKET_BYTES = 8 << 20  # of text, whose seeds are matched at once
 CHAINS = "doc_id long, source_id long, places binary, source_places binary, first int, last int, source_first int, source_last int"
@@ -41,23 +41,18 @@ MATCHES = "doc_id long, source_id long, place int, source_place int"
 SPANS = "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, identity double"
 
 
-def narrow_seeds(hashes: np.ndarray) -> list[np.ndarray]:
-    """The seeds at each word of a text: its 5-grams."""
-    return [shingles(hashes, SEED_WORDS)] if len(hashes) >= SEED_WORDS else []
+def narrow_seeds(hashes: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """The seeds at each word, with the number of words that each covers: 5-grams."""
+    return [(shingles(hashes, SEED_WORDS), SEED_WORDS)]
 
 
-def wide_seeds(hashes: np.ndarray) -> list[np.ndarray]:
+def wide_seeds(hashes: np.ndarray) -> list[tuple[np.ndarray, int]]:
     """Pairs of 5-grams ``WIDE`` words apart, and runs of ``LEAST_WORDS`` words."""
-    found = []
-    if len(hashes) >= SEED_WORDS + WIDE:
-        grams = shingles(hashes, SEED_WORDS)
-        found.append(mix(grams[:-WIDE] * np.uint64(3) + grams[WIDE:]))
-    if len(hashes) >= LEAST_WORDS:
-        found.append(shingles(hashes, LEAST_WORDS))
-    return found
+    grams = shingles(hashes, SEED_WORDS)
+    return [(mix(grams[:-WIDE] * np.uint64(3) + grams[WIDE:]), SEED_WORDS + WIDE), (shingles(hashes, LEAST_WORDS), LEAST_WORDS)]
 
 
-def _seeds(buckets: int, seeds_of: Callable[[np.ndarray], list[np.ndarray]]):
+def _seeds(buckets: int, seeds_of: Callable[[np.ndarray], list[tuple[np.ndarray, int]]]):
     """All seeds of many documents, packed by bucket.
 
     Where a task alone meets more than ``FEW`` documents with a seed, it matches them with
@@ -65,16 +60,17 @@ def _seeds(buckets: int, seeds_of: Callable[[np.ndarray], list[np.ndarray]]):
 
     def by_bucket(seed, doc, place):
         seed, doc, place = (np.concatenate(c) for c in (seed, doc, place))
-        order = np.lexsort((place, doc, seed))
+        if (doc[1:] < doc[:-1]).any():
+            order = np.argsort(doc, kind="stable")
+            seed, doc, place = seed[order], doc[order], place[order]
+        order = np.argsort(seed, kind="stable")  # by document and place within a seed
         seed, doc, place = seed[order], doc[order], place[order]
         new_seed = np.insert(seed[1:] != seed[:-1], 0, True)
-        new_doc = new_seed | np.insert(doc[1:] != doc[:-1], 0, True)
         group = np.cumsum(new_seed) - 1
+        new_doc = new_seed | np.insert(doc[1:] != doc[:-1], 0, True)
         crowded = (np.bincount(group, new_doc) > FEW)[group]
         matches = match_seeds(seed[crowded], doc[crowded], place[crowded])
-        first_doc = doc[np.flatnonzero(new_seed)][group]
-        lead = np.flatnonzero(crowded & new_seed)
-        keep = ~crowded | (doc == first_doc)
+        keep = ~crowded | (doc == doc[new_seed][group])
         seed, doc, place = seed[keep], doc[keep], place[keep]
         bucket = (seed % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
@@ -86,20 +82,23 @@ def _seeds(buckets: int, seeds_of: Callable[[np.ndarray], list[np.ndarray]]):
             c = c[order]
             blobs.append(pa.array([packed(c[cuts[b] : cuts[b + 1]]) for b in used], pa.binary()))
         # Matches made here pass through any bucket.
-        own = [packed(np.stack(matches).astype(np.int64)) if len(lead) and i == len(used) // 2 else None for i in range(len(used))]
+        own = [packed(np.stack(matches).astype(np.int64)) if len(matches[0]) and i == 0 else None for i in range(len(used))]
         return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *blobs, pa.array(own, pa.binary())], [f.split()[0] for f in SEEDS.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in slices(batches, "text"):
             found, ids = words(part.column("text")), part.column("doc_id").to_numpy()
-            for doc, a, b in zip(ids, found.first, found.first[1:]):
-                for seeds in seeds_of(found.hashes[a:b]):
-                    held.append((seeds, np.full(len(seeds), doc), np.arange(len(seeds), dtype="<i4")))
-                    size += len(seeds)
-                if size > HELD:
-                    yield by_bucket(*zip(*held))
-                    held, size = [], 0
+            if len(found.hashes) < SEED_WORDS:
+                continue
+            text = np.repeat(np.arange(part.num_rows), np.diff(found.first))
+            for seeds, covered in seeds_of(found.hashes):
+                at = np.flatnonzero(text[: len(seeds)] == text[covered - 1 :])
+                held.append((seeds[at], ids[text[at]], (at - found.first[text[at]]).astype("<i4")))
+                size += len(at)
+            if size > HELD:
+                yield by_bucket(*zip(*held))
+                held, size = [], 0
         if size:
             yield by_bucket(*zip(*held))
 
@@ -110,7 +109,7 @@ def match_seeds(seed: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np
     """Columns doc_id, source_id, place and source_place of the matches.
 
     Every place of a seed that more than ``FEW`` documents have is also given once with
-    the source place -1."""
+    the source place -1, for half of these seeds, picked by their hash."""
     order = np.argsort(seed)
     same = seed[order][1:] == seed[order][:-1]
     order = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
@@ -128,7 +127,7 @@ def match_seeds(seed: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np
     rank, many = own - start[group], np.diff(np.append(start, len(first)))[group] > FEW
     # Where one word follows itself again and again, its first seed stands for all.
     fresh = new_doc | np.insert(place[1:] != place[:-1] + 1, 0, True)
-    found = [(np.flatnonzero(many), None)]
+    found = [(np.flatnonzero(many & (seed & seed.dtype.type(1) == 0)), None)]
     for k in range(FEW - 1):
         at = np.flatnonzero(fresh & (rank > k) & ~many if k else fresh & (rank > 0))
         # A seed's second place in a document meets its second in the other, so texts that repeat themselves stay in step.
@@ -344,7 +343,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
-    def chained_by(seeds_of: Callable[[np.ndarray], list[np.ndarray]], texts: DataFrame, name: str) -> DataFrame:
+    def chained_by(seeds_of: Callable[[np.ndarray], list[tuple[np.ndarray, int]]], texts: DataFrame, name: str) -> DataFrame:
         return _chains(texts.mapInArrow(_seeds(buckets, seeds_of), SEEDS).groupBy("bucket").applyInArrow(_matched, MATCHES), name)
 
     chained = chained_by(narrow_seeds, texts, "chains")
