@@ -32,7 +32,8 @@ IDENTITY = 0.75
 GAP_COST = 0.02  # for each word skipped in either document; a seed is worth 1
 FEW = 8  # documents that are all matched with each other over a seed they share
 WIDE = 30  # words from one 5-gram of a wide seed to the other
-COMMON = 10  # marked common seeds, half of all, within a passage's length that ask for wide seeds
+COMMON = 20  # common seeds within a passage's length that ask for wide seeds
+CROWD = 64  # documents that a task meets with one seed before it matches them itself
 HELD = 400_000  # seeds that a task gathers before it sends them on, some 10 MB
 BUCKET_BYTES = 8 << 20  # of text, whose seeds are matched at once
 CHAINS = "doc_id long, source_id long, places binary, source_places binary, first int, last int, source_first int, source_last int"
@@ -55,7 +56,7 @@ def wide_seeds(hashes: np.ndarray) -> list[tuple[np.ndarray, int]]:
 def _seeds(buckets: int, seeds_of: Callable[[np.ndarray], list[tuple[np.ndarray, int]]]):
     """All seeds of many documents, packed by bucket.
 
-    Where a task alone meets more than ``FEW`` documents with a seed, it matches them with
+    Where a task alone meets more than ``CROWD`` documents with a seed, it matches them with
     the first of them and sends on only that one, so no bucket fills up with one seed."""
 
     def by_bucket(seed, doc, place):
@@ -68,7 +69,7 @@ def _seeds(buckets: int, seeds_of: Callable[[np.ndarray], list[tuple[np.ndarray,
         new_seed = np.insert(seed[1:] != seed[:-1], 0, True)
         group = np.cumsum(new_seed) - 1
         new_doc = new_seed | np.insert(doc[1:] != doc[:-1], 0, True)
-        crowded = (np.bincount(group, new_doc) > FEW)[group]
+        crowded = (np.bincount(group, new_doc) > CROWD)[group]
         matches = match_seeds(seed[crowded], doc[crowded], place[crowded])
         keep = ~crowded | (doc == doc[new_seed][group])
         seed, doc, place = seed[keep], doc[keep], place[keep]
@@ -109,7 +110,7 @@ def match_seeds(seed: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np
     """Columns doc_id, source_id, place and source_place of the matches.
 
     Every place of a seed that more than ``FEW`` documents have is also given once with
-    the source place -1, for half of these seeds, picked by their hash."""
+    the source place -1."""
     order = np.argsort(seed)
     same = seed[order][1:] == seed[order][:-1]
     order = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
@@ -127,7 +128,7 @@ def match_seeds(seed: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np
     rank, many = own - start[group], np.diff(np.append(start, len(first)))[group] > FEW
     # Where one word follows itself again and again, its first seed stands for all.
     fresh = new_doc | np.insert(place[1:] != place[:-1] + 1, 0, True)
-    found = [(np.flatnonzero(many & (seed & seed.dtype.type(1) == 0)), None)]
+    found = [(np.flatnonzero(many), None)]
     for k in range(FEW - 1):
         at = np.flatnonzero(fresh & (rank > k) & ~many if k else fresh & (rank > 0))
         # A seed's second place in a document meets its second in the other, so texts that repeat themselves stay in step.
