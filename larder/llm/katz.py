@@ -1,18 +1,20 @@
-"""Katz backoff language model over words, counted and evaluated on the cluster.
+"""Katz backoff language model over all words, counted and evaluated on the cluster.
 
-The most frequent words are classes of their own; all others share one class, within
-which they are weighted by their counts. Pairs of classes have Good-Turing discounted
-counts, and what the discounts free goes to unseen pairs through backoff weights that
-make every distribution sum to 1.
+Pairs of words that the training texts hold have Good-Turing discounted counts. What the
+discounts free goes to unseen pairs through a backoff weight for each first word, which
+makes every distribution sum to 1; below pairs, a word's own count decides.
 
-Counts of frequent words and pairs are few and go to every task. Tokens that need any
-other count are sent, packed by bucket, to the part of the count table that has it,
-and the sums come back packed by where they were asked.
+The model is one table with a row for each word and each pair. A word's row holds its
+backoff weight, a pair's row what it adds to the score beyond backing off, so the score
+of a text is a sum over the rows that its tokens find. The most frequent rows go to every
+task. Tokens that need any other are sent, packed by bucket, to the part of the table that
+has it, and the sums come back packed by where they were asked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,131 +25,96 @@ from pyspark.sql import functions as F
 from larder.llm.tables import corpus_table, stored
 from larder.llm.text import mix, packed, slices, unpacked, words
 
-CLASSES = 30_000
 FREQUENT = 200_000
 DISCOUNTED = 5  # pairs counted more often keep their whole count
 HELD = 4_000_000  # keys that a task gathers before it sends them on
-BUCKET_COUNTS = 400_000
-WORD = np.uint64(1 << 63)  # set in the key of every word; keys of pairs are small
-END = mix(np.array([1], np.uint64))[0] | WORD
+BUCKET_ROWS, BUCKET_BYTES = 400_000, 8 << 20  # of the model, and of the texts that ask it
+WORD = np.uint64(1 << 63)  # set in the key of every word, clear in those of pairs
+PAIR = np.uint64((1 << 63) - 1)
+END, START = mix(np.array([1, 2], np.uint64)) | WORD
 SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 class Tokens(NamedTuple):
     key: np.ndarray  # every word and each text's end
+    before: np.ndarray  # the word before it, or START
     text: np.ndarray
-    opens: np.ndarray  # whether a token is the first of its text
+    size: np.ndarray  # tokens by text
 
 
 def tokens_of(texts: pa.Array) -> Tokens:
     found = words(texts)
     key = np.insert(found.hashes | WORD, found.first[1:], END)
     size = np.diff(found.first) + 1
-    opens = np.zeros(len(key), bool)
-    opens[np.cumsum(size) - size] = True
-    return Tokens(key, np.repeat(np.arange(len(texts)), size), opens)
+    before = np.roll(key, 1)
+    before[np.cumsum(size) - size] = START
+    return Tokens(key, before, np.repeat(np.arange(len(texts)), size), size)
 
 
-class Counts:
-    """Sorted keys with their counts; ``of`` gives 0 and False for a key that is not there."""
+def pair_keys(before: np.ndarray, key: np.ndarray) -> np.ndarray:
+    return ((before << np.uint64(1)) ^ key) & PAIR
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.counts = keys[order], counts[order]
 
-    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        there = self.keys[at] == keys
-        return np.where(there, self.counts[at], 0), there
+def pair_key(before: Column, key: Column) -> Column:
+    """The same in Spark."""
+    return F.shiftleft(before, 1).bitwiseXOR(key).bitwiseAND(F.lit(int(PAIR)))
 
 
-class Classes:
-    """Class 0 is every rare word; a text's start is a context of its own."""
+class Rows:
+    """Rows of the model by key; a key that is not there has count and value 0."""
 
-    def __init__(self, frequent: np.ndarray):
-        self.keys = np.sort(frequent)
-        self.size = len(frequent) + 1
+    def __init__(self, rows: pa.Table):
+        key = rows.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        self.key, self.n, self.value = key[order], rows.column("n").to_numpy()[order], rows.column("value").to_numpy()[order]
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, keys), self.size - 2)
-        return np.where(self.keys[at] == keys, at + 1, 0)
-
-    def pairs(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's class and the key of its pair with the class before it."""
-        own = self.of(tokens.key)
-        before = np.where(tokens.opens, self.size, np.roll(own, 1))
-        return own, (before * self.size + own).astype(np.uint64)
+    def of(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.key):
+            return np.zeros(len(key), np.int64), np.zeros(len(key))
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        there = self.key[at] == key
+        return np.where(there, self.n[at], 0), np.where(there, self.value[at], 0.0)
 
 
 class Model(NamedTuple):
-    classes: Classes
-    words: Counts  # the frequent ones
-    pairs: Counts
+    table: DataFrame  # key, n and value of every word and pair
     total: int  # training tokens
     distinct: int
-    rare_total: int
-    rare_distinct: int
-    discount: np.ndarray  # by count; 1 from DISCOUNTED + 1 on
-    backoff: np.ndarray  # log10 by context
-    follow: np.ndarray  # log10 of what a context's counts are divided by
-    single: np.ndarray  # log10 probability of each class on its own
-
-    def word_scores(self, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Base score of words, and their log10 share of the class of rare words."""
-        rise = np.log10(count + 1.0)
-        return rise - np.log10(self.total + self.distinct + 1), rise - np.log10(self.rare_total + self.rare_distinct + 1)
-
-    def pair_scores(self, pair: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """A seen pair has its discounted count; an unseen one backs off to the class alone."""
-        context, own = np.divmod(pair.astype(np.int64), self.classes.size)
-        discounted = np.maximum(count, 1) * self.discount[np.minimum(count, DISCOUNTED + 1)]
-        return np.where(count > 0, np.log10(discounted) - self.follow[context], self.backoff[context] + self.single[own])
 
 
-def _tally(keys: Callable[[Tokens], np.ndarray]):
-    """Count keys in a task before they are shuffled."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, counts, size = [], [], 0
-
-        def merged():
-            key, which = np.unique(np.concatenate(held), return_inverse=True)
-            return key, np.bincount(which, np.concatenate(counts)).astype(np.int64)
-
-        for part in slices(batches, "text"):
-            key, count = np.unique(keys(tokens_of(part.column("text"))), return_counts=True)
-            held.append(key)
-            counts.append(count)
-            size += len(key)
-            if size > HELD:
-                key, count = merged()
-                held, counts, size = [key], [count], len(key)
-                if size > HELD // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count)], ["key", "n"])
-                    held, counts, size = [], [], 0
-        if held:
-            key, count = merged()
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count)], ["key", "n"])
-
-    return run
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count pairs in a task before they are shuffled."""
+    held, size = [], 0
 
+    def counted(before, own, n):
+        _, first, which = np.unique(pair_keys(before, own), return_index=True, return_inverse=True)
+        return before[first], own[first], np.bincount(which, n).astype(np.int64)
 
-def count_keys(texts: DataFrame, keys: Callable[[Tokens], np.ndarray], name: str) -> DataFrame:
-    return stored(texts.mapInArrow(_tally(keys), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), name)
+    def merged():
+        return counted(*map(np.concatenate, zip(*held)))
 
+    def batch(before, own, n):
+        return pa.RecordBatch.from_arrays([pa.array(before.view(np.int64)), pa.array(own.view(np.int64)), pa.array(n)], ["before", "own", "n"])
 
-def most_frequent(counts: DataFrame, n: int) -> Counts:
-    rows = counts.orderBy(F.desc("n"), "key").limit(n).toArrow()
-    return Counts(rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy())
+    for part in slices(batches, "text"):
+        tokens = tokens_of(part.column("text"))
+        held.append(counted(tokens.before, tokens.key, np.ones(len(tokens.key))))
+        size += len(held[-1][0])
+        if size > HELD:
+            held = [merged()]
+            size = len(held[0][0])
+            if size > HELD // 2:
+                yield batch(*held[0])
+                held, size = [], 0
+    if held:
+        yield batch(*merged())
 
 
-def discounts(times: dict[int, int]) -> np.ndarray:
-    """Good-Turing discounts from the number of pairs seen once, twice and so on.
+def discounts(times: dict[int, int]) -> list[float]:
+    """Good-Turing discounts by count, from the number of pairs seen once, twice and so on.
 
     Where these are too uneven for a discount between 0 and 1, the count stays whole."""
-    out = np.ones(DISCOUNTED + 2)
+    out = [1.0] * (DISCOUNTED + 2)
     once = times.get(1, 0)
     tail = (DISCOUNTED + 1) * times.get(DISCOUNTED + 1, 0) / once if once else 1.0
     for r in range(1, DISCOUNTED + 1):
@@ -157,64 +124,71 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return out
 
 
-def fit_katz(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """The model's bounded part and the table of all counts (key, n)."""
-    unigrams = count_keys(texts, lambda t: t.key, "word-counts")
-    frequent = most_frequent(unigrams, FREQUENT)
-    top = np.lexsort((frequent.keys, -frequent.counts))[:CLASSES]
-    classes = Classes(np.append(frequent.keys[top], END) if END not in frequent.keys[top] else frequent.keys[top])
-    pairs = count_keys(texts, lambda t: classes.pairs(t)[1], "pair-counts")
+def _joined(pairs: DataFrame, side: DataFrame, key: str, frequent: Column) -> DataFrame:
+    """Pairs with the row of ``side`` for one of their words. Fewer than FREQUENT words are
+    ``frequent``; they are broadcast, so that no task gets all pairs of a common word."""
+    common = F.broadcast(side.filter(frequent))
+    rare = pairs.join(F.broadcast(side.filter(frequent).select(key)), key, "left_anti").join(side.filter(~frequent), key)
+    return pairs.join(common, key).unionByName(rare)
 
-    totals = unigrams.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
+
+def fit_katz(texts: DataFrame) -> Model:
+    """Learn from the column ``text``; counts, discounts and weights cover every word and pair."""
+    pairs = texts.mapInArrow(_tally, "before long, own long, n long")
+    pairs = stored(pairs.groupBy("before", "own").agg(F.sum("n").alias("n")), "word-pairs")
+    # Each token ends one pair, so the pairs hold the words' counts as well.
+    single = stored(pairs.groupBy("own").agg(F.sum("n").alias("own_n")), "words")
+    totals = single.agg(F.sum("own_n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     total, distinct = totals.n or 0, totals.v
-    own = np.zeros(classes.size, np.int64)
-    own[1:] = frequent.of(classes.keys)[0]
-    rare_total, rare_distinct = total - int(own.sum()), distinct - int((own > 0).sum())
-    own[0] = rare_total
-    single = (own + 1) / (total + classes.size)
-
-    times = {r.n: r.pairs for r in pairs.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("pairs")).collect()}
-    discount = discounts(times)
-    # Per context: its count, what the discounts free, and the single probability of what follows it.
-    freed = F.element_at(F.array(*[F.lit(float(r * (1 - d))) for r, d in enumerate(discount)]), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    size = classes.size
-    follower = texts.sparkSession.createDataFrame(pa.table({"own": np.arange(size), "alone": single}))
-    context = pairs.select(F.floor(F.col("key") / size).alias("context"), (F.col("key") % size).alias("own"), "n", freed.alias("freed"))
-    # One row for each class, so at most CLASSES + 2 rows on either side of the driver.
-    sums = context.join(F.broadcast(follower), "own").groupBy("context").agg(F.sum("n"), F.sum("freed"), F.sum("alone"), F.count(F.lit(1))).toArrow()
-    seen, free, covered, followers = np.zeros((4, size + 1))
-    at = sums.column(0).to_numpy()
-    for target, column in zip((seen, free, covered, followers), sums.columns[1:]):
-        target[at] = column.to_numpy()
+    times = pairs.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count(F.lit(1)).alias("pairs")).collect()
+    discount = F.array(*map(F.lit, discounts({r.n: r.pairs for r in times})))
+    kept = F.col("n") * F.element_at(discount, F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1)
+    alone = (F.col("own_n") + 1) / F.lit(float(total + distinct + 1))
+
+    pairs = _joined(pairs, single, "own", F.col("own_n") * FREQUENT > total)
+    sums = pairs.groupBy("before").agg(F.sum("n").alias("seen"), F.sum(F.col("n") - kept).alias("freed"), F.sum(alone).alias("covered"))
     # One more event than counted stands for something new, so unseen pairs always have a share.
-    # Where every class has followed, there is none, and the discounted counts share the whole.
-    follow = np.log10(np.where(followers == size, seen - free, seen + 1))
-    backoff = np.log10(free + 1) - np.log10(seen + 1) - np.log10(np.maximum(1 - covered, 1e-12))
-    model = Model(classes, frequent, most_frequent(pairs, FREQUENT), total, distinct, rare_total, rare_distinct, discount, backoff, follow, np.log10(single))
-    return model, unigrams.unionByName(pairs)
+    # Words that were never seen keep ``covered`` below 1.
+    uncovered = F.greatest(1 - F.col("covered"), F.lit(1 / (total + distinct + 1)))
+    backoff = F.log10((F.col("freed") + 1) / (F.col("seen") + 1) / uncovered)
+    contexts = stored(sums.select("before", "seen", backoff.alias("backoff")), "backoff-weights")
+
+    gain = F.log10(kept / (F.col("seen") + 1)) - F.col("backoff") - F.log10(alone)
+    seen_pairs = _joined(pairs, contexts, "before", F.col("seen") * FREQUENT > total)
+    start = F.col("before") == int(START.view(np.int64))
+    table = seen_pairs.select(pair_key(F.col("before"), F.col("own")).alias("key"), "n", gain.alias("value")).unionByName(
+        single.join(contexts.withColumnRenamed("before", "own"), "own", "left").select(F.col("own").alias("key"), F.col("own_n").alias("n"), F.coalesce("backoff", F.lit(0.0)).alias("value"))
+    ).unionByName(contexts.filter(start).select(F.lit(int(START & PAIR)).alias("key"), F.col("seen").alias("n"), F.col("backoff").alias("value")))
+    return Model(stored(table, "language-model"), total, distinct)
+
+
+def _asked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words and pairs and of each text's start, their texts, and tokens by text."""
+    tokens = tokens_of(texts)
+    every = np.arange(len(texts))
+    keys = np.concatenate([tokens.key, pair_keys(tokens.before, tokens.key), np.full(len(texts), START & PAIR)])
+    return keys, np.concatenate([tokens.text, tokens.text, every]), tokens.size
+
 
+def _sums(found: tuple[np.ndarray, np.ndarray], key: np.ndarray, text: np.ndarray, n: int, size: int) -> list[np.ndarray]:
+    """Known words, base score and score of each of ``n`` texts over the rows found for keys.
 
-def _sums(model: Model, key: np.ndarray, count: np.ndarray, text: np.ndarray, n: int) -> list[np.ndarray]:
-    """Known words, base score and score of each of ``n`` texts over keys of words and pairs."""
+    ``size`` is what the words' counts are divided by."""
+    count, value = found
     word = key >= WORD
-    base, share = model.word_scores(count[word])
-    rare = model.classes.of(key[word]) == 0
-    score = np.bincount(text[word], np.where(rare, share, 0), n) + np.bincount(text[~word], model.pair_scores(key[~word], count[~word]), n)
-    return [np.bincount(text[word], count[word] > 0, n).astype(np.int64), np.bincount(text[word], base, n).astype(float), score.astype(float)]
+    base = np.bincount(text[word], np.log10(count[word] + 1.0) - math.log10(size), n).astype(float)
+    return [np.bincount(text[word], count[word] > 0, n).astype(np.int64), base, base + np.bincount(text, value, n)]
 
 
-def _frequent_part(shared):
+def _frequent_part(shared, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        rows = shared.value
         for part in slices(batches, "text"):
-            tokens = tokens_of(part.column("text"))
-            pair = model.classes.pairs(tokens)[1]
-            key, text = np.concatenate([tokens.key, pair]), np.concatenate([tokens.text] * 2)
-            count = np.concatenate([model.words.of(tokens.key)[0], model.pairs.of(pair)[0]])
+            key, text, tokens = _asked(part.column("text"))
+            count, value = rows.of(key)
             there = count > 0
-            sums = _sums(model, key[there], count[there], text[there], part.num_rows)
-            size = np.bincount(tokens.text, minlength=part.num_rows)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, (size, *sums))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+            sums = _sums((count[there], value[there]), key[there], text[there], part.num_rows, size)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, (tokens, *sums))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -224,7 +198,7 @@ def _questions(shared, buckets: int):
 
     def by_bucket(keys, docs):
         key, doc = np.concatenate(keys), np.concatenate(docs)
-        bucket = (mix(key) % np.uint64(buckets)).astype(np.int32)
+        bucket = ((key & PAIR) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         rows = []
@@ -238,16 +212,13 @@ def _questions(shared, buckets: int):
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "origin", "keys", "which", "docs", "sizes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, docs, size = shared.value, [], [], 0
+        rows, keys, docs, size = shared.value, [], [], 0
         for part in slices(batches, "text"):
-            tokens = tokens_of(part.column("text"))
-            doc = part.column("doc_id").to_numpy()[tokens.text]
-            pair = model.classes.pairs(tokens)[1]
-            for key, frequent in ((tokens.key, model.words), (pair, model.pairs)):
-                ask = ~frequent.of(key)[1]
-                keys.append(key[ask])
-                docs.append(doc[ask])
-                size += len(keys[-1])
+            key, text, _ = _asked(part.column("text"))
+            ask = rows.of(key)[0] == 0
+            keys.append(key[ask])
+            docs.append(part.column("doc_id").to_numpy()[text[ask]])
+            size += len(keys[-1])
             if size > HELD:
                 yield by_bucket(keys, docs)
                 keys, docs, size = [], [], 0
@@ -257,16 +228,15 @@ def _questions(shared, buckets: int):
     return run
 
 
-def _answers(shared):
-    def run(questions: pa.Table, counts: pa.Table) -> pa.Table:
-        model = shared.value
-        known = Counts(counts.column("key").to_numpy().view(np.uint64), counts.column("n").to_numpy())
-        out = []
+def _answers(size: int):
+    def run(questions: pa.Table, rows: pa.Table) -> pa.Table:
+        known, out = Rows(rows), []
         for row in range(questions.num_rows):
             kinds = {"keys": np.uint64, "which": np.uint32, "docs": np.int64, "sizes": np.uint32}
-            key, which, doc, size = (unpacked(questions.column(c)[row], k) for c, k in kinds.items())
-            text = np.repeat(np.arange(len(doc)), size)
-            sums = _sums(model, key[which], known.of(key)[0][which], text, len(doc))
+            key, which, doc, asked = (unpacked(questions.column(c)[row], k) for c, k in kinds.items())
+            text = np.repeat(np.arange(len(doc)), asked)
+            count, value = known.of(key)
+            sums = _sums((count[which], value[which]), key[which], text, len(doc), size)
             out.append((questions.column("origin")[row].as_py(), *map(packed, (doc, *sums))))
         types = (pa.int64(), *[pa.binary()] * 4)
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 5, types)], names=["origin", "docs", "known", "base", "score"])
@@ -295,29 +265,23 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
     repeat a doc_id are added up as one document; rows without a doc_id are left out.
     """
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    model, counts = fit_katz(texts.filter(learns))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    buckets = max(1, -(-counts.count() // BUCKET_COUNTS))
-    # mix() of the key, as the questions are dealt, is not a Spark function: the table is dealt in a task.
-    dealt = counts.mapInArrow(_dealt(buckets), "bucket int, key long, n long")
+    model = fit_katz(texts.filter(learns))
+    size = model.total + model.distinct + 1
+    # Words have negative keys in Spark, pairs positive ones.
+    frequent = [model.table.filter(kind).orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow() for kind in ("key < 0", "key >= 0")]
+    shared = documents.sparkSession.sparkContext.broadcast(Rows(pa.concat_tables(frequent)))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(1, -(-model.table.count() // BUCKET_ROWS), -(-text_bytes // BUCKET_BYTES))
+    dealt = model.table.withColumn("bucket", (F.col("key").bitwiseAND(F.lit(int(PAIR))) % buckets).cast("int"))
     asked = texts.mapInArrow(_questions(shared, buckets), "bucket int, origin long, keys binary, which binary, docs binary, sizes binary")
     answers = asked.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(
-        _answers(shared), "origin long, docs binary, known binary, base binary, score binary"
+        _answers(size), "origin long, docs binary, known binary, base binary, score binary"
     ).groupBy("origin").applyInArrow(_gathered, SUMS)
-    every = texts.mapInArrow(_frequent_part(shared), SUMS).unionByName(answers)
+    every = texts.mapInArrow(_frequent_part(shared, size), SUMS).unionByName(answers)
     sums = every.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def _dealt(buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bucket = (mix(batch.column("key").to_numpy().view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket), *batch.columns], ["bucket", "key", "n"])
-
-    return run
-
-
 def held_out() -> Column:
     """A seventh of all ids, kept from the model to measure it."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2

@@ -1,16 +1,14 @@
-"""The language model's base score by hand, and its probabilities summed over all words."""
+"""The language model against its definition in plain Python."""
 
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from larder.llm import katz
-from larder.llm.katz import fit_katz, score_documents, tokens_of
+from larder.llm.katz import discounts, score_documents
 
 
 def sentences(n):
@@ -26,34 +24,66 @@ def sentences(n):
     return out
 
 
-def test_every_context_sums_to_one(make_documents, monkeypatch):
-    monkeypatch.setattr(katz, "CLASSES", 12)
-    texts = sentences(60)
-    model, counts = fit_katz(make_documents(texts).select("doc_id", "text"))
-    rows = counts.toArrow()
-    known = katz.Counts(rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy())
-    vocabulary = sorted({w for t in texts for w in t.split()}) + ["unknown"]
-    keys = np.append(tokens_of(pa.array([" ".join(vocabulary)])).key[:-1], katz.END)
-    own = model.classes.of(keys)
-    for context in range(model.classes.size + 1):
-        pair = (context * model.classes.size + own).astype(np.uint64)
-        score = model.pair_scores(pair, known.of(pair)[0])
-        score = score + np.where(own == 0, model.word_scores(known.of(keys)[0])[1], 0)
-        assert math.isclose((10**score).sum(), 1, rel_tol=1e-9)
+def split(text):
+    """The text's words and its end."""
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
+
+
+class PlainKatz:
+    """The model by its definition, from counts in dictionaries."""
+
+    def __init__(self, texts):
+        tokens = [split(t) for t in texts]
+        self.words = Counter(w for ws in tokens for w in ws)
+        self.pairs = Counter(p for ws in tokens for p in zip(["<start>", *ws], ws))
+        self.size = sum(self.words.values()) + len(self.words) + 1
+        self.discount = discounts(Counter(self.pairs.values()))
+        self.after = defaultdict(dict)
+        for (before, word), n in self.pairs.items():
+            self.after[before][word] = n
+
+    def alone(self, word):
+        return (self.words[word] + 1) / self.size
+
+    def probability(self, before, word):
+        after = self.after.get(before, {})
+        if not after:
+            return self.alone(word)
+        kept = {w: n * self.discount[min(n, katz.DISCOUNTED + 1)] / (sum(after.values()) + 1) for w, n in after.items()}
+        return kept[word] if word in kept else (1 - sum(kept.values())) * self.alone(word) / (1 - sum(map(self.alone, after)))
+
+    def score(self, text):
+        ws = split(text)
+        return sum(math.log10(self.probability(*p)) for p in zip(["<start>", *ws], ws))
+
+
+def test_scores_equal_the_plain_model(make_documents, monkeypatch):
+    monkeypatch.setattr(katz, "FREQUENT", 25)  # most rows then come from the table
+    monkeypatch.setattr(katz, "BUCKET_ROWS", 30)
+    r = random.Random(2)
+    texts = [" ".join(f"V{int(r.paretovariate(0.8))}" for _ in range(r.randint(0, 60))) for _ in range(400)]
+    texts += [None, "", "v1 never seen v2", "never never"]
+    plain = PlainKatz([t for i, t in enumerate(texts) if i % 3])
+    assert any(d < 1 for d in plain.discount)
+    rows = score_documents(make_documents(texts), F.col("doc_id") % 3 != 0).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert math.isclose(r.score, plain.score(texts[r.doc_id]), rel_tol=1e-9)
+    for before in ["<start>", "v1", "v7", "unknown"]:
+        assert math.isclose(sum(plain.probability(before, w) for w in [*plain.words, "unknown"]), 1, rel_tol=1e-9)
 
 
 def test_base_scores_and_odd_texts(make_documents, odd_texts, monkeypatch):
-    monkeypatch.setattr(katz, "FREQUENT", 35)  # most counts then come from the table
-    monkeypatch.setattr(katz, "CLASSES", 30)
-    monkeypatch.setattr(katz, "BUCKET_COUNTS", 30)
+    monkeypatch.setattr(katz, "FREQUENT", 35)
+    monkeypatch.setattr(katz, "BUCKET_ROWS", 30)
     texts = odd_texts + sentences(600)
-    split = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for t in texts]
-    counts = Counter(w for i, ws in enumerate(split) if i % 3 for w in ws)
+    tokens = [split(t) for t in texts]
+    counts = Counter(w for i, ws in enumerate(tokens) if i % 3 for w in ws)
     total = sum(counts.values())
     rows = score_documents(make_documents(texts), F.col("doc_id") % 3 != 0).collect()
     assert len(rows) == len(texts)
     for r in rows:
-        ws = split[r.doc_id]
+        ws = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(ws), sum(w in counts for w in ws), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in ws), rel_tol=1e-9)
         assert r.score < 0
