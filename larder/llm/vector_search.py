@@ -2,14 +2,16 @@
 
 Vectors become sparse rows of integer weights. Each task scores a block of queries
 against a block of vectors, term by term: a dimension's postings add their weighted
-products to a dense array of scores. Every block keeps its k best; a ranking over
-all blocks merges them.
+products to a dense array of scores, in parts that fit a processor's cache and in the
+narrowest integers that hold the sums. Every block keeps its k best; a ranking over all
+blocks merges them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,24 +21,45 @@ TOP_K = 20
 SCALE = 64
 QUERY_EVERY = 20
 BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 2_048
-QUERIES_AT_ONCE = 64
-LARGEST_WEIGHT = 1 << 26
+BLOCK_QUERIES = 1_024
+QUERIES_AT_ONCE, VECTORS_AT_ONCE = 32, 2_048
+LONG = np.iinfo(np.int64)
 
 
 def integer_weights(vector: Column) -> Column:
-    """floor(SCALE * x) of every component, held within +-LARGEST_WEIGHT so that sums fit a long."""
-    limit = F.lit(float(LARGEST_WEIGHT))
-    return F.transform(vector, lambda x: F.greatest(-limit, F.least(limit, F.floor(x.cast("double") * SCALE))).cast("long"))
+    """floor(SCALE * x) of every component; what no long holds becomes the nearest one."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
 
 
-def postings(rows: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+def sum_type(vectors: pa.ChunkedArray, queries: pa.ChunkedArray) -> type:
+    """The narrowest type for inner products of these weights; Python's integers beyond a long."""
+
+    def largest(rows):
+        ends = pc.min_max(pc.list_flatten(rows)).as_py()
+        return max(abs(ends["min"] or 0), abs(ends["max"] or 0))
+
+    bound = largest(vectors) * largest(queries) * (pc.max(pc.list_value_length(vectors)).as_py() or 0)
+    return np.int32 if bound < 1 << 31 else np.int64 if bound < 1 << 63 else object
+
+
+def add_up(scores: np.ndarray, terms: list[tuple[np.ndarray, np.ndarray]], asked: list[tuple[np.ndarray, np.ndarray]]) -> None:
+    """Add each dimension's products to ``scores``, a row for each query and a column for each vector."""
+    product = np.empty_like(scores)
+    for (rows, weight), (asking, factor) in zip(terms, asked):
+        if len(rows) == scores.shape[1] and len(asking) == len(scores):
+            np.multiply(factor[:, None], weight, out=product)
+            scores += product
+        elif len(rows) and len(asking):
+            scores[np.ix_(asking, rows)] += factor[:, None] * weight
+
+
+def postings(rows: pa.ChunkedArray, kind: type) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each dimension, the rows with a weight other than 0 and these weights."""
     rows = rows.combine_chunks()
     size = np.diff(rows.offsets.to_numpy())
     row = np.repeat(np.arange(len(rows)), size)
     term = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-    weight = rows.flatten().to_numpy()
+    weight = rows.flatten().to_numpy().astype(kind)
     used = np.flatnonzero(weight)
     used = used[np.argsort(term[used], kind="stable")]
     cuts = np.searchsorted(term[used], np.arange(1, size.max(initial=0)))
@@ -58,21 +81,23 @@ def _search(k: int):
         if queries.num_rows and vectors.num_rows:
             vectors = vectors.sort_by("vec_id")
             ids = vectors.column("vec_id").to_numpy()
-            terms = postings(vectors.column("weights"))
+            kind = sum_type(vectors.column("weights"), queries.column("weights"))
+            terms = [postings(vectors.column("weights").slice(v, VECTORS_AT_ONCE), kind) for v in range(0, len(ids), VECTORS_AT_ONCE)]
             for at in range(0, queries.num_rows, QUERIES_AT_ONCE):
                 part = queries.slice(at, QUERIES_AT_ONCE)
-                scores = np.zeros((len(ids), part.num_rows), np.int64)
-                for (rows, weight), (asking, factor) in zip(terms, postings(part.column("weights"))):
-                    if len(rows) == len(ids) and len(asking) == part.num_rows:
-                        scores += weight[:, None] * factor
-                    else:
-                        spread = np.zeros(part.num_rows, np.int64)
-                        spread[asking] = factor
-                        scores[rows] += weight[:, None] * spread
-                for query, own in zip(part.column("query_id").to_pylist(), np.ascontiguousarray(scores.T)):
-                    others = np.flatnonzero(ids != query)
-                    best = others[best_of_block(own[others], ids[others], k)]
-                    found.append((np.full(len(best), query), ids[best], own[best]))
+                asked = postings(part.column("weights"), kind)
+                scores = []
+                for i, own in enumerate(terms):
+                    scores.append(np.zeros((part.num_rows, min(VECTORS_AT_ONCE, len(ids) - i * VECTORS_AT_ONCE)), kind))
+                    add_up(scores[-1], own, asked)
+                scores = np.concatenate(scores, axis=1)
+                if kind is object:
+                    scores = np.clip(scores, LONG.min, LONG.max).astype(np.int64)
+                for query, own in zip(part.column("query_id").to_pylist(), scores):
+                    # One more than asked for, as the query itself may be among them.
+                    best = best_of_block(own, ids, k + 1)
+                    best = best[ids[best] != query]
+                    found.append((np.full(len(best), query), ids[best], own[best].astype(np.int64)))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
@@ -85,8 +110,8 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = TOP_K) -> DataFr
     ``vectors`` holds vec_id and embedding; ``is_query`` picks the queries among them.
     Ties go to the smaller vec_id. Vectors that are null or hold a null, NaN or infinite
     component take no part; of rows that repeat a vec_id the smallest vector counts;
-    vectors of different lengths meet in the dimensions they share. An empty table
-    gives no rows.
+    vectors of different lengths meet in the dimensions they share. Scores that no long
+    holds become the nearest one. An empty table gives no rows.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = vectors.filter(sound & F.col("vec_id").isNotNull()).select(

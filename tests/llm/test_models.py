@@ -38,6 +38,21 @@ def test_top_k_search(spark, monkeypatch):
     assert top_k_search(df.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("size", [3e6, 4e7, 1e12, 1e300])
+def test_top_k_search_with_large_components(spark, size):
+    r = random.Random(3)
+    rows = {i: [r.uniform(-size, size) for _ in range(5)] for i in range(60)}
+    df = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+
+    def held(x):
+        return max(-(2**63), min(2**63 - 1, x))
+
+    whole = {i: [held(math.floor(64 * x)) for x in v] for i, v in rows.items()}
+    found = top_k_search(df, F.col("vec_id") == 7, 9).orderBy("rank").collect()
+    scores = sorted((-held(sum(a * b for a, b in zip(whole[7], v))), i) for i, v in whole.items() if i != 7)
+    assert [(x.vec_id, x.score) for x in found] == [(i, -s) for s, i in scores[:9]]
+
+
 def plain_parts(url):
     if url is None or "://" not in url:
         return "", ""
