@@ -63,10 +63,9 @@ def pair_key(before: Column, key: Column) -> Column:
 class Rows:
     """Rows of the model by key; a key that is not there has count and value 0."""
 
-    def __init__(self, rows: pa.Table):
-        key = rows.column("key").to_numpy().view(np.uint64)
+    def __init__(self, key: np.ndarray, n: np.ndarray, value: np.ndarray):
         order = np.argsort(key)
-        self.key, self.n, self.value = key[order], rows.column("n").to_numpy()[order], rows.column("value").to_numpy()[order]
+        self.key, self.n, self.value = key[order], n[order], value[order]
 
     def of(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.key):
@@ -78,6 +77,8 @@ class Rows:
 
 class Model(NamedTuple):
     table: DataFrame  # key, n and value of every word and pair
+    frequent: DataFrame  # those of the most frequent words and pairs
+    rows: int
     total: int  # training tokens
     distinct: int
 
@@ -88,7 +89,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted(before, own, n):
         _, first, which = np.unique(pair_keys(before, own), return_index=True, return_inverse=True)
-        return before[first], own[first], np.bincount(which, n).astype(np.int64)
+        order = np.argsort(before[first])  # equal words side by side take less room in a shuffle
+        return before[first][order], own[first][order], np.bincount(which, n).astype(np.int64)[order]
 
     def merged():
         return counted(*map(np.concatenate, zip(*held)))
@@ -124,9 +126,16 @@ def discounts(times: dict[int, int]) -> list[float]:
     return out
 
 
-def _joined(pairs: DataFrame, side: DataFrame, key: str, frequent: Column) -> DataFrame:
-    """Pairs with the row of ``side`` for one of their words. Fewer than FREQUENT words are
-    ``frequent``; they are broadcast, so that no task gets all pairs of a common word."""
+def more_frequent(rows: DataFrame, n: str) -> Column:
+    """Holds for at most FREQUENT rows, those with the highest ``n``."""
+    least = rows.select(n).orderBy(F.desc(n)).limit(FREQUENT + 1).agg(F.min(n), F.count(F.lit(1))).first()
+    return F.col(n) > (least[0] if least[1] > FREQUENT else 0)
+
+
+def _joined(pairs: DataFrame, side: DataFrame, key: str, n: str) -> DataFrame:
+    """Pairs with the row of ``side`` for one of their words. The most frequent words are
+    broadcast, so that no task gets all pairs of a common word."""
+    frequent = more_frequent(side, n)
     common = F.broadcast(side.filter(frequent))
     rare = pairs.join(F.broadcast(side.filter(frequent).select(key)), key, "left_anti").join(side.filter(~frequent), key)
     return pairs.join(common, key).unionByName(rare)
@@ -145,7 +154,8 @@ def fit_katz(texts: DataFrame) -> Model:
     kept = F.col("n") * F.element_at(discount, F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1)
     alone = (F.col("own_n") + 1) / F.lit(float(total + distinct + 1))
 
-    pairs = _joined(pairs, single, "own", F.col("own_n") * FREQUENT > total)
+    rows, frequent_pairs = pairs.count() + distinct + 1, more_frequent(pairs, "n")
+    pairs = _joined(pairs, single, "own", "own_n")
     sums = pairs.groupBy("before").agg(F.sum("n").alias("seen"), F.sum(F.col("n") - kept).alias("freed"), F.sum(alone).alias("covered"))
     # One more event than counted stands for something new, so unseen pairs always have a share.
     # Words that were never seen keep ``covered`` below 1.
@@ -154,12 +164,14 @@ def fit_katz(texts: DataFrame) -> Model:
     contexts = stored(sums.select("before", "seen", backoff.alias("backoff")), "backoff-weights")
 
     gain = F.log10(kept / (F.col("seen") + 1)) - F.col("backoff") - F.log10(alone)
-    seen_pairs = _joined(pairs, contexts, "before", F.col("seen") * FREQUENT > total)
-    start = F.col("before") == int(START.view(np.int64))
-    table = seen_pairs.select(pair_key(F.col("before"), F.col("own")).alias("key"), "n", gain.alias("value")).unionByName(
-        single.join(contexts.withColumnRenamed("before", "own"), "own", "left").select(F.col("own").alias("key"), F.col("own_n").alias("n"), F.coalesce("backoff", F.lit(0.0)).alias("value"))
-    ).unionByName(contexts.filter(start).select(F.lit(int(START & PAIR)).alias("key"), F.col("seen").alias("n"), F.col("backoff").alias("value")))
-    return Model(stored(table, "language-model"), total, distinct)
+    seen_pairs = _joined(pairs, contexts, "before", "seen")
+    pair_rows = _joined(pairs, contexts, "before", "seen").select(pair_key(F.col("before"), F.col("own")).alias("key"), "n", gain.cast("float").alias("value"))
+    weight = F.coalesce("backoff", F.lit(0.0)).cast("float").alias("value")
+    word_rows = single.join(contexts.withColumnRenamed("before", "own"), "own", "left").select(F.col("own").alias("key"), F.col("own_n").alias("n"), weight)
+    start = contexts.filter(F.col("before") == int(START.view(np.int64))).select(F.lit(int(START & PAIR)).alias("key"), F.col("seen").alias("n"), weight)
+    frequent_words = more_frequent(single.withColumnRenamed("own_n", "n"), "n")
+    frequent = pair_rows.filter(frequent_pairs).unionByName(word_rows.filter(frequent_words)).unionByName(start)
+    return Model(pair_rows.unionByName(word_rows).unionByName(start), frequent, rows, total, distinct)
 
 
 def _asked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -228,9 +240,37 @@ def _questions(shared, buckets: int):
     return run
 
 
+def _dealt(buckets: int):
+    """Rows of the model packed by bucket."""
+
+    def by_bucket(held):
+        table = pa.Table.from_batches(held)
+        key, n, value = (table.column(c).to_numpy() for c in ("key", "n", "value"))
+        bucket = ((key.view(np.uint64) & PAIR) % np.uint64(buckets)).astype(np.int32)
+        order = np.lexsort((key, bucket))
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows = [(b, *(packed(c[order[i:j]]) for c in (key, n, value))) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["bucket", "key", "n", "value"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size > HELD:
+                yield by_bucket(held)
+                held, size = [], 0
+        if size:
+            yield by_bucket(held)
+
+    return run
+
+
 def _answers(size: int):
     def run(questions: pa.Table, rows: pa.Table) -> pa.Table:
-        known, out = Rows(rows), []
+        kinds = {"key": np.uint64, "n": np.int64, "value": np.float32}
+        known = Rows(*(np.concatenate([np.zeros(0, k), *(unpacked(v, k) for v in rows.column(c))]) for c, k in kinds.items()))
+        out = []
         for row in range(questions.num_rows):
             kinds = {"keys": np.uint64, "which": np.uint32, "docs": np.int64, "sizes": np.uint32}
             key, which, doc, asked = (unpacked(questions.column(c)[row], k) for c, k in kinds.items())
@@ -267,12 +307,12 @@ def score_documents(documents: DataFrame, learns: Column) -> DataFrame:
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     model = fit_katz(texts.filter(learns))
     size = model.total + model.distinct + 1
-    # Words have negative keys in Spark, pairs positive ones.
-    frequent = [model.table.filter(kind).orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow() for kind in ("key < 0", "key >= 0")]
-    shared = documents.sparkSession.sparkContext.broadcast(Rows(pa.concat_tables(frequent)))
+    frequent = model.frequent.toArrow()
+    columns = [frequent.column(c).to_numpy() for c in ("key", "n", "value")]
+    shared = documents.sparkSession.sparkContext.broadcast(Rows(columns[0].view(np.uint64), *columns[1:]))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-model.table.count() // BUCKET_ROWS), -(-text_bytes // BUCKET_BYTES))
-    dealt = model.table.withColumn("bucket", (F.col("key").bitwiseAND(F.lit(int(PAIR))) % buckets).cast("int"))
+    buckets = max(1, -(-model.rows // BUCKET_ROWS), -(-text_bytes // BUCKET_BYTES))
+    dealt = model.table.mapInArrow(_dealt(buckets), "bucket int, key binary, n binary, value binary")
     asked = texts.mapInArrow(_questions(shared, buckets), "bucket int, origin long, keys binary, which binary, docs binary, sizes binary")
     answers = asked.groupBy("bucket").cogroup(dealt.groupBy("bucket")).applyInArrow(
         _answers(size), "origin long, docs binary, known binary, base binary, score binary"

@@ -68,7 +68,7 @@ def test_scores_equal_the_plain_model(make_documents, monkeypatch):
     rows = score_documents(make_documents(texts), F.col("doc_id") % 3 != 0).collect()
     assert len(rows) == len(texts)
     for r in rows:
-        assert math.isclose(r.score, plain.score(texts[r.doc_id]), rel_tol=1e-9)
+        assert math.isclose(r.score, plain.score(texts[r.doc_id]), rel_tol=1e-6)  # the table holds single floats
     for before in ["<start>", "v1", "v7", "unknown"]:
         assert math.isclose(sum(plain.probability(before, w) for w in [*plain.words, "unknown"]), 1, rel_tol=1e-9)
 
