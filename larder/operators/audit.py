@@ -104,20 +104,18 @@ RECONCILE_TOTALS_COLUMNS = (
 )
 
 
-def _site_day_sums(fact: DataFrame, predicate, scope: Scope, prefix: str) -> DataFrame:
-    rows = scope.apply(fact.filter(predicate), "site_id", "calendar_date")
-    rows = distinct_ids(rows.select("id", "site_id", "calendar_date", "net_amount", "transaction_count"))
-    return rows.groupBy("site_id", "calendar_date").agg(
-        F.sum("net_amount").alias(f"{prefix}_net"), F.sum("transaction_count").cast("long").alias(f"{prefix}_tx"))
-
-
 def reconcile_totals(fact: DataFrame, scope: Scope = ALL, tolerance: float = 0.01) -> DataFrame:
     """Site-day totals of the site rollup rows (expected) against the sums of the
     terminal rows (actual). PASS within ``tolerance`` on net and exact on
-    transactions; MISSING when one side has no rows; else FAIL."""
-    exp = _site_day_sums(fact, slices.site_rollup(), scope, "expected")
-    act = _site_day_sums(fact, slices.terminal(), scope, "actual")
-    j = exp.join(act, ["site_id", "calendar_date"], "full_outer")
+    transactions; MISSING when one side has no rows; else FAIL. Both sides come from
+    one read of the fact."""
+    sides = {"expected": slices.site_rollup(), "actual": slices.terminal()}
+    rows = scope.apply(fact.filter(sides["expected"] | sides["actual"]), "site_id", "calendar_date")
+    rows = distinct_ids(rows.select("id", "site_id", "calendar_date", "net_amount", "transaction_count",
+                                    *[F.coalesce(chosen, F.lit(False)).alias(f"_{side}") for side, chosen in sides.items()]))
+    j = rows.groupBy("site_id", "calendar_date").agg(
+        *[F.sum(F.when(F.col(f"_{side}"), F.col("net_amount"))).alias(f"{side}_net") for side in sides],
+        *[F.sum(F.when(F.col(f"_{side}"), F.col("transaction_count"))).alias(f"{side}_tx") for side in sides])
     j = j.withColumn("net_diff", F.col("actual_net") - F.col("expected_net")).withColumn(
         "tx_diff", F.col("actual_tx") - F.col("expected_tx"))
     status = (
@@ -139,9 +137,11 @@ def fact_slice_census(fact: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Per site, terminal, pod and sale type: what the terminal slice holds and how
     many rows the product, tender and operation filters leave out."""
     rows = fact.filter(~null_or_zero("pos_id") & ~null_or_empty("pod"))
-    rows = distinct_ids(scope.apply(rows, "site_id", "calendar_date"))
+    others = ("product_id", "tender_type_id", "operation_id", "operation_kind_id", "cash_drawer_id", "sale_type_id")
+    rows = distinct_ids(scope.apply(rows, "site_id", "calendar_date").select(
+        "id", "site_id", "pos_id", "pod", "product_sale_type_id", "date_period_dim_id", "tax_amount", "net_amount", *others))
     in_slice = F.col("date_period_dim_id") == 15
-    for c in ("product_id", "tender_type_id", "operation_id", "operation_kind_id", "cash_drawer_id", "sale_type_id"):
+    for c in others:
         in_slice = in_slice & F.col(c).isNull()
     out = rows.groupBy("site_id", "pos_id", "pod", "product_sale_type_id").agg(
         F.count_if(in_slice).alias("rows"),

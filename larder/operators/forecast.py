@@ -3,12 +3,14 @@ stored forecasts against actual product sales."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from larder.functions import slices
-from larder.plans.common import ALL, Scope, conform, distinct_ids, ensure_checkpoint_dir, floor_minutes
+from larder.plans.common import ALL, Scope, conform, distinct_ids, ensure_checkpoint_dir, floor_minutes, listed
 from larder.plans.facts import business_date, product_slice
 from larder.sources.tables import Tables
 
@@ -34,16 +36,17 @@ def slot_sales(fact: DataFrame, site: DataFrame, menu_item: DataFrame) -> DataFr
 
 
 def quarter_hour_projection(fact: DataFrame, sales_forecast: DataFrame, menu_item: DataFrame,
-                            site: DataFrame) -> DataFrame:
+                            site: DataFrame, pods: Sequence[str] | None = None) -> DataFrame:
     """Per site, business day (04:00 to 04:00) and pod with product sales: all 96
     quarter-hour slots, labelled by slot end 'HH:MM', with the slot's product sales
     and the hour's forecast spread pro rata: forecast / hour sales x slot sales,
     rounded to cents; 0 when the hour has no sales or no forecast.
 
-    Only slots with sales meet the forecast (a join on site and hour); the 96-slot
-    grid is generated per (site, day, pod) group and joined to them last.
+    Only slots with sales meet the forecast (a join on site and hour). Each day of a pod
+    then gathers its slots, at most 96, and is spread over all of them. ``pods`` keeps
+    only some pods before the hour's sales are added up.
     """
-    slots = slot_sales(fact, site, menu_item)
+    slots = slot_sales(fact if pods is None else fact.filter(F.col("pod").isin(*pods)), site, menu_item)
     fc = sales_forecast.select("site_id", F.col("start_date_time").alias("hour_start"),
                                F.col("projected_sales_excl_tax").alias("forecast"))
     share = (F.col("forecast").cast("double") / F.col("hour_sales").cast("double")
@@ -52,29 +55,31 @@ def quarter_hour_projection(fact: DataFrame, sales_forecast: DataFrame, menu_ite
         .otherwise(F.round(share, 2))
     filled = slots.join(fc, ["site_id", "hour_start"], "left").select(
         "site_id", "business_date", "pod", "date_time", "product_sales", projected.alias("projected"))
-    start = F.to_timestamp_ntz(F.date_format(F.col("business_date"), "yyyy-MM-dd 00:00:00")) + F.make_dt_interval(
-        F.lit(0), F.lit(DAY_START_HOUR))
-    grid = filled.select("site_id", "business_date", "pod").distinct().select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))).alias("slot")).select(
-        "site_id", "business_date", "pod",
-        (start + F.make_dt_interval(F.lit(0), F.lit(0), F.col("slot") * 15)).alias("date_time"))
-    g, f = grid.alias("g"), filled.alias("f")
-    cells = g.join(f, (F.col("g.site_id") == F.col("f.site_id")) & (F.col("g.date_time") == F.col("f.date_time"))
-                   & F.col("g.pod").eqNullSafe(F.col("f.pod")), "left")
-    end = F.col("g.date_time") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(15))
+    minute = F.hour("date_time") * 60 + F.minute("date_time")
+    slot = F.floor(F.pmod(minute - DAY_START_HOUR * 60, F.lit(1440)) / 15).cast("int")
+    days = filled.groupBy("site_id", "business_date", "pod").agg(
+        F.map_from_entries(F.collect_list(F.struct(slot, F.struct("product_sales", "projected")))).alias("sold"))
+    cells = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))).alias("slot"))
+    own = F.try_element_at("sold", F.col("slot"))
+    end = F.pmod((F.col("slot") + 1) * 15 + DAY_START_HOUR * 60, F.lit(1440))
     out = cells.select(
-        F.col("g.site_id").alias("site_id"), F.col("g.business_date").alias("business_date"),
-        F.col("g.pod").alias("pod"), F.date_format(end, "HH:mm").alias("qtr_hr"),
-        F.coalesce(F.col("f.product_sales"), F.lit(0)).alias("product_sales"),
-        F.coalesce(F.col("f.projected"), F.lit(0.0)).alias("projected_product_sales"),
+        "site_id", "business_date", "pod",
+        F.format_string("%02d:%02d", F.floor(end / 60), end % 60).alias("qtr_hr"),
+        F.coalesce(own["product_sales"], F.lit(0)).alias("product_sales"),
+        F.coalesce(own["projected"], F.lit(0.0)).alias("projected_product_sales"),
     )
     return conform(out, QUARTER_HOUR_PROJECTION_COLUMNS)
 
 
-def run_quarter_hour_projection(spark: SparkSession, base: str, scope: Scope = ALL) -> DataFrame:
-    """Business days start at 04:00, so dates filter the result and not the stored dates."""
+def run_quarter_hour_projection(spark: SparkSession, base: str, scope: Scope = ALL, pods: Sequence[str] | str | None = None,
+                                cafe: bool | None = None) -> DataFrame:
+    """Business days start at 04:00, so dates filter the result and not the stored dates.
+
+    ``pods`` and ``cafe`` (only café products, or only others) also narrow the hour's sales
+    that the forecast is spread over."""
     t = Tables(spark, base, Scope(scope.sites))
-    return scope.apply(quarter_hour_projection(t.sales_fact, t.sales_forecast, t.menu_item, t.site), date_col="business_date")
+    menu = t.menu_item if cafe is None else t.menu_item.filter(F.col("is_cafe") == F.lit(cafe).cast("boolean"))
+    return scope.apply(quarter_hour_projection(t.sales_fact, t.sales_forecast, menu, t.site, listed(pods)), date_col="business_date")
 
 
 FORECAST_ACCURACY_COLUMNS = (

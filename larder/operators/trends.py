@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from larder.functions import slices
 from larder.functions.columns import percent_of, week_start_monday
@@ -61,12 +62,17 @@ def pod_mix_shift(fact: DataFrame) -> DataFrame:
     rows = distinct_ids(fact.filter(slices.terminal()).select("id", "site_id", "calendar_date", "pod", "net_amount"))
     per = rows.groupBy("site_id", F.trunc("calendar_date", "month").alias("month"), "pod").agg(
         F.sum("net_amount").alias("net"))
-    site_month = per.groupBy("site_id", "month").agg(F.sum("net").alias("site_net"))
-    shares = per.join(site_month, ["site_id", "month"]).withColumn("share", percent_of("net", "site_net"))
-    prior = shares.select("site_id", F.add_months("month", 12).alias("month"), "pod",
-                          F.col("share").alias("prior_share"))
-    out = shares.join(prior, ["site_id", "month", "pod"], "left").withColumn(
-        "shift", F.col("share") - F.col("prior_share"))
+    # A site's month has one row for each pod.
+    site_net = F.sum("net").over(Window.partitionBy("site_id", "month"))
+    shares = per.withColumn("share", percent_of("net", site_net))
+    # Each share also counts for the month a year later, so the fact is read once.
+    later = F.explode(F.array(F.lit(0), F.lit(12))).alias("_later")
+    both = shares.select("site_id", "month", "pod", "net", "share", later)
+    now = F.col("_later") == 0
+    out = both.groupBy("site_id", F.add_months("month", F.col("_later")).alias("month"), "pod").agg(
+        F.max(F.when(now, F.col("net"))).alias("net"), F.max(F.when(now, F.col("share"))).alias("share"),
+        F.max(F.when(~now, F.col("share"))).alias("prior_share"), F.count_if(now).alias("_current"),
+    ).filter("_current > 0").withColumn("shift", F.col("share") - F.col("prior_share"))
     return conform(out, POD_MIX_SHIFT_COLUMNS)
 
 

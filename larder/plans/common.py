@@ -71,6 +71,11 @@ def bounded(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def listed(values: Sequence[str] | str | None) -> list[str] | None:
+    """A list of codes, also from comma-separated text as the command line gives it."""
+    return values.split(",") if isinstance(values, str) else None if values is None else list(values)
+
+
 def date_range_of(df: DataFrame, date_col: str) -> tuple[Column, Column]:
     """First and last value of ``date_col`` from one scalar subquery: Spark computes it
     once, as a small aggregate job, and inlines the values -- no join with the data."""

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from larder.operators import audit, cash, channels, hourly, mix, sales, stock, trends, transfers, waste
+from larder.operators import audit, cash, channels, forecast, hourly, mix, sales, stock, trends, transfers, waste
 from larder.plans.common import Scope
 from larder.sources.tables import Tables
 
@@ -53,7 +53,11 @@ def test_fact_scan_reads_only_used_columns(spark, sf0001):
             assert "loaded_at" not in schema and "quantity" not in schema
 
 
-@pytest.mark.parametrize("run", [sales.run_sales_by_pod, sales.run_sales_by_daypart, hourly.run_sales_daily_grid])
+@pytest.mark.parametrize("run", [
+    sales.run_sales_by_pod, sales.run_sales_by_daypart, hourly.run_sales_daily_grid, hourly.run_sales_hourly,
+    hourly.run_sales_hourly_by_pod, trends.run_pod_mix_shift, audit.run_reconcile_totals, audit.run_fact_slice_census,
+    forecast.run_quarter_hour_projection,
+])
 def test_measures_are_read_once(spark, sf0001, run):
     """Any other scan of the fact only finds the range of dates."""
     scans = _fact_scans(_plan(run(spark, sf0001)))
