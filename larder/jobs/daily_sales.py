@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import slices
-from larder.plans.common import bounded, conform, distinct_ids, fresh_dir
+from larder.plans.common import conform, distinct_ids, fresh_dir
 from larder.plans.outputs import committed_children
 from larder.sources.tables import Tables
 
@@ -29,6 +29,12 @@ DAILY_SALES_COLUMNS = (
     "site_id long, calendar_date date, pod string, net_amount decimal(38,4), tax_amount decimal(38,4), "
     "transaction_count long, row_count long"
 )
+# What the summary needs of the fact: the sums, the keys and the columns that tell its slices apart.
+FEED_COLUMNS = (
+    "id", "site_id", "calendar_date", "pod", "net_amount", "tax_amount", "transaction_count", "loaded_at",
+    "date_period_dim_id", "product_sale_type_id", "pos_id", "product_id", "tender_type_id", "operation_id",
+    "operation_kind_id", "cash_drawer_id", "sale_type_id",
+)
 _STAMP = "%Y%m%dT%H%M%S%f"
 
 
@@ -76,10 +82,10 @@ class DailySalesSummary:
         batch = feed.filter(F.col("loaded_at") <= F.lit(upto))
         if lo is not None:
             batch = batch.filter(F.col("loaded_at") > F.lit(lo))
-        touched = batch.filter(slices.terminal()).select("calendar_date").distinct()
-        # Dates are bounded by the calendar, so the touched set is broadcast; on a
-        # date-partitioned feed it also prunes the partitions read.
-        recomputed = summarize(loaded.join(bounded(touched), "calendar_date", "left_semi"))
+        # Dates are bounded by the calendar. As plain values they reach the scan, which then
+        # skips the partitions or row groups of all other dates.
+        touched = [r[0] for r in batch.filter(slices.terminal()).select("calendar_date").distinct().collect()]
+        recomputed = summarize(loaded.filter(F.col("calendar_date").isin(touched) if touched else F.lit(False)))
         folder = f"{self.table_dir}/batch={high.strftime(_STAMP)}_{uuid.uuid4().hex[:8]}"
         recomputed.sortWithinPartitions("calendar_date").write.mode("errorifexists").parquet(folder)
 
@@ -104,14 +110,26 @@ def batch_ends(feed: DataFrame, batches: int) -> list[dt.datetime]:
     return [lo + step * (i + 1) for i in range(batches - 1)] + [hi]
 
 
+def landed(feed: DataFrame, folder: str) -> DataFrame:
+    """The feed's terminal rows, with the columns that the summary needs, written in date order."""
+    rows = feed.filter(slices.terminal()).select(*FEED_COLUMNS)
+    rows.repartitionByRange("calendar_date", "id").sortWithinPartitions("calendar_date").write.parquet(folder)
+    return feed.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def daily_sales_upsert(feed: DataFrame, table_dir: str, batches: int = 4) -> DataFrame:
     """Merge the feed into the summary at ``table_dir`` in ``batches`` loaded_at
-    spans, resuming after the last merged point, and return the summary."""
+    spans, resuming after the last merged point, and return the summary.
+
+    Beyond its range of load times the feed is read once; the batches work on its landed
+    rows, each on the dates it touches."""
     summary = DailySalesSummary(feed.sparkSession, table_dir)
     done = summary.last_merged()
-    for end in batch_ends(feed, batches):
-        if done is None or end > done:
-            summary.merge_batch(feed, end)
+    ends = [end for end in batch_ends(feed, batches) if done is None or end > done]
+    if ends:
+        feed = landed(feed, f"{summary.table_dir}/landed-{uuid.uuid4().hex}")
+    for end in ends:
+        summary.merge_batch(feed, end)
     return summary.table()
 
 
