@@ -26,6 +26,7 @@ RULES = (
 )
 TREES, DEPTH = 12, 4
 TRAINING_ROWS = 50_000
+FOLDS = 10
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -78,7 +79,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     """One row per page: page_id, host, path, rule, verdict and block_score (null where a rule decided).
 
     The trees learn from at most about ``TRAINING_ROWS`` of the pages that rules decide,
-    picked by a hash of the URL. Where these are all of one verdict, that verdict goes to
+    picked by a hash of the URL. While the trees learn, a suffix's statistics leave out a tenth
+    of all pages, the row's own among them, so that they do not hold its answer. Where these pages are all of one verdict, that verdict goes to
     the rest; where there are none, the rest is allowed. Null and odd URLs have an empty
     host and path and are judged like any other; an empty table gives no rows.
     """
@@ -87,22 +89,28 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     rule, verdict = match_rules(F.col("host"), F.col("path"), rules)
     parts = parts.withColumns({"rule": rule, "decided": verdict, "suffix": F.substring_index("host", ".", -1)})
     labelled = parts.filter("decided is not null").withColumn("label", (F.col("decided") == "block").cast("double"))
-    suffixes = labelled.groupBy("suffix").agg(F.avg("label").alias("suffix_rate"), F.count(F.lit(1)).alias("suffix_rows"))
-    suffixes = stored(suffixes, "url-suffixes")
+    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("page_id", "url"), F.lit(FOLDS)))
+    folds = labelled.groupBy("suffix", "fold").agg(F.sum("label").alias("own_blocked"), F.count(F.lit(1)).alias("own_rows"))
+    folds = stored(folds, "url-suffixes")
+    whole = folds.groupBy("suffix").agg(F.sum("own_blocked").alias("blocked"), F.sum("own_rows").alias("suffix_rows"))
+    suffixes = whole.select("suffix", (F.col("blocked") / F.col("suffix_rows")).alias("suffix_rate"), "suffix_rows")
+    other_rows = F.col("suffix_rows") - F.col("own_rows")
+    other_rate = F.when(other_rows > 0, (F.col("blocked") - F.col("own_blocked")) / other_rows)
+    others = folds.join(whole, "suffix").select("suffix", "fold", other_rate.alias("suffix_rate"), other_rows.alias("suffix_rows"))
     counts = labelled.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("rate")).first()
 
     assemble = VectorAssembler(inputCols=list(lexical_features()), outputCol="features")
 
-    def features(df: DataFrame) -> DataFrame:
-        joined = df.join(suffixes, "suffix", "left")
+    def features(df: DataFrame, statistics: DataFrame, *keys: str) -> DataFrame:
+        joined = df.join(statistics, list(keys), "left")
         return assemble.transform(joined.withColumns(lexical_features()))
 
     if counts.n and 0 < counts.rate < 1:
         share = min(1.0, TRAINING_ROWS / counts.n)
         chosen = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000)
-        training = stored(features(labelled.filter(chosen)).select("features", "label"), "url-training")
+        training = stored(features(labelled.filter(chosen), others, "suffix", "fold").select("features", "label"), "url-training")
         model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(training)
-        judged = model.transform(features(parts)).withColumn("score", vector_to_array("probability")[1])
+        judged = model.transform(features(parts, suffixes, "suffix")).withColumn("score", vector_to_array("probability")[1])
     else:
         judged = parts.withColumn("score", F.lit(float(counts.rate or 0.0)))
     learned = F.when(F.col("score") >= threshold, "block").otherwise("allow")

@@ -61,6 +61,17 @@ def plain_parts(url):
     return re.sub("[A-Z]", lambda m: m[0].lower(), host), slash + path
 
 
+def test_hosts_without_a_rule_follow_their_suffix(spark):
+    """Rules decide 60 hosts; the trees judge 40 held-out ones whose labels follow the same suffixes."""
+    r = random.Random(4)
+    hosts = [(f"h{i}.{r.choice(['zip', 'edu'])}", i < 60) for i in range(100)]
+    rules = [(h, "/", "block" if h.endswith("zip") else "allow") for h, known in hosts if known]
+    pages = [(i, f"http://{hosts[i % 100][0]}/{r.choice('abc')}/{r.randrange(10**r.randint(1, 9))}") for i in range(3000)]
+    judged = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules).filter("rule is null").collect()
+    assert len(judged) == 1200
+    assert sum((x.verdict == "block") == x.host.endswith("zip") for x in judged) >= 0.95 * len(judged)
+
+
 def test_judge_urls(spark):
     r = random.Random(1)
     hosts = ["a.com", "Example.com", "www.EXAMPLE.com", "x.www.example.com", "b.net", "notexample.com", "c.org", "com", "É.net"]
