@@ -1,14 +1,17 @@
 """Exact top-k search by inner product over all vectors.
 
 Vectors become sparse rows of integer weights. Each task scores a block of queries
-against a block of vectors, term by term: a dimension's postings add their weighted
-products to a dense array of scores, in parts that fit a processor's cache and in the
-narrowest integers that hold the sums. Every block keeps its k best; a ranking over all
-blocks merges them.
+against a block of vectors, dimension by dimension: a dimension's postings add their
+weighted products to an array of scores. Dimensions that many vectors have are laid out
+side by side and added at once, as one matrix product, in parts that fit a processor's
+cache and in the fastest numbers that hold the sums exactly. Every block keeps its k best;
+a ranking over all blocks merges them.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +26,7 @@ QUERY_EVERY = 20
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 1_024
 QUERIES_AT_ONCE, VECTORS_AT_ONCE = 32, 2_048
+COMMON = 1 / 8  # of the vectors; a dimension that as many have is laid out in full
 LONG = np.iinfo(np.int64)
 
 
@@ -32,29 +36,25 @@ def integer_weights(vector: Column) -> Column:
 
 
 def sum_type(vectors: pa.ChunkedArray, queries: pa.ChunkedArray) -> type:
-    """The narrowest type for inner products of these weights; Python's integers beyond a long."""
+    """The fastest type that holds inner products of these weights exactly, in whatever order
+    they are added up; Python's integers beyond a long."""
 
     def largest(rows):
         ends = pc.min_max(pc.list_flatten(rows)).as_py()
         return max(abs(ends["min"] or 0), abs(ends["max"] or 0))
 
     bound = largest(vectors) * largest(queries) * (pc.max(pc.list_value_length(vectors)).as_py() or 0)
-    return np.int32 if bound < 1 << 31 else np.int64 if bound < 1 << 63 else object
+    return np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64 if bound < 1 << 63 else object
 
 
-def add_up(scores: np.ndarray, terms: list[tuple[np.ndarray, np.ndarray]], asked: list[tuple[np.ndarray, np.ndarray]]) -> None:
-    """Add each dimension's products to ``scores``, a row for each query and a column for each vector."""
-    product = np.empty_like(scores)
-    for (rows, weight), (asking, factor) in zip(terms, asked):
-        if len(rows) == scores.shape[1] and len(asking) == len(scores):
-            np.multiply(factor[:, None], weight, out=product)
-            scores += product
-        elif len(rows) and len(asking):
-            scores[np.ix_(asking, rows)] += factor[:, None] * weight
+class Postings(NamedTuple):
+    common: np.ndarray  # dimensions that many rows have
+    weights: np.ndarray  # theirs, a line for each of these dimensions and a column for each row
+    rare: list[tuple[int, np.ndarray, np.ndarray]]  # every other dimension, the rows that have it and their weights
 
 
-def postings(rows: pa.ChunkedArray, kind: type) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each dimension, the rows with a weight other than 0 and these weights."""
+def postings(rows: pa.ChunkedArray, kind: type, common: float = COMMON) -> Postings:
+    """The weights other than 0 by dimension."""
     rows = rows.combine_chunks()
     size = np.diff(rows.offsets.to_numpy())
     row = np.repeat(np.arange(len(rows)), size)
@@ -62,8 +62,28 @@ def postings(rows: pa.ChunkedArray, kind: type) -> list[tuple[np.ndarray, np.nda
     weight = rows.flatten().to_numpy().astype(kind)
     used = np.flatnonzero(weight)
     used = used[np.argsort(term[used], kind="stable")]
-    cuts = np.searchsorted(term[used], np.arange(1, size.max(initial=0)))
-    return list(zip(np.split(row[used], cuts), np.split(weight[used], cuts)))
+    row, term, weight = row[used], term[used], weight[used]
+    found, first, times = np.unique(term, return_index=True, return_counts=True)
+    often = times >= common * len(rows)
+    full = np.zeros((often.sum(), len(rows)), kind)
+    there = np.repeat(often, times)
+    full[np.repeat(np.arange(len(full)), times[often]), row[there]] = weight[there]
+    rare = [(d, row[i : i + n], weight[i : i + n]) for d, i, n in zip(found[~often], first[~often], times[~often])]
+    return Postings(found[often], full, rare)
+
+
+def add_up(own: Postings, asked: Postings) -> np.ndarray:
+    """Inner products, a line for each query and a column for each vector.
+
+    ``asked`` holds the queries, with all of their dimensions in full."""
+    _, i, j = np.intersect1d(asked.common, own.common, assume_unique=True, return_indices=True)
+    scores = asked.weights[i].T @ own.weights[j]
+    line = dict(zip(asked.common.tolist(), asked.weights)) if own.rare else {}
+    for dimension, rows, weight in own.rare:
+        if dimension in line:
+            asking = np.flatnonzero(line[dimension])
+            scores[np.ix_(asking, rows)] += line[dimension][asking, None] * weight
+    return scores
 
 
 def best_of_block(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -85,12 +105,8 @@ def _search(k: int):
             terms = [postings(vectors.column("weights").slice(v, VECTORS_AT_ONCE), kind) for v in range(0, len(ids), VECTORS_AT_ONCE)]
             for at in range(0, queries.num_rows, QUERIES_AT_ONCE):
                 part = queries.slice(at, QUERIES_AT_ONCE)
-                asked = postings(part.column("weights"), kind)
-                scores = []
-                for i, own in enumerate(terms):
-                    scores.append(np.zeros((part.num_rows, min(VECTORS_AT_ONCE, len(ids) - i * VECTORS_AT_ONCE)), kind))
-                    add_up(scores[-1], own, asked)
-                scores = np.concatenate(scores, axis=1)
+                asked = postings(part.column("weights"), kind, common=0)
+                scores = np.concatenate([add_up(own, asked) for own in terms], axis=1)
                 if kind is object:
                     scores = np.clip(scores, LONG.min, LONG.max).astype(np.int64)
                 for query, own in zip(part.column("query_id").to_pylist(), scores):

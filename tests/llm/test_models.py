@@ -5,6 +5,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ def test_top_k_search(spark, monkeypatch):
     assert top_k_search(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_dimensions_of_most_vectors_are_added_up_at_once():
+    r = random.Random(5)
+    # Nearly all vectors have the first four dimensions, few have the others.
+    rows = [[r.randint(-9, 9) * (r.random() < share) for share in [0.95] * 4 + [0.03] * 40] for _ in range(300)]
+    own = vector_search.postings(pa.chunked_array([rows]), np.float32)
+    asked = vector_search.postings(pa.chunked_array([rows[:20]]), np.float32, common=0)
+    assert own.common.tolist() == [0, 1, 2, 3] and len(own.rare) == 40
+    assert (vector_search.add_up(own, asked) == np.array(rows[:20]) @ np.array(rows).T).all()
+
+
 @pytest.mark.parametrize("size", [3e6, 4e7, 1e12, 1e300])
 def test_top_k_search_with_large_components(spark, size):
     r = random.Random(3)
