@@ -31,6 +31,7 @@ DECAY = 1e-3
 SIGNIFICANT = 28.0
 TRAINING_ROWS = 6_000
 TRAINING_BYTES = 12_000
+TEXTS_AT_ONCE = 100  # a text takes many times its size in memory while it is cut into words
 THRESHOLD = 0.7
 # ASCII signs and white space only part words; letters, digits and all other bytes form them.
 _LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
@@ -101,16 +102,18 @@ def originals(texts: pa.Array) -> np.ndarray:
     """Indexes of the texts that are no copy or near copy of an earlier one.
 
     Copies carry one judgement many times over and would make its words look telling."""
-    found, kept = words(texts), []
+    kept = []
     turns = powers(10)[1:9, None]
     seen: list[set[int]] = [set() for _ in turns]
-    for i, (a, b) in enumerate(zip(found.first, found.first[1:])):
-        runs = shingles(found.hashes[a:b], 5)
-        lowest = mix(runs * turns).min(1).tolist() if len(runs) else [0] * len(turns)
-        if not any(x in s for x, s in zip(lowest, seen)):
-            kept.append(i)
-        for x, s in zip(lowest, seen):
-            s.add(x)
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        found = words(texts.slice(at, TEXTS_AT_ONCE))
+        for i, (a, b) in enumerate(zip(found.first, found.first[1:]), at):
+            runs = shingles(found.hashes[a:b], 5)
+            lowest = mix(runs * turns).min(1).tolist() if len(runs) else [0] * len(turns)
+            if not any(x in s for x, s in zip(lowest, seen)):
+                kept.append(i)
+            for x, s in zip(lowest, seen):
+                s.add(x)
     return np.array(kept, np.int64)
 
 
@@ -125,8 +128,8 @@ def significant(met: np.ndarray, bad: np.ndarray, rate: float) -> np.ndarray:
 
 def bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A few texts at a time: the passage and bucket of every n-gram, and each passage's text."""
-    for at in range(0, len(texts), 100):
-        data, passage, owner = distinct_words(texts.slice(at, 100))
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        data, passage, owner = distinct_words(texts.slice(at, TEXTS_AT_ONCE))
         if len(data):
             found = list(subwords(data, passage))
             yield np.concatenate([i for _, i in found]), np.concatenate([b for b, _ in found]), owner + at

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import vector_search
-from larder.llm.toxicity import toxicity
+from larder.llm.toxicity import originals, toxicity
 from larder.llm.url_filter import RULES, judge_urls, lexical_features
 from larder.llm.vector_search import top_k_search
 from tests.llm.conftest import prose
@@ -155,6 +156,15 @@ def test_toxicity_on_held_out_texts(spark, make_documents, insults):
     assert all(x.predicted == 0 for x in rows if x.doc_id >= len(bad))
 
 
+def test_training_holds_little_more_than_its_texts():
+    texts = pa.array([" ".join(f"w{400 * i + j}" for j in range(400)) for i in range(1500)])
+    tracemalloc.start()
+    assert len(originals(texts)) == len(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * texts.nbytes
+
+
 def test_toxicity_without_labels(spark, make_documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {x.predicted for x in toxicity(make_documents(["a", None]), none).collect()} == {0}
