@@ -4,11 +4,13 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from larder.llm import katz
 from larder.llm.katz import discounts, score_documents
+from larder.plans.common import ensure_checkpoint_dir
 
 
 def sentences(n):
@@ -58,7 +60,7 @@ class PlainKatz:
 
 
 def test_scores_equal_the_plain_model(make_documents, monkeypatch):
-    monkeypatch.setattr(katz, "FREQUENT", 25)  # most rows then come from the table
+    monkeypatch.setattr(katz, "FREQUENT", 25)  # most words are then looked up in tables
     monkeypatch.setattr(katz, "BUCKET_ROWS", 30)
     r = random.Random(2)
     texts = [" ".join(f"V{int(r.paretovariate(0.8))}" for _ in range(r.randint(0, 60))) for _ in range(400)]
@@ -68,7 +70,7 @@ def test_scores_equal_the_plain_model(make_documents, monkeypatch):
     rows = score_documents(make_documents(texts), F.col("doc_id") % 3 != 0).collect()
     assert len(rows) == len(texts)
     for r in rows:
-        assert math.isclose(r.score, plain.score(texts[r.doc_id]), rel_tol=1e-6)  # the table holds single floats
+        assert math.isclose(r.score, plain.score(texts[r.doc_id]), rel_tol=1e-9)
     for before in ["<start>", "v1", "v7", "unknown"]:
         assert math.isclose(sum(plain.probability(before, w) for w in [*plain.words, "unknown"]), 1, rel_tol=1e-9)
 
@@ -95,3 +97,18 @@ def test_nothing_to_learn_from(make_documents):
     rows = score_documents(make_documents(["a b", None]), F.lit(False)).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(0, 3, 0, 0), (1, 1, 0, 0)}
     assert score_documents(make_documents(["a"]).limit(0), F.lit(True)).count() == 0
+
+
+def test_disk_stays_in_proportion_to_the_texts(spark, make_documents):
+    """Shuffled and stored files together."""
+    folders = [Path(spark.conf.get("spark.local.dir")), Path(ensure_checkpoint_dir(spark).removeprefix("file:"))]
+
+    def files():
+        return {f: f.stat().st_size for folder in folders for f in folder.rglob("*") if f.is_file()}
+
+    r = random.Random(5)
+    texts = [" ".join(f"w{int(r.paretovariate(0.3)) % 50_000}" for _ in range(300)) for _ in range(2000)]
+    before = files()
+    assert score_documents(make_documents(texts), F.col("doc_id") % 7 != 0).count() == len(texts)
+    written = sum(size for f, size in files().items() if f not in before)
+    assert written < 3 * sum(map(len, texts))
