stock_consumption_sync: shuffle balances and usage once

Symptom: The sync shuffled about ten times as many bytes as it read, and sorted and de-duplicated whole balance rows three times.
Evidence: On 12 MB of input, 133 MB were shuffled. The largest parts were usage of sales from before there was any stock (40 and 15 MB), whole balances (11 MB, three times) and their join with usage (26 MB).
Fix: Sales outside the dates of the stock balances are filtered out as they are read. Balances and usage meet in one shuffle by site and item, whose sort also serves the roll forward. Repeated balances are reduced column by column, so unread columns are not shuffled, and after rewritten days are dropped.
Effect: at 1 GB of input CPU 554 -> 447 s, shuffle 1.29 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 235 -> 105 MB; at 6 GB of input CPU 1858 -> 1241 s, shuffle 8.31 -> 2.66 GB, spill 1.58 -> 0.00 GB, read 1.91 -> 1.53 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 1040 -> 503 MB; with hot keys, at 1 GB of input CPU 520 -> 426 s, shuffle 1.33 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.26 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 269 -> 151 MB.

@@ -11,6 +11,7 @@ nothing else of the product mix again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from larder.functions.columns import nz
 from larder.operators.mix import theoretical_consumption
 from larder.operators.stock import roll_forward
-from larder.plans.common import bounded, conform, fresh_dir, latest_price
+from larder.plans.common import bounded, conform, date_range_of, fresh_dir, latest_price
 from larder.sources.tables import Tables
 
 KEYS = ["site_id", "business_date", "item_id"]
@@ -39,10 +40,14 @@ def _count() -> Column:
     return F.when(F.col("close_qty_is_actual"), F.col("actual_closed_qty"))
 
 
-def lowest_ids(balance: DataFrame) -> DataFrame:
-    """One balance per site, day and item: of repeated ones, that with the lowest id."""
+def lowest_ids(balance: DataFrame, usage: Sequence[str] = ()) -> DataFrame:
+    """One balance per site, day and item: of repeated ones, that with the lowest id.
+
+    Columns are picked one by one, so that those nobody reads are not shuffled. The columns
+    ``usage`` come from rows without a balance and are kept beside it."""
     rest = [c for c in balance.columns if c not in KEYS]
-    return balance.groupBy(*KEYS).agg(F.min_by(F.struct(*rest), "balance_id").alias("b")).select(*KEYS, "b.*")
+    return balance.groupBy("site_id", "item_id", "business_date").agg(
+        *[(F.max(c) if c in usage else F.min_by(c, "balance_id")).alias(c) for c in rest])
 
 
 def input_digests(balance: DataFrame, mix: DataFrame, menu_item: DataFrame, stock_item: DataFrame) -> DataFrame:
@@ -75,21 +80,26 @@ def recompute(balance: DataFrame, mix: DataFrame, menu_item: DataFrame, stock_it
     """Balances with opening, consumption, close, start flag and cost worked out anew, rows
     that only consumption asks for included, and a ``status`` for each.
 
-    ``balance`` has one row per site, day and item. With ``since`` (site_id, since), only
+    Of repeated balances only the lowest id counts. With ``since`` (site_id, since), only
     these sites are returned, from that date on; each item starts from its last row before."""
+    # Sales outside the dates of any stock are dropped before each becomes a row per ingredient.
+    first_day, last_day = date_range_of(balance, "business_date")
+    mix = mix.filter(F.col("calendar_date").between(first_day, last_day))
     first_opening = F.lit(0)
     if since is not None:
         balance, mix = balance.join(since, "site_id"), mix.join(since, "site_id").filter("calendar_date >= since").drop("since")
-        earlier = balance.filter("business_date < since").groupBy("site_id", "item_id").agg(
+        earlier = lowest_ids(balance.filter("business_date < since")).groupBy("site_id", "item_id").agg(
             F.max_by(F.struct(*[c for c in balance.columns if c not in ("site_id", "item_id")]), "business_date").alias("b"))
         balance = balance.filter("business_date >= since").unionByName(earlier.select("site_id", "item_id", "b.*"))
         first_opening = F.when(F.col("business_date") < F.col("since"), F.col("stored.open_qty")).otherwise(0)
-    days = balance.groupBy("site_id", "business_date").agg(
+    days = lowest_ids(balance).groupBy("site_id", "business_date").agg(
         F.max("stock_period_id").alias("day_period_id"), *([F.max("since").alias("day_since")] if since is not None else []))
     used = theoretical_consumption(mix, menu_item, stock_item).filter("portions is not null").select(
         "site_id", F.col("calendar_date").alias("business_date"), "item_id", F.col("portions").cast(QUANTITY).alias("used"))
     used = used.join(days, ["site_id", "business_date"])
-    both = balance.withColumn("stored", F.struct(*RECOMPUTED)).join(used, KEYS, "full_outer")
+    # One shuffle and sort by site, item and date puts both together and serves the roll forward.
+    rows = balance.unionByName(used, allowMissingColumns=True).repartition("site_id", "item_id")
+    both = lowest_ids(rows, [c for c in used.columns if c not in KEYS]).withColumn("stored", F.struct(*RECOMPUTED))
     if since is not None:
         both = both.withColumn("since", F.coalesce("since", "day_since"))
         # The row before ``since`` is not worked out again, so it keeps its consumption.
@@ -101,7 +111,7 @@ def recompute(balance: DataFrame, mix: DataFrame, menu_item: DataFrame, stock_it
         "stock_period_id": F.coalesce("stock_period_id", "day_period_id"), "waste": F.coalesce("waste", F.array()),
         # Ids of created rows are negative and the same in every run.
         "balance_id": F.coalesce("balance_id", -F.abs(F.shiftright(F.xxhash64(*KEYS), 1)) - 1), "created": created})
-    rolled = roll_forward(both, first_opening).join(
+    rolled = roll_forward(both, first_opening, ["business_date"]).join(
         bounded(stock_item.select("item_id", "prices", "units_in_carton")), "item_id", "left")
     cost = F.when(nz("units_in_carton") != 0, latest_price("prices", "business_date") / F.col("units_in_carton"))
     rolled = rolled.withColumns({"consumed": F.col("theo_consumed_qty"), "item_cost": F.round(nz(cost), 4).cast("decimal(18,4)")})
@@ -119,8 +129,8 @@ def with_changes(balance: DataFrame, changes: DataFrame) -> DataFrame:
     """The updated balance table: stored rows up to each history's first change, then the
     rewritten ones, with a ``status`` each."""
     starts = changes.groupBy("site_id", "item_id").agg(F.min("business_date").alias("start"))
-    kept = lowest_ids(balance).join(starts, ["site_id", "item_id"], "left").filter("start is null or business_date < start")
-    return kept.drop("start").withColumn("status", F.lit("same")).unionByName(changes)
+    kept = balance.join(starts, ["site_id", "item_id"], "left").filter("start is null or business_date < start")
+    return lowest_ids(kept.drop("start")).withColumn("status", F.lit("same")).unionByName(changes)
 
 
 def stock_consumption_sync(balance: DataFrame, mix: DataFrame, menu_item: DataFrame, stock_item: DataFrame, path: str,
@@ -136,7 +146,7 @@ def stock_consumption_sync(balance: DataFrame, mix: DataFrame, menu_item: DataFr
     since = None
     if digests_before is not None:
         since = changed_since(spark.read.schema(digests.schema).parquet(f"{path}/digests"), digests_before)
-    rows = recompute(lowest_ids(balance), mix, menu_item, stock_item, since)
+    rows = recompute(balance, mix, menu_item, stock_item, since)
     history = Window.partitionBy("site_id", "item_id")
     first = F.min(F.when(F.col("status") != "same", F.col("business_date"))).over(history)
     changes = rows.withColumn("first", first).filter("business_date >= first").drop("first")

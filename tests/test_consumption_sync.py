@@ -1,11 +1,14 @@
 """Stock balances brought in line with product usage."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from larder.jobs import consumption_sync as cs
 from larder.operators import reference_sql
-from larder.sources.tables import Tables
+from larder.sources.tables import Tables, schema_of
 
 
 @pytest.mark.parametrize("base", ["sf001", "odd"])
@@ -43,3 +46,42 @@ def test_runs_rewrite_only_what_changed(spark, sf001, tmp_path):
     assert partly.count() == whole.count() and partly.exceptAll(whole).isEmpty()
     changes = spark.read.parquet(f"{tmp_path}/4/changes")
     assert not changes.isEmpty() and changes.filter((F.col("business_date") < F.lit(day)) | (F.col("site_id") != site)).isEmpty()
+
+
+def test_one_shuffle_serves_usage_and_roll_forward(spark, sf0001):
+    t = Tables(spark, sf0001)
+    rows = cs.recompute(t.stock_balance, t.product_mix, t.menu_item, t.stock_item)
+    after_shuffle = rows._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[0]
+    assert "Window" in after_shuffle and "Aggregate" in after_shuffle and after_shuffle.count("- Sort [") == 1
+
+
+def test_repeated_missing_and_odd_rows(spark, tmp_path):
+    # Made-up stock of two items: one balance comes twice, one lacks its item, and item 10 has none on the second day.
+    first, second, third = (dt.date(2025, 3, d) for d in (1, 2, 3))
+
+    def table(name, *rows):
+        schema = schema_of(name)
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
+
+    def stored(i, day, item, delivered, period=7):
+        none = dict.fromkeys(("open_qty", "transfer_qty", "raw_waste_qty", "theo_consumed_qty", "theo_closed_qty"), Decimal(0))
+        return none | {"balance_id": i, "stock_period_id": period, "site_id": 1, "business_date": day, "item_id": item,
+                       "delivered_qty": Decimal(delivered), "start_is_theo": True, "close_qty_is_actual": False, "waste": []}
+
+    def sold(i, day, units, crew=0):
+        other = dict.fromkeys((f"{k}_qty" for k in ("promo", "discount", "manager", "waste", "refund")), Decimal(0))
+        return other | {"row_id": i, "site_id": 1, "calendar_date": day, "product_id": 5, "sales_qty": Decimal(units),
+                        "crew_qty": None if crew is None else Decimal(crew)}
+
+    balance = table("stock_balance", stored(4, first, 10, 90, 9), stored(2, first, 10, 20), stored(3, second, 11, 5),
+                    stored(1, second, None, 1, None))
+    # Sales on a day without stock use nothing; an unknown quantity beside a known one counts as 0.
+    mix = table("product_mix", sold(1, first, 3), sold(2, first, 1, None), sold(3, second, 4), sold(4, third, 8))
+    menu = table("menu_item", {"product_id": 5, "concept_id": 1, "product_code": "5", "recipe": [(10, None, None, Decimal(2), None)]})
+    items = table("stock_item", {"item_id": 10, "portions_per_unit": Decimal(1), "units_in_carton": 1, "prices": []})
+    got = cs.stock_consumption_sync(balance, mix, menu, items, f"{tmp_path}/sync")
+    # A balance without an item belongs to no history, so its stored row stays beside the new one.
+    assert sorted((str(r.item_id), r.business_date.day, r.stock_period_id, int(r.delivered_qty), int(r.theo_consumed_qty),
+                   int(r.theo_closed_qty), r.status) for r in got.collect()) == [
+        ("10", 1, 7, 20, 8, 12, "changed"), ("10", 2, 7, 0, 8, 4, "created"), ("11", 2, 7, 5, 0, 5, "changed"),
+        ("None", 2, None, 1, 0, 0, "same"), ("None", 2, None, 1, 0, 1, "changed")]
